@@ -25,11 +25,15 @@ EVENT_COLUMNS = ("topic", "partition", "offset", "server", "id", "op", "lsn", "s
 
 
 def change_events(messages: DataFrame, suffix: str | None = None, *, one_per_lsn: bool = True,
-                  columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
+                  columns: tuple[str, ...] = EVENT_COLUMNS, server_from: str = "topic",
+                  dedup: bool = True) -> DataFrame:
     """Events of the topics ending with ``suffix`` (all topics when None).
 
     Only ``columns`` are carried through the de-duplicating shuffle, so
-    callers that need no images do not move them.
+    callers that need no images do not move them.  ``server_from="source"``
+    takes the server from ``source.name`` instead of the topic.  ``dedup=False``
+    skips de-duplication for callers whose result does not depend on copies
+    (distinct counts, for instance), saving a shuffle.
     """
     e = unwrapped(parse_envelope(F.col("value")))
     op = e.getField("op")
@@ -39,7 +43,7 @@ def change_events(messages: DataFrame, suffix: str | None = None, *, one_per_lsn
         "topic": F.col("topic"),
         "partition": F.col("partition"),
         "offset": F.col("offset"),
-        "server": server_of(F.col("topic")),
+        "server": server_of(F.col("topic")) if server_from == "topic" else src.getField("name"),
         "id": checked_long(key_image.getField("id")),
         "op": op,
         "lsn": src.getField("lsn"),
@@ -52,11 +56,13 @@ def change_events(messages: DataFrame, suffix: str | None = None, *, one_per_lsn
         "before": e.getField("before"),
         "after": e.getField("after"),
     }
-    need = list(dict.fromkeys(list(columns) + list(MESSAGE_ID) + (["server", "lsn"] if one_per_lsn else [])))
+    need = list(dict.fromkeys(list(columns) + list(MESSAGE_ID) + ["op"] + (["server", "lsn"] if one_per_lsn else [])))
     events = (messages.where(topic_filter(suffix))
               .select(*[exprs[c].alias(c) for c in need])
               .where(F.col("op").isin(*CHANGE_OPS)))
-    if one_per_lsn:
+    if not dedup:
+        pass
+    elif one_per_lsn:
         # (server, lsn) names a change; an event without lsn is only itself.
         no_lsn = F.col("lsn").isNull()
         events = (events
