@@ -55,6 +55,7 @@ def change_events(messages: DataFrame, suffix: str | None = None, *, one_per_lsn
         "snapshot": src.getField("snapshot"),
         "before": e.getField("before"),
         "after": e.getField("after"),
+        "message_time": F.col("timestamp"),
     }
     need = list(dict.fromkeys(list(columns) + list(MESSAGE_ID) + ["op"] + (["server", "lsn"] if one_per_lsn else [])))
     events = (messages.where(topic_filter(suffix))

@@ -16,7 +16,7 @@ from rowtide.schemas import MESSAGE_BUS
 MESSAGE_ID = ("topic", "partition", "offset")
 
 
-def _stream_glob(path: str) -> str:
+def stream_glob(path: str) -> str:
     """Spark's file stream source wants a folder or a glob, not a file name."""
     if any(ch in path for ch in "*?[{"):
         return path
@@ -36,7 +36,7 @@ def read_changes(spark: SparkSession, path: str, *, stream: bool = False,
     reader = spark.readStream.schema(MESSAGE_BUS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_stream_glob(path))
+    return reader.parquet(stream_glob(path))
 
 
 def read_kafka_changes(spark: SparkSession, bootstrap: str, topics: list[str] | str, *,
