@@ -43,8 +43,9 @@ def idempotent_parquet_sink(path: str, columns: Sequence[str]) -> BatchSink:
 def csv_append_sink(path: str, columns: Sequence[str], files: int | None = None) -> BatchSink:
     """Append each batch as comma-separated files, each with a header line.
 
-    Nulls are written as ``\\N`` and empty text as ``""`` so both survive a
-    round trip; ``files`` sets the file count per batch only when asked.
+    Nulls are written as ``\\N`` and empty text as ``""``, and blanks around
+    values are kept, so values survive a round trip; ``files`` sets the file
+    count per batch only when asked.
     """
 
     def sink(df: DataFrame, batch_id: int) -> None:
@@ -52,7 +53,8 @@ def csv_append_sink(path: str, columns: Sequence[str], files: int | None = None)
         if files:
             out = out.repartition(files)
         (out.write.mode("append").option("header", True).option("nullValue", CSV_NULL)
-         .option("emptyValue", '""').option("escape", '"').csv(path))
+         .option("emptyValue", '""').option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
 
     return sink
 
@@ -60,7 +62,8 @@ def csv_append_sink(path: str, columns: Sequence[str], files: int | None = None)
 def read_csv_log(spark, path: str, schema) -> DataFrame:
     """Read a folder written by ``csv_append_sink`` back with the same conventions."""
     return (spark.read.schema(schema).option("header", True).option("nullValue", CSV_NULL)
-            .option("emptyValue", "").option("escape", '"').option("multiLine", True).csv(path))
+            .option("emptyValue", "").option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def jdbc_append_sink(url: str, table: str, properties: dict[str, str], columns: Sequence[str], *,

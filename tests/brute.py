@@ -196,3 +196,186 @@ def replica(data_dir: str, as_of_ms: int | None = None):
         vals = [vals[0], vals[1]] + [_integral(v, -2**31, 2**31 - 1) for v in vals[2:]]
         out.append((server, rid, *vals[1:]))
     return out
+
+
+def messages(data_dir: str, suffix: str | None = None):
+    """Distinct messages (first landed copy of each topic, partition, offset)."""
+    seen, out = set(), []
+    for m in rows(data_dir, "change_messages"):
+        if suffix and not m["topic"].endswith(suffix):
+            continue
+        k = (m["topic"], m["partition"], m["offset"])
+        if k in seen:
+            continue
+        seen.add(k)
+        out.append(m)
+    return out
+
+
+def envelope(m):
+    """The change event of a message (a wrapper counts as its payload), or None."""
+    o = _obj(m["value"])
+    if o is None:
+        return None
+    if "op" not in o and isinstance(o.get("payload"), dict):
+        o = o["payload"]
+    if o.get("op") not in ("r", "c", "u", "d"):
+        return None
+    return o
+
+
+def all_events(data_dir: str, suffix: str | None = None, per_lsn: bool = False, server_from_source: bool = False):
+    out, seen = [], set()
+    for m in messages(data_dir, suffix):
+        o = envelope(m)
+        if o is None:
+            continue
+        src = o.get("source") if isinstance(o.get("source"), dict) else {}
+        server = src.get("name") if server_from_source else m["topic"].split(".")[0]
+        if per_lsn:
+            k = (server, src.get("lsn"))
+            if k in seen:
+                continue
+            seen.add(k)
+        img = o.get("before") if o["op"] == "d" else o.get("after")
+        rid = img.get("id") if isinstance(img, dict) else None
+        out.append({"topic": m["topic"], "partition": m["partition"], "offset": m["offset"], "server": server,
+                    "id": rid if isinstance(rid, int) else None, "op": o["op"], "lsn": src.get("lsn"),
+                    "src_ts": src.get("ts_ms"), "ts": o.get("ts_ms"), "tx": src.get("txId"),
+                    "table": src.get("table"), "before": o.get("before"), "after": o.get("after")})
+    return out
+
+
+def _typed_daily(img):
+    if not isinstance(img, dict):
+        return None
+    vals = []
+    for c in DAILY:
+        v = img.get(c)
+        if c == "date":
+            vals.append(_text(v))
+        elif c == "id":
+            vals.append(_integral(v, -2**63, 2**63 - 1) if not isinstance(v, float) else None)
+        else:
+            vals.append(_integral(v, -2**31, 2**31 - 1) if not isinstance(v, float) else None)
+    return vals
+
+
+def by_key(events):
+    keys = {}
+    for e in events:
+        if e["id"] is None:
+            continue
+        keys.setdefault((e["server"], e["id"]), []).append(e)
+    for evs in keys.values():
+        evs.sort(key=lambda e: e["lsn"])
+    return keys
+
+
+def scd2(data_dir: str):
+    out = []
+    for (server, rid), evs in by_key(all_events(data_dir, ".public.covid_api", per_lsn=True)).items():
+        for i, e in enumerate(evs):
+            if e["op"] == "d":
+                continue
+            nxt = evs[i + 1]["lsn"] if i + 1 < len(evs) else None
+            vals = _typed_daily(e["after"]) or [None] * 11
+            out.append((server, rid, e["lsn"], nxt, e["src_ts"], *vals[1:]))
+    return out
+
+
+def field_changes(data_dir: str):
+    out = []
+    for e in all_events(data_dir, ".public.covid_api", per_lsn=True):
+        if e["op"] != "u":
+            continue
+        b = e["before"] if isinstance(e["before"], dict) else {}
+        a = e["after"] if isinstance(e["after"], dict) else {}
+        for c in DAILY[1:]:
+            ob, nb = _text(b.get(c)), _text(a.get(c))
+            if ob != nb:
+                out.append((e["server"], e["id"], e["lsn"], c, ob, nb))
+    return out
+
+
+def chain_breaks(data_dir: str):
+    out = []
+    for (server, rid), evs in by_key(all_events(data_dir, ".public.covid_api", per_lsn=True)).items():
+        for prev, e in zip(evs, evs[1:]):
+            if e["op"] not in ("u", "d") or prev["op"] == "d":
+                continue
+            pa = prev["after"] if isinstance(prev["after"], dict) else {}
+            b = e["before"] if isinstance(e["before"], dict) else {}
+            if any(_text(pa.get(c)) != _text(b.get(c)) for c in DAILY):
+                out.append((server, rid, e["lsn"], prev["lsn"]))
+    return out
+
+
+def lsn_violations(data_dir: str):
+    parts = {}
+    for e in all_events(data_dir):
+        parts.setdefault((e["topic"], e["partition"]), []).append(e)
+    out = []
+    for (t, p), evs in parts.items():
+        top = None
+        for e in sorted(evs, key=lambda e: e["offset"]):
+            if top is not None and e["lsn"] is not None and e["lsn"] < top:
+                out.append((t, p, e["offset"], e["lsn"], top))
+            if e["lsn"] is not None:
+                top = e["lsn"] if top is None else max(top, e["lsn"])
+    return out
+
+
+def offset_gaps(data_dir: str):
+    parts = {}
+    for m in messages(data_dir):
+        parts.setdefault((m["topic"], m["partition"]), set()).add(m["offset"])
+    out = []
+    for (t, p), offs in parts.items():
+        s = sorted(offs)
+        for a, b in zip(s, s[1:]):
+            if b - a > 1:
+                out.append((t, p, a + 1, b - 1, b - a - 1))
+    return out
+
+
+def lags(data_dir: str):
+    per = {}
+    for e in all_events(data_dir):
+        if e["ts"] is None or e["src_ts"] is None:
+            continue
+        per.setdefault(e["topic"], []).append(e["ts"] - e["src_ts"])
+    return per
+
+
+def feed_records(data_dir: str):
+    out = []
+    for d in rows(data_dir, "feed_docs"):
+        if d["status"] != 200:
+            continue
+        h = _harian(d["body"])
+        if h is None:
+            continue
+        for pos, rec in enumerate(h):
+            rec = rec if isinstance(rec, dict) else {}
+            key = _integral(rec.get("key"), -2**63, 2**63 - 1)
+            vals, missing = [], []
+            for c, f in MEASURES.items():
+                obj = rec.get(f)
+                if f not in rec:
+                    missing.append(c)
+                v = obj.get("value") if isinstance(obj, dict) else None
+                vals.append(_integral(v, -2**63, 2**63 - 1))
+            out.append((d["doc_seq"], pos, key, rec.get("key_as_string"), *vals, missing))
+    return out
+
+
+def run_ledger_after(data_dir: str, run_text: str):
+    led = rows(data_dir, "run_ledger")
+    top = {}
+    for r in led:
+        top[r["server"]] = max(top.get(r["server"], 0), r["id"])
+    out = [(r["server"], r["id"], r["last_get"], "False" if r["active"] == "True" else r["active"]) for r in led]
+    for s in rows(data_dir, "capture_sources"):
+        out.append((s["server"], top.get(s["server"], 0) + 1, run_text, "True"))
+    return out
