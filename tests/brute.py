@@ -379,3 +379,44 @@ def run_ledger_after(data_dir: str, run_text: str):
     for s in rows(data_dir, "capture_sources"):
         out.append((s["server"], top.get(s["server"], 0) + 1, run_text, "True"))
     return out
+
+
+def backfill(data_dir: str):
+    """Replay the feed one landing day at a time, each run against the table earlier runs left."""
+    sources = {r["feed_endpoint"]: r["server"] for r in rows(data_dir, "capture_sources")}
+    stored = {(r["server"], r["id"]) for r in rows(data_dir, "daily_cases")}
+    base = {}
+    for r in rows(data_dir, "run_ledger"):
+        base[r["server"]] = max(base.get(r["server"], 0), r["id"])
+    docs = rows(data_dir, "feed_docs")
+    days = sorted({d["fetched_at"].astimezone(dt.timezone.utc).date() for d in docs})
+    out = []
+    for k, day in enumerate(days, start=1):
+        winners = {}
+        for d in sorted(docs, key=lambda r: r["doc_seq"]):
+            if d["fetched_at"].astimezone(dt.timezone.utc).date() != day or d["status"] != 200:
+                continue
+            server = sources.get(d["endpoint"])
+            h = _harian(d["body"]) if server else None
+            for pos, rec in enumerate(h or []):
+                key = _integral(rec.get("key"), -2**63, 2**63 - 1) if isinstance(rec, dict) else None
+                if key is not None:
+                    winners.setdefault((server, key), rec)
+        for (server, key), rec in winners.items():
+            if (server, key) in stored:
+                continue
+            date = _date(rec.get("key_as_string"))
+            if date is None or any(f not in rec for f in MEASURES.values()):
+                continue
+            vals = {}
+            ok = True
+            for c, f in MEASURES.items():
+                obj = rec[f]
+                v = obj.get("value") if isinstance(obj, dict) else None
+                vals[c] = _integral(v, -2**31, 2**31 - 1)
+                ok = ok and (v is None or vals[c] is not None)
+            if not ok:
+                continue
+            stored.add((server, key))
+            out.append((server, key, date, *vals.values(), base.get(server, 0) + k))
+    return out
