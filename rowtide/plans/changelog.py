@@ -26,6 +26,59 @@ def _events(spark: SparkSession, data_dir: str, spec: TableSpec | None, columns:
 
 _REPLICA_COLS = ("server", "id", "op", "lsn", "after")
 
+# Reference SQL (DuckDB): readable events of the daily topics, one per (server, lsn),
+# the newest per key, typed like the stored table.
+_EVENTS_SQL = """
+WITH m AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") topic, try(decode(value)) AS v
+    FROM change_messages WHERE ends_with(topic, '.public.covid_api')
+), o AS (
+    SELECT topic, CASE WHEN json_valid(v) THEN (CASE WHEN json_type(v) = 'OBJECT' THEN v END) END AS v FROM m
+), e AS (
+    SELECT split_part(topic, '.', 1) AS server,
+           CASE WHEN json_extract(v, '$.op') IS NULL AND json_type(json_extract(v, '$.payload')) = 'OBJECT'
+                THEN json_extract(v, '$.payload')::VARCHAR ELSE v END AS v
+    FROM o WHERE v IS NOT NULL
+), ev AS (
+    SELECT server, json_extract_string(v, '$.op') AS op,
+           TRY_CAST(json_extract_string(v, '$.source.lsn') AS BIGINT) AS lsn,
+           TRY_CAST(json_extract_string(v, '$.source.ts_ms') AS BIGINT) AS source_ts_ms,
+           CASE WHEN json_extract_string(v, '$.op') = 'd' THEN json_extract(v, '$.before')
+                ELSE json_extract(v, '$.after') END AS kimg,
+           json_extract(v, '$.after') AS a
+    FROM e WHERE json_extract_string(v, '$.op') IN ('r', 'c', 'u', 'd')
+), k AS (
+    SELECT DISTINCT ON (server, lsn) server, lsn, source_ts_ms, op, a,
+           TRY_CAST(json_extract_string(kimg, '$.id') AS BIGINT) AS id
+    FROM ev
+)
+"""
+
+
+def _int_sql(field: str) -> str:
+    text = f"json_extract_string(a, '$.{field}')"
+    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END AS {field}"
+
+
+def _replica_sql(where: str) -> str:
+    ints = ",\n       ".join(_int_sql(c) for c in DAILY_COLUMNS[2:])
+    return _EVENTS_SQL + f"""
+SELECT server, id, json_extract_string(a, '$.date') AS date,
+       {ints}
+FROM (SELECT *, row_number() OVER (PARTITION BY server, id ORDER BY lsn DESC) AS rn
+      FROM k WHERE id IS NOT NULL{where})
+WHERE rn = 1 AND op <> 'd'
+"""
+
+
+CHANGE_LOG_REPLICA_SQL = _replica_sql("")
+POINT_IN_TIME_DAILY_STATE_SQL = _replica_sql(" AND source_ts_ms <= 1701388800000")
+MOST_CHANGED_ROWS_SQL = _EVENTS_SQL + """
+SELECT server, id, updates, CAST(row_number() OVER (ORDER BY updates DESC, server, id) AS INTEGER) AS rank
+FROM (SELECT server, id, count(*) AS updates FROM k WHERE op = 'u' AND id IS NOT NULL GROUP BY server, id
+      ORDER BY updates DESC, server, id LIMIT 10)
+"""
+
 
 def change_log_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current daily tables of every server rebuilt from the change log (upsert, delete on 'd')."""
@@ -157,6 +210,23 @@ def deduplicated_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("topic", "lsn", "_m.partition", "_m.offset", "copies"))
 
 
+LOG_COMPACTION_SQL = """
+SELECT topic, decode(key) AS key, "partition", "offset"
+FROM (SELECT topic, key, "partition", "offset", value,
+             row_number() OVER (PARTITION BY topic, key ORDER BY "offset" DESC) AS rn
+      FROM change_messages WHERE key IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+OFFSET_GAP_REPORT_SQL = """
+SELECT topic, "partition", "offset" + 1 AS gap_first, nxt - 1 AS gap_last, nxt - "offset" - 1 AS missing
+FROM (SELECT topic, "partition", "offset",
+             lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM change_messages))
+WHERE nxt - "offset" > 1
+"""
+
+
 def log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest message per (topic, key); keys whose newest message is a tombstone are dropped."""
     msgs = _messages(spark, data_dir).where(F.col("key").isNotNull())

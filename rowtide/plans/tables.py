@@ -30,6 +30,17 @@ def daily_update_where(spark: SparkSession, data_dir: str, day_id: int = UPDATE_
 CLEAN_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00$"
 
 
+DAILY_UPDATE_WHERE_SQL = """
+SELECT server, id, 'u' AS op, positive AS positive_before, 0 AS positive_after
+FROM daily_cases WHERE id = 1698451200000
+"""
+
+DAILY_DELETE_WHERE_SQL = """
+SELECT server, id, 'd' AS op, date AS date_before, positive AS positive_before
+FROM daily_cases WHERE NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00')
+"""
+
+
 def daily_delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """``DELETE WHERE date is not YYYY-MM-DD 00:00:00``; the 'd' change per removed row."""
     daily = read_table(spark, data_dir, "daily_cases")
@@ -66,6 +77,42 @@ def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.unionByName(led)
 
 
+ROWS_PER_RUN_SQL = """
+SELECT server, scraping_id, count(*) AS rows, min(id) AS first_day, max(id) AS last_day
+FROM daily_cases GROUP BY server, scraping_id
+"""
+
+DAILY_SERIES_GAPS_SQL = """
+SELECT server, id + 86400000 AS gap_first, nxt - 86400000 AS gap_last,
+       CAST((nxt - id) / 86400000 - 1 AS INTEGER) AS days
+FROM (SELECT server, id, lead(id) OVER (PARTITION BY server ORDER BY id) AS nxt
+      FROM (SELECT DISTINCT server, id FROM daily_cases))
+WHERE nxt - id > 86400000
+"""
+
+CUMULATIVE_CONSISTENCY_CHECK_SQL = """
+SELECT d.server, d.id, m.measure, m.expected, m.actual
+FROM daily_cases d JOIN daily_cases p ON p.server = d.server AND p.id = d.id - 86400000,
+LATERAL (VALUES
+    ('death', CAST(p.death_cumulatif AS BIGINT) + d.death, CAST(d.death_cumulatif AS BIGINT)),
+    ('recover', CAST(p.recover_cumulatif AS BIGINT) + d.recover, CAST(d.recover_cumulatif AS BIGINT)),
+    ('positive', CAST(p.positive_cumulatif AS BIGINT) + d.positive, CAST(d.positive_cumulatif AS BIGINT)),
+    ('recovery', CAST(p.recovery_cumulatif AS BIGINT) + d.recovery, CAST(d.recovery_cumulatif AS BIGINT))
+) AS m(measure, expected, actual)
+WHERE m.expected IS NOT NULL AND m.actual IS NOT NULL AND m.expected <> m.actual
+"""
+
+SOURCE_FRESHNESS_SQL = """
+SELECT s.server,
+       (SELECT CAST(to_timestamp(max(d.id) / 1000) AT TIME ZONE 'UTC' AS DATE)
+          FROM daily_cases d WHERE d.server = s.server) AS last_stored_day,
+       (SELECT max(m.timestamp) FROM change_messages m WHERE starts_with(m.topic, s.server || '.')) AS last_message_at,
+       (SELECT max(f.fetched_at) FROM feed_docs f WHERE f.status = 200 AND f.endpoint = s.feed_endpoint)
+           AS last_good_fetch
+FROM capture_sources s
+"""
+
+
 def rows_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored daily rows per load run and server."""
     return quality.rows_per_run(read_table(spark, data_dir, "daily_cases", ["server", "scraping_id", "id"]))
