@@ -13,21 +13,14 @@ from pyspark.sql import functions as F
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
 
-_INTEGRAL = r"^-?[0-9]+$"
-
-
 def checked_long(text: Column) -> Column:
     """Text of an integral JSON number -> bigint; null when not integral or beyond 64 bits."""
-    dec = F.when(text.rlike(_INTEGRAL) & (F.length(F.regexp_replace(text, "^-", "")) <= 38),
-                 text.try_cast("decimal(38,0)"))
-    return F.when(dec.between(F.lit(LONG_MIN).cast("decimal(38,0)"), F.lit(LONG_MAX).cast("decimal(38,0)")),
-                  dec.cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]{1,19}$"), text.try_cast("bigint"))
 
 
 def checked_int(text: Column) -> Column:
     """Text of an integral JSON number -> int; null when not integral or beyond 32 bits."""
-    v = checked_long(text)
-    return F.when(v.between(INT_MIN, INT_MAX), v.cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]{1,10}$"), text.try_cast("int"))
 
 
 def integral_decimal(value: Column, lo: int, hi: int, cast: str) -> Column:

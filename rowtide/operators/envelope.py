@@ -50,9 +50,34 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def parse_whole(text: Column, schema: T.DataType) -> Column:
+    """Parse JSON text that must be one complete value of ``schema``, else null.
+
+    At the end of its input the JSON parser closes any object still open, so
+    text cut short between two fields would yield the fields before the cut.
+    Wrapped in brackets, a cut-short value meets a ``]`` where it needs a
+    ``}`` and fails as a whole, as do trailing bytes after the value.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    return F.try_element_at(F.from_json(wrapped, T.ArrayType(schema)), F.lit(1))
+
+
 def parse_envelope(value: Column) -> Column:
     """Parse a message value once; the result is a struct of ``ENVELOPE``."""
-    return F.from_json(payload_text(value), ENVELOPE)
+    return parse_whole(payload_text(value), ENVELOPE)
+
+
+def with_envelope(messages: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset"),
+                  name: str = "env") -> DataFrame:
+    """Parse each message once into column ``name``, keeping the ``keep`` columns.
+
+    The parsed row comes out of a one-row generator (``inline``).  Catalyst
+    never pushes a filter on generator output below the generator, so a
+    later predicate on a parsed field (op, server, time) cannot be copied
+    under the parse and make Spark parse the payload a second time.
+    """
+    row = F.struct(*[F.col(c) for c in keep], parse_envelope(F.col("value")).alias(name))
+    return messages.select(F.inline(F.array(row)))
 
 
 def unwrapped(env: Column) -> Column:
@@ -89,9 +114,9 @@ def parse_changes(messages: DataFrame, spec: TableSpec, *, keep_position: bool =
     tell messages apart); ``keep_empty=False`` drops rows whose audit columns
     are all null (tombstones, unreadable and wrapped values).
     """
-    env = parse_envelope(F.col("value"))
     front = [F.col(c) for c in ("topic", "partition", "offset")] if keep_position else []
-    out = messages.select(*front, *audit_columns(env, spec.audit_fields))
+    parsed = with_envelope(messages, ("topic", "partition", "offset"))
+    out = parsed.select(*front, *audit_columns(F.col("env"), spec.audit_fields))
     if not keep_empty:
         names = [f.name for f in audit_schema(spec.audit_fields).fields]
         out = out.where(F.coalesce(*[F.col(n) for n in names]).isNotNull())

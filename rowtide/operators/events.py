@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.values import checked_long
-from rowtide.operators.envelope import CHANGE_OPS, parse_envelope, unwrapped
+from rowtide.operators.envelope import CHANGE_OPS, unwrapped, with_envelope
 from rowtide.sources.changes import MESSAGE_ID, server_of, topic_filter
 
 EVENT_COLUMNS = ("topic", "partition", "offset", "server", "id", "op", "lsn", "source_ts_ms",
@@ -35,7 +35,10 @@ def change_events(messages: DataFrame, suffix: str | None = None, *, one_per_lsn
     skips de-duplication for callers whose result does not depend on copies
     (distinct counts, for instance), saving a shuffle.
     """
-    e = unwrapped(parse_envelope(F.col("value")))
+    keep = ["topic", "partition", "offset"] + (["timestamp"] if "message_time" in columns else [])
+    staged = (with_envelope(messages.where(topic_filter(suffix)), keep, "_env")
+              .select(*keep, unwrapped(F.col("_env")).alias("_e")))
+    e = F.col("_e")
     op = e.getField("op")
     src = e.getField("source")
     key_image = F.when(op == "d", e.getField("before")).otherwise(e.getField("after"))
@@ -58,20 +61,25 @@ def change_events(messages: DataFrame, suffix: str | None = None, *, one_per_lsn
         "message_time": F.col("timestamp"),
     }
     need = list(dict.fromkeys(list(columns) + list(MESSAGE_ID) + ["op"] + (["server", "lsn"] if one_per_lsn else [])))
-    events = (messages.where(topic_filter(suffix))
-              .select(*[exprs[c].alias(c) for c in need])
-              .where(F.col("op").isin(*CHANGE_OPS)))
+    events = staged.select(*[exprs[c].alias(c) for c in need])
+    # The operation filter stays above the parse: pushed below it, it would
+    # parse every payload a second time.  After de-duplication it cannot be
+    # pushed; without it, the rows are filtered inside one generator call.
+    is_event = F.col("op").isin(*CHANGE_OPS)
     if not dedup:
-        pass
-    elif one_per_lsn:
+        return events.select(F.inline(F.filter(F.array(F.struct(*need)), lambda r: r.getField("op").isin(
+            *CHANGE_OPS)))).select(*columns)
+    if one_per_lsn:
         # (server, lsn) names a change; an event without lsn is only itself.
-        no_lsn = F.col("lsn").isNull()
+        # Messages that are not events keep their own key, so they never
+        # displace an event that shares their lsn.
+        alone = F.col("lsn").isNull() | ~F.coalesce(is_event, F.lit(False))
         events = (events
-                  .withColumn("_t", F.when(no_lsn, F.col("topic")))
-                  .withColumn("_p", F.when(no_lsn, F.col("partition")))
-                  .withColumn("_o", F.when(no_lsn, F.col("offset")))
+                  .withColumn("_t", F.when(alone, F.col("topic")))
+                  .withColumn("_p", F.when(alone, F.col("partition")))
+                  .withColumn("_o", F.when(alone, F.col("offset")))
                   .dropDuplicates(["server", "lsn", "_t", "_p", "_o"])
                   .drop("_t", "_p", "_o"))
     else:
         events = events.dropDuplicates(list(MESSAGE_ID))
-    return events.select(*columns)
+    return events.where(is_event).select(*columns)

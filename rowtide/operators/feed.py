@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions.dates import normalize_iso_day
+from rowtide.operators.envelope import parse_whole
 from rowtide.functions.values import INT_MAX, INT_MIN, LONG_MAX, LONG_MIN, integral_decimal
 from rowtide.sources.feed import ok_responses
 
@@ -42,7 +43,7 @@ FEED_BODY = T.StructType([
 
 def harian(body: Column) -> Column:
     """The record array at ``update.harian``; null when the body is not JSON with that array."""
-    return F.from_json(body, FEED_BODY).getField("update").getField("harian")
+    return parse_whole(body, FEED_BODY).getField("update").getField("harian")
 
 
 def unnest_records(docs: DataFrame, keep: tuple[str, ...] = ("doc_seq",)) -> DataFrame:

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.runtime import scratch_root
+
 _B = "_order_bucket"
 _FANOUT = 64
 
@@ -58,7 +60,12 @@ def bucket_of(value: Column, bounds: list[float]) -> Column:
     return F.when(block == 0, F.lit(0)).otherwise((block - 1) * _FANOUT + within)
 
 
-def _bucketed(df: DataFrame, order: Sequence[str], buckets: int | None) -> DataFrame:
+def _bucketed(df: DataFrame, order: Sequence[str], buckets: int | None, materialize: bool = False) -> DataFrame:
+    if materialize:
+        # Read the input once: the bounds, the rows and the edges all come
+        # from this copy in the checkpoint folder instead of recomputing it.
+        scratch_root(df.sparkSession)
+        df = df.checkpoint()
     bounds = order_bounds(df, order[0], _bucket_count(df, buckets))
     return df.withColumn(_B, bucket_of(F.col(order[0]), bounds))
 
@@ -71,13 +78,15 @@ def _join_edges(local: DataFrame, edges: DataFrame, keys: Sequence[str]) -> Data
 
 
 def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], *,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, materialize: bool = False) -> DataFrame:
     """Add ``prev_<c>``/``next_<c>`` for each ``c`` in ``carry`` and flags ``has_prev``/``has_next``.
 
     Neighbours are the adjacent rows of the same key in ``order`` (whose first
-    column must be numeric); ``order`` should be unique within a key.
+    column must be numeric); ``order`` should be unique within a key.  With
+    ``materialize`` a costly input is computed once into the checkpoint
+    folder rather than once per branch of the plan.
     """
-    r = _bucketed(df, order, buckets)
+    r = _bucketed(df, order, buckets, materialize)
     w = Window.partitionBy(*keys, _B).orderBy(*order)
     local = r.select(
         "*",
@@ -105,9 +114,9 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], car
 
 
 def with_prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, *,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, materialize: bool = False) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over the earlier rows of the same key (null when none)."""
-    r = _bucketed(df, order, buckets)
+    r = _bucketed(df, order, buckets, materialize)
     w = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = r.withColumn("_lm", F.max(value).over(w))
     edges = r.groupBy(*keys, _B).agg(F.max(value).alias("_gm"))
@@ -118,14 +127,15 @@ def with_prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
 
 
 def gap_runs(df: DataFrame, keys: Sequence[str], position: str, step: int = 1, *,
-             buckets: int | None = None) -> DataFrame:
+             buckets: int | None = None, materialize: bool = False) -> DataFrame:
     """Maximal runs of missing positions between the smallest and largest present one, per key.
 
     ``position`` holds distinct integers (after any de-duplication); a run is
     reported as ``gap_first``, ``gap_last`` and ``missing`` (the count of
     missing steps).
     """
-    n = with_neighbors(df.select(*keys, position), keys, [position], [position], buckets=buckets)
+    n = with_neighbors(df.select(*keys, position), keys, [position], [position], buckets=buckets,
+                       materialize=materialize)
     nxt = F.col(f"next_{position}")
     gaps = n.where(F.col("has_next") & (nxt - F.col(position) > step))
     return gaps.select(*keys,

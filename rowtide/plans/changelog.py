@@ -117,7 +117,7 @@ def scd2_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every daily row with the log positions where it began and ended."""
     ev = _events(spark, data_dir, DAILY, ("server", "id", "op", "lsn", "source_ts_ms", "after"))
     ev = ev.where(F.col("id").isNotNull())
-    n = with_neighbors(ev, ["server", "id"], ["lsn"], ["lsn"])
+    n = with_neighbors(ev, ["server", "id"], ["lsn"], ["lsn"], materialize=True)
     versions = n.where(F.col("op").isin("r", "c", "u"))
     return versions.select(
         "server", "id",
@@ -163,7 +163,7 @@ def image_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates and deletes whose old image is not what the key's previous change left behind."""
     ev = _events(spark, data_dir, DAILY, ("server", "id", "op", "lsn", "before", "after"))
     ev = ev.where(F.col("id").isNotNull())
-    n = with_neighbors(ev, ["server", "id"], ["lsn"], ["lsn", "op", "after"])
+    n = with_neighbors(ev, ["server", "id"], ["lsn"], ["lsn", "op", "after"], materialize=True)
     broken = n.where(F.col("op").isin("u", "d") & F.col("has_prev") & (F.col("prev_op") != "d")
                      & ~_same(DAILY_COLUMNS, "prev_after", "before"))
     return broken.select("server", "id", "lsn", F.col("prev_lsn").alias("prev_lsn"))
@@ -239,14 +239,14 @@ def log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def lsn_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that arrived behind a later change (higher lsn) in the same topic partition."""
     ev = _events(spark, data_dir, None, ("topic", "partition", "offset", "lsn"), one_per_lsn=False)
-    m = with_prior_max(ev, ["topic", "partition"], ["offset"], "lsn", "max_prior_lsn")
+    m = with_prior_max(ev, ["topic", "partition"], ["offset"], "lsn", "max_prior_lsn", materialize=True)
     return m.where(F.col("lsn") < F.col("max_prior_lsn"))
 
 
 def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of offsets missing between the first and last offset of each topic partition."""
     offsets = distinct_messages(_messages(spark, data_dir).select(*MESSAGE_ID))
-    return gap_runs(offsets, ["topic", "partition"], "offset")
+    return gap_runs(offsets, ["topic", "partition"], "offset", materialize=True)
 
 
 LATE_MS = 3_600_000

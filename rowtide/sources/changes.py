@@ -24,19 +24,37 @@ def stream_glob(path: str) -> str:
     return posixpath.join(head, "{" + tail + "}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan over every core when it comes from fewer files than the cluster has cores.
+
+    Parsing JSON payloads costs far more than moving them, and a Parquet
+    row group is read by a single task, so a table landed as a few files
+    would be parsed by a few tasks.  Such a scan is dealt round-robin before
+    the parse; a table of many files (the normal case for large data) is
+    left alone and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_changes(spark: SparkSession, path: str, *, stream: bool = False,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, spread_partitions: int | None = None) -> DataFrame:
     """Read landed change messages, declared schema, from the earliest one kept.
 
     With ``stream=True`` this is a Structured Streaming source: every file
-    already landed is read first, then new files as they arrive.
+    already landed is read first, then new files as they arrive;
+    ``spread_partitions`` deals each micro-batch over that many tasks before
+    it is parsed.
     """
     if not stream:
-        return spark.read.schema(MESSAGE_BUS).parquet(path)
+        return spread(spark.read.schema(MESSAGE_BUS).parquet(path))
     reader = spark.readStream.schema(MESSAGE_BUS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_glob(path))
+    df = reader.parquet(stream_glob(path))
+    return df.repartition(spread_partitions) if spread_partitions else df
 
 
 def read_kafka_changes(spark: SparkSession, bootstrap: str, topics: list[str] | str, *,
@@ -54,6 +72,8 @@ def read_kafka_changes(spark: SparkSession, bootstrap: str, topics: list[str] |
         opts["subscribe"] = ",".join(topics)
     if max_offsets_per_trigger and stream:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    # Split offset ranges over at least as many tasks as the cluster has cores.
+    opts["minPartitions"] = str(spark.sparkContext.defaultParallelism)
     return reader.format("kafka").options(**opts).load()
 
 

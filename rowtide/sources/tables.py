@@ -15,4 +15,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     before Catalyst prunes the rest of the plan.
     """
     df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    # Response bodies are parsed as JSON downstream: give the parse every core.
+    if name == "feed_docs" and (columns is None or "body" in columns):
+        from rowtide.sources.changes import spread
+        df = spread(df)
+    return df

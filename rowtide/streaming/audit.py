@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.operators.envelope import audit_columns, audit_schema, parse_envelope
+from rowtide.operators.envelope import audit_columns, audit_schema, with_envelope
 from rowtide.schemas import TableSpec
 from rowtide.sources.changes import MESSAGE_ID, read_changes, topic_filter
 from rowtide.streaming.sinks import BatchSink
@@ -23,9 +23,8 @@ from rowtide.streaming.sinks import BatchSink
 
 def audit_frame(messages: DataFrame, spec: TableSpec, *, extra: Sequence[str] = ()) -> DataFrame:
     """Position columns plus the audit columns of ``spec`` (works on streams and batches)."""
-    env = parse_envelope(F.col("value"))
-    return (messages.where(topic_filter(spec.topic_suffix()))
-            .select(*MESSAGE_ID, *extra, *audit_columns(env, spec.audit_fields)))
+    parsed = with_envelope(messages.where(topic_filter(spec.topic_suffix())), [*MESSAGE_ID, *extra])
+    return parsed.select(*MESSAGE_ID, *extra, *audit_columns(F.col("env"), spec.audit_fields))
 
 
 def resume_from(messages: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
