@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.dates import epoch_ms_to_utc_date
 from rowtide.operators.feed import first_per_key, harian, record_key, reject_reason, table_row
 from rowtide.operators.ledger import next_run_ids, run_load_ledger
+from rowtide.runtime import scratch_root
 from rowtide.schemas import DAILY_COLUMNS
 from rowtide.sources.feed import ok_responses
 
@@ -65,10 +66,18 @@ def winning_records(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def plan_load(feed_docs: DataFrame, sources: DataFrame, daily: DataFrame, ledger: DataFrame,
-              run_time: Column, offset_hours: int = 7) -> LoadRun:
-    """Plan one load run over all given responses; nothing is written here."""
+              run_time: Column, offset_hours: int = 7, *, materialize: bool = False) -> LoadRun:
+    """Plan one load run over all given responses; nothing is written here.
+
+    With ``materialize`` the parsed records are computed once into the
+    checkpoint folder, so writing the new rows and the quarantine does not
+    parse every response body twice.
+    """
     docs = registered_documents(feed_docs, sources)
     records = usable_records(docs)
+    if materialize:
+        scratch_root(records.sparkSession)
+        records = records.checkpoint()
 
     unknown = _quarantine(docs.where(F.col("server").isNull()), F.lit(None), F.lit(None), F.lit(None),
                           F.lit("unknown_endpoint"))
@@ -93,6 +102,17 @@ def plan_load(feed_docs: DataFrame, sources: DataFrame, daily: DataFrame, ledger
     return LoadRun(new_rows, quarantine, ledger_after.table, ledger_after.changes)
 
 
+def write_run(run: LoadRun, daily_path: str, ledger_path: str, quarantine_path: str) -> None:
+    """Write a planned run, one write per table: append the new rows and refusals, write the ledger.
+
+    The ledger is written whole to ``ledger_path`` (a new location: a table
+    cannot be overwritten while it is being read).
+    """
+    run.new_rows.write.mode("append").parquet(daily_path)
+    run.quarantine.write.mode("append").parquet(quarantine_path)
+    run.ledger.write.mode("errorifexists").parquet(ledger_path)
+
+
 def backfill_rows(feed_docs: DataFrame, sources: DataFrame, daily: DataFrame, ledger: DataFrame) -> DataFrame:
     """Rows loaded by replaying the feed as one run per landing day, each run seeing earlier runs' rows.
 

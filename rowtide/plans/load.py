@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.dates import ledger_clock_to_utc, normalize_iso_day
 from rowtide.operators import feed as feed_ops
 from rowtide.operators import ledger as ledger_ops
 from rowtide.operators.load import LoadRun, backfill_rows, plan_load, registered_documents, usable_records
-from rowtide.operators.sequence import with_prior_max
+from rowtide.operators.sequence import with_neighbors, with_prior_max
 from rowtide.sources.feed import ok_responses, read_feed_responses
 from rowtide.sources.tables import read_table
 
@@ -143,10 +143,12 @@ def feed_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How successive responses of a source revise a day's measures."""
     recs = _registered_records(spark, data_dir)
     per_doc = feed_ops.first_per_key(recs, keys=("server", "key", "doc_seq"), order=("pos",))
-    w = Window.partitionBy("server", "key").orderBy("doc_seq")
     vals = per_doc.select("server", "key", "doc_seq", _feed_measures(F.col("rec")).alias("m"))
-    vals = vals.select("server", "key", "doc_seq", "m", F.lag("m").over(w).alias("pm"))
-    cur = vals.select("server", "key", "doc_seq", "pm", F.explode("m").alias("x")).where(F.col("pm").isNotNull())
+    # A day can sit in every response of a source: neighbours come from the
+    # hot-key-safe helper rather than one window per day.
+    vals = with_neighbors(vals, ["server", "key"], ["doc_seq"], ["m"], materialize=True)
+    cur = (vals.where(F.col("has_prev")).select("server", "key", "doc_seq", F.col("prev_m").alias("pm"),
+                                                 F.explode("m").alias("x")))
     prev = F.filter(F.col("pm"), lambda p: p.getField("measure") == F.col("x.measure"))
     out = cur.select("server", F.col("key").alias("id"), F.col("x.measure").alias("measure"), "doc_seq",
                      F.explode(prev).alias("p"), F.col("x.feed").alias("new_value"))
@@ -154,38 +156,6 @@ def feed_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
 
 
-LATEST_RUN_PER_SOURCE_SQL = """
-SELECT s.server, max(l.id) AS latest_run
-FROM capture_sources s LEFT JOIN run_ledger l ON l.server = s.server
-GROUP BY s.server
-"""
-
-LEDGER_CLOSE_RUNS_SQL = """
-SELECT server, id, last_get, CASE WHEN active = 'True' THEN 'False' ELSE active END AS active,
-       coalesce(active = 'True', false) AS changed
-FROM run_ledger
-"""
-
-LEDGER_OPEN_RUN_SQL = """
-SELECT s.server, CAST(coalesce(max(l.id), 0) + 1 AS INTEGER) AS id, '01/01/2024 22:55:00' AS last_get,
-       'True' AS active
-FROM capture_sources s LEFT JOIN run_ledger l ON l.server = s.server
-GROUP BY s.server
-"""
-
-LOAD_RUN_LEDGER_SQL = """
-SELECT server, id, last_get, CASE WHEN active = 'True' THEN 'False' ELSE active END AS active FROM run_ledger
-UNION ALL
-""" + LEDGER_OPEN_RUN_SQL
-
-ACTIVE_RUN_CHECK_SQL = """
-SELECT s.server, count(l.id) FILTER (WHERE l.active = 'True') AS active_runs
-FROM capture_sources s LEFT JOIN run_ledger l ON l.server = s.server
-GROUP BY s.server
-HAVING count(l.id) FILTER (WHERE l.active = 'True') <> 1
-"""
-
-
 def latest_run_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest run id of each registered source, as the load stamps it on new rows."""
     return ledger_ops.latest_run(read_table(spark, data_dir, "run_ledger"), read_table(spark, data_dir, "capture_sources"))

@@ -53,7 +53,7 @@ def run_feed_stream(spark: SparkSession, feed_path: str, sources: DataFrame, dai
                 return
             current = daily.unionByName(_loaded_rows(spark, out, batch_id))
             run = plan_load(batch, sources, current, _ledger(spark, out, ledger, batch_id),
-                            F.lit(run_at).cast("timestamp"))
+                            F.lit(run_at).cast("timestamp"), materialize=True)
             run.new_rows.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
             run.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
             run.ledger.write.mode("overwrite").parquet(f"{out}/ledger/v={batch_id}")

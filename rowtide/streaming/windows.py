@@ -47,7 +47,14 @@ def hourly_volume(stream: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
 
 
 def edit_sessions(stream: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
-    """Streaming sessions of updates to the same daily row, split by 30 minutes without edits."""
+    """Streaming sessions of updates to the same daily row, split by 30 minutes without edits.
+
+    Sessions are merged inside each input partition before the shuffle
+    (``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``),
+    so a row edited in long bursts sends one partial session per burst and
+    task, not every edit, to the task that owns its key.
+    """
+    stream.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     ev = change_events(stream, DAILY.topic_suffix(), dedup=False,
                        columns=("server", "id", "op", "lsn", "source_ts_ms"))
     ev = (ev.where((F.col("op") == "u") & F.col("source_ts_ms").isNotNull())

@@ -420,3 +420,64 @@ def backfill(data_dir: str):
             stored.add((server, key))
             out.append((server, key, date, *vals.values(), base.get(server, 0) + k))
     return out
+
+
+def _feed_value(rec, field):
+    """(usable, value): an absent object or a non-integral value is not usable."""
+    if field not in rec or not isinstance(rec[field], dict):
+        return False, None
+    v = rec[field].get("value")
+    if v is None:
+        return True, None
+    iv = _integral(v, -2**63, 2**63 - 1)
+    return (iv is not None), iv
+
+
+def registered_records(data_dir: str):
+    sources = {r["feed_endpoint"]: r["server"] for r in rows(data_dir, "capture_sources")}
+    out = []
+    for d in sorted(rows(data_dir, "feed_docs"), key=lambda r: r["doc_seq"]):
+        if d["status"] != 200 or d["endpoint"] not in sources:
+            continue
+        for pos, rec in enumerate(_harian(d["body"]) or []):
+            key = _integral(rec.get("key"), -2**63, 2**63 - 1) if isinstance(rec, dict) else None
+            if key is not None:
+                out.append((sources[d["endpoint"]], key, d["doc_seq"], pos, rec))
+    return out
+
+
+def revisions(data_dir: str):
+    first = {}
+    for server, key, seq, pos, rec in registered_records(data_dir):
+        first.setdefault((server, key, seq), rec)
+    docs = {}
+    for (server, key, seq), rec in first.items():
+        docs.setdefault((server, key), []).append((seq, rec))
+    out = []
+    for (server, key), seqs in docs.items():
+        seqs.sort(key=lambda x: x[0])
+        for (_, prev), (seq, cur) in zip(seqs, seqs[1:]):
+            for c, f in MEASURES.items():
+                ok_p, vp = _feed_value(prev, f)
+                ok_c, vc = _feed_value(cur, f)
+                if ok_p and ok_c and vp != vc:
+                    out.append((server, key, c, seq, vp, vc))
+    return out
+
+
+def conflicts(data_dir: str):
+    newest = {}
+    for server, key, seq, pos, rec in registered_records(data_dir):
+        k = (server, key)
+        if k not in newest or seq > newest[k][0]:
+            newest[k] = (seq, rec)
+    out = []
+    for r in rows(data_dir, "daily_cases"):
+        hit = newest.get((r["server"], r["id"]))
+        if hit is None:
+            continue
+        for c, f in MEASURES.items():
+            ok, v = _feed_value(hit[1], f)
+            if ok and v != r[c]:
+                out.append((r["server"], r["id"], c, r[c], v))
+    return out

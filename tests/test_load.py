@@ -142,3 +142,33 @@ def test_backfill_loads_each_key_once(spark, data_dir):
     assert not ({(r.server, r.id) for r in rows.collect()} & stored)
     single_run = {(r[0], r[1]) for r in brute.load(data_dir)[0]}
     assert single_run <= {(r.server, r.id) for r in rows.collect()}
+
+
+def test_feed_revisions_and_conflicts(spark, data_dir):
+    assert as_rows(load.feed_revision_report(spark, data_dir)) == Counter(brute.revisions(data_dir))
+    assert as_rows(load.feed_stored_conflicts(spark, data_dir)) == Counter(brute.conflicts(data_dir))
+
+
+def test_ledger_runs_ordered(spark, data_dir):
+    import datetime as dt
+    import re
+    led = brute.rows(data_dir, "run_ledger")
+    def run_at(text):
+        if not re.fullmatch(r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}", text):
+            return None
+        try:
+            return dt.datetime.strptime(text, "%m/%d/%Y %H:%M:%S") - dt.timedelta(hours=7)
+        except ValueError:
+            return None
+    expected = Counter()
+    by_server = {}
+    for r in led:
+        by_server.setdefault(r["server"], []).append((r["id"], run_at(r["last_get"])))
+    for server, runs in by_server.items():
+        top = None
+        for rid, t in sorted(runs, key=lambda x: x[0]):
+            expected[(server, rid, t, None if t is None else (top is not None and top > t))] += 1
+            if t is not None:
+                top = t if top is None else max(top, t)
+    got = Counter((r.server, r.id, r.run_at, r.out_of_order) for r in load.ledger_runs_ordered(spark, data_dir).collect())
+    assert got == expected
