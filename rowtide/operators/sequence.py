@@ -67,14 +67,27 @@ def _bucketed(df: DataFrame, order: Sequence[str], buckets: int | None, material
         scratch_root(df.sparkSession)
         df = df.checkpoint()
     bounds = order_bounds(df, order[0], _bucket_count(df, buckets))
-    return df.withColumn(_B, bucket_of(F.col(order[0]), bounds))
+    # The bucket leaves through a one-row generator: Catalyst then keeps no
+    # equation between the bucket and the order column, which it would
+    # otherwise copy across the edge join into a side that lacks the column.
+    row = F.struct(*[F.col(c) for c in df.columns], bucket_of(F.col(order[0]), bounds).alias(_B))
+    return df.select(F.inline(F.array(row)))
 
 
 def _join_edges(local: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = [local[_B] == edges[_B]] + [local[k].eqNullSafe(edges[k]) for k in keys]
-    keep = [local[c] for c in local.columns]
-    extra = [edges[c] for c in edges.columns if c != _B and c not in keys]
-    return local.join(edges, cond, "left").select(*keep, *extra)
+    """Left-join the per-(key, bucket) edge rows back onto the rows.
+
+    Both sides descend from the same input, so the edge columns are renamed
+    first: the join then names distinct columns and never has to tell apart
+    two copies of one attribute.
+    """
+    renamed = edges.select(*[F.col(c).alias(f"_e{i}") for i, c in enumerate([_B, *keys])],
+                           *[c for c in edges.columns if c != _B and c not in keys])
+    cond = F.col(_B) == F.col("_e0")
+    for i, k in enumerate(keys, start=1):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_e{i}"))
+    joined = local.join(renamed, cond, "left")
+    return joined.drop(*[f"_e{i}" for i in range(len(keys) + 1)])
 
 
 def with_neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], *,

@@ -156,6 +156,38 @@ def feed_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
 
 
+LATEST_RUN_PER_SOURCE_SQL = """
+SELECT s.server, max(l.id) AS latest_run
+FROM capture_sources s LEFT JOIN run_ledger l ON l.server = s.server
+GROUP BY s.server
+"""
+
+LEDGER_CLOSE_RUNS_SQL = """
+SELECT server, id, last_get, CASE WHEN active = 'True' THEN 'False' ELSE active END AS active,
+       coalesce(active = 'True', false) AS changed
+FROM run_ledger
+"""
+
+LEDGER_OPEN_RUN_SQL = """
+SELECT s.server, CAST(coalesce(max(l.id), 0) + 1 AS INTEGER) AS id, '01/01/2024 22:55:00' AS last_get,
+       'True' AS active
+FROM capture_sources s LEFT JOIN run_ledger l ON l.server = s.server
+GROUP BY s.server
+"""
+
+LOAD_RUN_LEDGER_SQL = """
+SELECT server, id, last_get, CASE WHEN active = 'True' THEN 'False' ELSE active END AS active FROM run_ledger
+UNION ALL
+""" + LEDGER_OPEN_RUN_SQL
+
+ACTIVE_RUN_CHECK_SQL = """
+SELECT s.server, count(l.id) FILTER (WHERE l.active = 'True') AS active_runs
+FROM capture_sources s LEFT JOIN run_ledger l ON l.server = s.server
+GROUP BY s.server
+HAVING count(l.id) FILTER (WHERE l.active = 'True') <> 1
+"""
+
+
 def latest_run_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest run id of each registered source, as the load stamps it on new rows."""
     return ledger_ops.latest_run(read_table(spark, data_dir, "run_ledger"), read_table(spark, data_dir, "capture_sources"))
