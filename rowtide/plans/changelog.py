@@ -296,3 +296,27 @@ def snapshot_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.timestamp_millis(F.max("source_ts_ms")).alias("finished_at"),
         F.count_if(F.col("source_table") == "covid_api").alias("daily_rows"),
         F.count_if(F.col("source_table") == "last_scratch").alias("ledger_rows"))
+
+
+# The jobs of this module, in the order they are listed.
+JOBS = (
+    "change_log_replica",
+    "ledger_change_replica",
+    "point_in_time_daily_state",
+    "incremental_merge_from_export",
+    "scd2_daily_history",
+    "field_level_changes",
+    "silent_updates",
+    "image_chain_breaks",
+    "most_changed_rows",
+    "replica_export_mismatches",
+    "deduplicated_changes",
+    "log_compaction",
+    "lsn_order_violations",
+    "offset_gap_report",
+    "late_message_report",
+    "capture_lag_percentiles",
+    "distinct_changed_rows_approx",
+    "transaction_sizes",
+    "snapshot_runs",
+)

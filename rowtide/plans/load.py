@@ -217,3 +217,26 @@ def ledger_runs_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     m = with_prior_max(ledger, ["server"], ["id"], "run_at", "_prior")
     flag = F.when(F.col("run_at").isNotNull(), F.coalesce(F.col("_prior") > F.col("run_at"), F.lit(False)))
     return m.select("server", "id", "run_at", flag.alias("out_of_order"))
+
+
+# The jobs of this module, in the order they are listed.
+JOBS = (
+    "incremental_daily_load",
+    "daily_table_after_load",
+    "load_quarantine",
+    "load_run_ledger",
+    "multi_run_backfill",
+    "feed_response_scan",
+    "response_status_filter",
+    "feed_records",
+    "first_feed_record_per_key",
+    "new_feed_keys",
+    "feed_date_normalize",
+    "feed_stored_conflicts",
+    "feed_revision_report",
+    "latest_run_per_source",
+    "ledger_close_runs",
+    "ledger_open_run",
+    "active_run_check",
+    "ledger_runs_ordered",
+)

@@ -71,3 +71,13 @@ def streaming_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_parquet_or_empty(spark, f"{work}/out/rows",
                                  T.StructType(DAILY_TABLE.fields + [T.StructField("batch_id", T.LongType())]))
     return rows.drop("batch_id")
+
+
+# The jobs of this module, in the order they are listed.
+JOBS = (
+    "replica_stream_upsert",
+    "change_volume_hourly",
+    "edit_sessions",
+    "streaming_dedup_watermark",
+    "streaming_feed_load",
+)

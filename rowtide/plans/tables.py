@@ -141,3 +141,17 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
                .withColumnRenamed("endpoint", "feed_endpoint"))
     return (sources.join(days, "server", "left").join(msgs, "server", "left").join(fetches, "feed_endpoint", "left")
             .select("server", "last_stored_day", "last_message_at", "last_good_fetch"))
+
+
+# The jobs of this module, in the order they are listed.
+JOBS = (
+    "daily_update_where",
+    "daily_delete_where",
+    "daily_version_diff",
+    "change_event_publish",
+    "snapshot_publish",
+    "rows_per_run",
+    "daily_series_gaps",
+    "cumulative_consistency_check",
+    "source_freshness",
+)

@@ -172,3 +172,19 @@ def test_ledger_runs_ordered(spark, data_dir):
                 top = t if top is None else max(top, t)
     got = Counter((r.server, r.id, r.run_at, r.out_of_order) for r in load.ledger_runs_ordered(spark, data_dir).collect())
     assert got == expected
+
+
+def test_fetch_feeds_lands_answers(spark):
+    from rowtide.sources.feed import fetch_feeds
+    # A made-up fetcher: no network, a fixed answer per address and one failure.
+    answers = {"http://a": (200, '{"update":{"harian":[]}}'), "http://b": (503, "<html>busy</html>")}
+
+    def fetch(url):
+        if url not in answers:
+            raise OSError("unreachable")
+        return answers[url]
+
+    sources = spark.createDataFrame([("A", "http://a"), ("B", "http://b"), ("C", "http://c")],
+                                    "server string, feed_endpoint string")
+    got = {r.endpoint: (r.status, r.body) for r in fetch_feeds(sources, fetch, first_seq=100).collect()}
+    assert got == {"http://a": answers["http://a"], "http://b": answers["http://b"], "http://c": (None, None)}
