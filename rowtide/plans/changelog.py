@@ -298,6 +298,32 @@ def snapshot_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("source_table") == "last_scratch").alias("ledger_rows"))
 
 
+# Which topics each audit consumer group reads.
+GROUP_TOPICS = {"audit_daily": DAILY.topic_suffix(), "audit_ledger": LEDGER.topic_suffix()}
+
+
+def consumer_lag(spark: SparkSession, data_dir: str, groups: dict[str, str] | None = None) -> DataFrame:
+    """Per consumer group and topic partition: committed position, end of the log and messages still to read.
+
+    A partition the group never committed is read from its first message, so
+    all of its messages are pending.
+    """
+    groups = groups or GROUP_TOPICS
+    msgs = distinct_messages(_messages(spark, data_dir).select(*MESSAGE_ID))
+    ends = msgs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    group_rows = spark.createDataFrame(list(groups.items()), "group_id string, suffix string")
+    reads = ends.join(group_rows, F.col("topic").endswith(F.col("suffix"))).drop("suffix")
+    commits = (read_table(spark, data_dir, "stream_offsets").groupBy("group_id", "topic", "partition")
+               .agg(F.max("next_offset").alias("next_offset")))
+    pos = reads.join(commits, ["group_id", "topic", "partition"], "left")
+    pending = (msgs.join(pos.select("group_id", "topic", "partition", "next_offset"), ["topic", "partition"])
+               .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
+               .groupBy("group_id", "topic", "partition").agg(F.count("*").alias("pending")))
+    return (pos.join(pending, ["group_id", "topic", "partition"], "left")
+            .select("group_id", "topic", "partition", "next_offset", "end_offset",
+                    F.coalesce("pending", F.lit(0)).alias("pending")))
+
+
 # The jobs of this module, in the order they are listed.
 JOBS = (
     "change_log_replica",
@@ -319,4 +345,5 @@ JOBS = (
     "distinct_changed_rows_approx",
     "transaction_sizes",
     "snapshot_runs",
+    "consumer_lag",
 )

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.dates import ledger_clock_to_utc, normalize_iso_day
 from rowtide.operators import feed as feed_ops
+from rowtide.operators.capture import encode_changes
 from rowtide.operators import ledger as ledger_ops
 from rowtide.operators.load import LoadRun, backfill_rows, plan_load, registered_documents, usable_records
 from rowtide.operators.sequence import with_neighbors, with_prior_max
+from rowtide.schemas import DAILY, DAILY_COLUMNS, LEDGER
 from rowtide.sources.feed import ok_responses, read_feed_responses
 from rowtide.sources.tables import read_table
 
@@ -219,6 +221,25 @@ def ledger_runs_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("server", "id", "run_at", flag.alias("out_of_order"))
 
 
+def load_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change messages the load run causes: ledger closes and opens, and inserted days.
+
+    Each run's writes are captured like any other statement, so downstream
+    audits see the run's ledger updates ('u'), its new run ('c') and every
+    new day ('c') on the source's topics.
+    """
+    run = load_run(spark, data_dir)
+    sources = read_table(spark, data_dir, "capture_sources", ["server", "db_name"])
+    inserts = run.new_rows.select(
+        "server", F.lit("c").alias("op"),
+        F.lit(None).cast(DAILY.row.simpleString()).alias("before"),
+        F.struct(*DAILY_COLUMNS).alias("after"))
+    ts = F.unix_millis(run_time_column())
+    daily = encode_changes(inserts.join(sources, "server", "left"), DAILY, F.col("db_name"), ts_ms=ts)
+    ledger = encode_changes(run.ledger_changes.join(sources, "server", "left"), LEDGER, F.col("db_name"), ts_ms=ts)
+    return ledger.unionByName(daily)
+
+
 # The jobs of this module, in the order they are listed.
 JOBS = (
     "incremental_daily_load",
@@ -239,4 +260,5 @@ JOBS = (
     "ledger_open_run",
     "active_run_check",
     "ledger_runs_ordered",
+    "load_change_messages",
 )

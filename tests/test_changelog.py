@@ -182,3 +182,21 @@ def test_prior_max_and_gaps(spark):
             if b - a > 1:
                 expected[(k, a + 1, b - 1, b - a - 1)] += 1
     assert gaps == expected
+
+
+def test_consumer_lag(spark, data_dir):
+    commits = {}
+    for r in brute.rows(data_dir, "stream_offsets"):
+        k = (r["group_id"], r["topic"], r["partition"])
+        commits[k] = max(commits.get(k, r["next_offset"]), r["next_offset"])
+    parts = {}
+    for m in brute.messages(data_dir):
+        parts.setdefault((m["topic"], m["partition"]), []).append(m["offset"])
+    expected = Counter()
+    for (topic, part), offs in parts.items():
+        for group, suffix in changelog.GROUP_TOPICS.items():
+            if topic.endswith(suffix):
+                nxt = commits.get((group, topic, part))
+                pending = sum(1 for o in offs if nxt is None or o >= nxt)
+                expected[(group, topic, part, nxt, max(offs) + 1, pending)] += 1
+    assert as_rows(changelog.consumer_lag(spark, data_dir)) == expected

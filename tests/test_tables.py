@@ -109,3 +109,17 @@ def test_source_freshness(spark, data_dir):
         want = max(fetches) if fetches else None
         have = got[s["server"]].last_good_fetch
         assert (have is None and want is None) or have.replace(tzinfo=None) == want.replace(tzinfo=None)
+
+
+def test_load_change_messages(spark, data_dir):
+    from rowtide.plans import load
+    msgs = load.load_change_messages(spark, data_dir).collect()
+    new, _ = brute.load(data_dir)
+    closed = sum(1 for r in brute.rows(data_dir, "run_ledger") if r["active"] == "True")
+    ops = Counter((m.topic.split(".")[-1], m.op) for m in msgs)
+    assert ops[("covid_api", "c")] == len(new)
+    assert ops[("last_scratch", "u")] == closed
+    assert ops[("last_scratch", "c")] == len(brute.rows(data_dir, "capture_sources"))
+    for m in msgs:
+        v = json.loads(m.value)
+        assert v["op"] == m.op and json.loads(m.key)["id"] == (v["after"] or v["before"])["id"]
