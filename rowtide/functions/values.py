@@ -29,3 +29,12 @@ def integral_decimal(value: Column, lo: int, hi: int, cast: str) -> Column:
     ``12.0`` counts as the integer 12.
     """
     return F.when((value == F.floor(value)) & value.between(lo, hi), value.cast(cast))
+
+
+def extract_paths(text: Column, paths: dict[str, str]) -> list[Column]:
+    """Columns holding the text at each JSON path (``$.a.b``): null when missing, JSON null or invalid.
+
+    Each path is a separate scan of the text; to read many fields of one
+    document, parse it once with a declared schema instead.
+    """
+    return [F.get_json_object(text, p).alias(name) for name, p in paths.items()]

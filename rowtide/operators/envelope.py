@@ -107,16 +107,26 @@ def audit_schema(fields: Sequence[str]) -> T.StructType:
 
 
 def parse_changes(messages: DataFrame, spec: TableSpec, *, keep_position: bool = False,
-                  keep_empty: bool = True) -> DataFrame:
-    """Flatten messages into the audit rows of ``spec``: text pairs and the operation.
+                  keep_empty: bool = True, typed: bool = False) -> DataFrame:
+    """Flatten messages into the audit rows of ``spec``: before/updated pairs and the operation.
 
     ``keep_position`` keeps topic, partition and offset in front (needed to
     tell messages apart); ``keep_empty=False`` drops rows whose audit columns
-    are all null (tombstones, unreadable and wrapped values).
+    are all null (tombstones, unreadable and wrapped values); ``typed`` gives
+    values typed like the stored columns instead of text.
     """
     front = [F.col(c) for c in ("topic", "partition", "offset")] if keep_position else []
     parsed = with_envelope(messages, ("topic", "partition", "offset"))
-    out = parsed.select(*front, *audit_columns(F.col("env"), spec.audit_fields))
+    env = F.col("env")
+    if typed:
+        pairs = []
+        for f in spec.audit_fields:
+            pairs.append(typed_field(env.getField("before"), spec, f).alias(f"{f}_before"))
+            pairs.append(typed_field(env.getField("after"), spec, f).alias(f"{f}_updated"))
+        pairs.append(env.getField("op").alias("operation"))
+    else:
+        pairs = audit_columns(env, spec.audit_fields)
+    out = parsed.select(*front, *pairs)
     if not keep_empty:
         names = [f.name for f in audit_schema(spec.audit_fields).fields]
         out = out.where(F.coalesce(*[F.col(n) for n in names]).isNotNull())

@@ -1,8 +1,8 @@
 """The audit jobs: change topic -> flat before/updated text rows -> append-only tables.
 
-One Structured Streaming query per source table.  Each micro-batch is parsed
-with a single ``from_json`` (no shuffle), landed copies inside the batch are
-collapsed on (topic, partition, offset), and the batch is persisted once and
+One Structured Streaming query per source table.  In each micro-batch the
+landed copies are collapsed on (topic, partition, offset), every message is
+parsed with a single ``from_json``, and the rows are persisted once and
 handed to every sink in turn.  The checkpoint makes a restart continue where
 the last committed batch ended; a fresh checkpoint replays the whole topic.
 """
@@ -45,19 +45,21 @@ def run_audit(spark: SparkSession, messages_path: str, spec: TableSpec, sinks: S
               available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the audit stream of ``spec`` and, with ``available_now``, wait until it has read everything."""
     stream = read_changes(spark, messages_path, stream=True, max_files_per_trigger=max_files_per_trigger)
+    stream = stream.where(topic_filter(spec.topic_suffix()))
     if commits is not None:
         stream = resume_from(stream, commits, group_id or "")
-    rows = audit_frame(stream, spec)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(list(MESSAGE_ID)).persist()
+        # Landed copies are collapsed first; the parse then runs in the
+        # shuffle's tasks, spread over the cluster, once per message.
+        rows = audit_frame(batch.dropDuplicates(list(MESSAGE_ID)), spec).persist()
         try:
             for sink in sinks:
-                sink(batch, batch_id)
+                sink(rows, batch_id)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
-    writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     if available_now:

@@ -188,3 +188,18 @@ def test_fetch_feeds_lands_answers(spark):
                                     "server string, feed_endpoint string")
     got = {r.endpoint: (r.status, r.body) for r in fetch_feeds(sources, fetch, first_seq=100).collect()}
     assert got == {"http://a": answers["http://a"], "http://b": answers["http://b"], "http://c": (None, None)}
+
+
+def test_write_run_appends_once(spark, small_dir, scratch):
+    from rowtide.operators.load import write_run
+    daily = spark.read.parquet(f"{small_dir}/daily_cases.parquet")
+    daily.write.parquet(f"{scratch}/daily")
+    run = load.load_run(spark, small_dir)
+    write_run(run, f"{scratch}/daily", f"{scratch}/ledger_v1", f"{scratch}/quarantine")
+    after = spark.read.parquet(f"{scratch}/daily")
+    assert after.count() == daily.count() + len(brute.load(small_dir)[0])
+    assert after.count() == after.select("server", "id").distinct().count()
+    again = plan_load(spark.read.parquet(f"{small_dir}/feed_docs.parquet"),
+                      spark.read.parquet(f"{small_dir}/capture_sources.parquet"), after,
+                      spark.read.parquet(f"{scratch}/ledger_v1"), load.run_time_column())
+    assert again.new_rows.count() == 0

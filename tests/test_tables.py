@@ -123,3 +123,28 @@ def test_load_change_messages(spark, data_dir):
     for m in msgs:
         v = json.loads(m.value)
         assert v["op"] == m.op and json.loads(m.key)["id"] == (v["after"] or v["before"])["id"]
+
+
+def test_constraint_check(spark):
+    from rowtide.operators.constraints import LEDGER_CONSTRAINTS, check_rows
+    # Made-up ledger rows: a repeated key, a null clock, an over-long flag and a clean row.
+    rows = [("S", 1, "01/01/2024 22:55:00", "True"), ("S", 1, "01/02/2024 22:55:00", "False"),
+            ("S", 2, None, "True"), ("S", 3, "01/03/2024 22:55:00", "definitely-not"), ("S", 4, "x", "False")]
+    df = spark.createDataFrame(rows, "server string, id int, last_get string, active string")
+    valid, rejected = check_rows(df, LEDGER_CONSTRAINTS)
+    assert [tuple(r) for r in valid.collect()] == [("S", 4, "x", "False")]
+    assert Counter((r.id, r.reason) for r in rejected.collect()) == Counter(
+        {(1, "duplicate_key"): 2, (2, "null_last_get"): 1, (3, "too_long_active"): 1})
+
+
+def test_typed_parse_and_paths(spark):
+    from rowtide.functions.values import extract_paths
+    from rowtide.operators.envelope import parse_changes
+    from rowtide.schemas import DAILY, MESSAGE_BUS
+    # A made-up update message.
+    v = '{"before":{"id":5,"positive":"7","death":2},"after":{"id":5,"positive":3000000000,"death":4},"op":"u"}'
+    df = spark.createDataFrame([(None, v.encode(), "S.public.covid_api", 0, 0, None, 0)], MESSAGE_BUS)
+    row = parse_changes(df, DAILY, typed=True).first()
+    assert (row.id_before, row.death_before, row.death_updated, row.positive_updated) == (5, 2, 4, None)
+    paths = df.select(*extract_paths(F.col("value").cast("string"), {"op": "$.op", "d": "$.after.death"})).first()
+    assert (paths.op, paths.d) == ("u", "4")
