@@ -20,18 +20,17 @@ def _session_checkpoint_dir(spark: SparkSession) -> str | None:
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir``.  Only a local-mode session without
-    that setting gets a private folder of its own; a cluster session must name
-    a shared folder, since executors on other machines cannot see local disks.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a local-mode session without either gets a private folder of its
+    own; a cluster session must name a shared folder, since executors on
+    other machines cannot see a local disk.
     """
     root = _session_checkpoint_dir(spark)
     if root is None:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="rowtide-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if _session_checkpoint_dir(spark) is None or spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -200,3 +200,36 @@ def test_consumer_lag(spark, data_dir):
                 pending = sum(1 for o in offs if nxt is None or o >= nxt)
                 expected[(group, topic, part, nxt, max(offs) + 1, pending)] += 1
     assert as_rows(changelog.consumer_lag(spark, data_dir)) == expected
+
+
+def test_export_mismatches(spark, data_dir):
+    as_of = changelog.EXPORT_MS
+    log = {(r[0], r[1]): r for r in brute.replica(data_dir, as_of)}
+    servers = {e["server"] for e in brute.all_events(data_dir, ".public.covid_api", per_lsn=True)
+               if e["src_ts"] is not None and e["src_ts"] <= as_of}
+    export = {(r["server"], r["id"]): tuple(r.values()) for r in brute.rows(data_dir, "daily_cases")
+              if r["server"] in servers}
+    expected = Counter()
+    for k in set(log) | set(export):
+        if k not in log:
+            expected[(*k, "missing_in_log")] += 1
+        elif k not in export:
+            expected[(*k, "missing_in_export")] += 1
+        elif tuple(log[k]) != export[k]:
+            expected[(*k, "different")] += 1
+    assert as_rows(changelog.replica_export_mismatches(spark, data_dir)) == expected
+
+
+def test_snapshot_runs(spark, data_dir):
+    runs = {}
+    for e in brute.all_events(data_dir, per_lsn=True, server_from_source=True):
+        if e["op"] == "r":
+            runs.setdefault((e["server"], e["tx"]), []).append(e)
+    expected = Counter()
+    for (s, tx), evs in runs.items():
+        ts = [e["src_ts"] for e in evs if e["src_ts"] is not None]
+        expected[(s, tx, min(ts) if ts else None, max(ts) if ts else None,
+                  sum(e["table"] == "covid_api" for e in evs), sum(e["table"] == "last_scratch" for e in evs))] += 1
+    got = changelog.snapshot_runs(spark, data_dir).select(
+        "server", "tx_id", F.unix_millis("started_at"), F.unix_millis("finished_at"), "daily_rows", "ledger_rows")
+    assert as_rows(got) == expected

@@ -203,3 +203,14 @@ def test_write_run_appends_once(spark, small_dir, scratch):
                       spark.read.parquet(f"{small_dir}/capture_sources.parquet"), after,
                       spark.read.parquet(f"{scratch}/ledger_v1"), load.run_time_column())
     assert again.new_rows.count() == 0
+
+
+def test_date_normalize_on_landed_feed(spark, data_dir):
+    texts = set()
+    for d in brute.rows(data_dir, "feed_docs"):
+        if d["status"] == 200:
+            for rec in brute._harian(d["body"]) or []:
+                if isinstance(rec, dict) and isinstance(rec.get("key_as_string"), str):
+                    texts.add(rec["key_as_string"])
+    got = {r.key_as_string: r.date for r in load.feed_date_normalize(spark, data_dir).collect()}
+    assert got == {t: brute._date(t) for t in texts}
