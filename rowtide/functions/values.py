@@ -15,12 +15,12 @@ LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
 
 def checked_long(text: Column) -> Column:
     """Text of an integral JSON number -> bigint; null when not integral or beyond 64 bits."""
-    return F.when(text.rlike(r"^-?[0-9]{1,19}$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]{1,19}\z"), text.try_cast("bigint"))
 
 
 def checked_int(text: Column) -> Column:
     """Text of an integral JSON number -> int; null when not integral or beyond 32 bits."""
-    return F.when(text.rlike(r"^-?[0-9]{1,10}$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]{1,10}\z"), text.try_cast("int"))
 
 
 def integral_decimal(value: Column, lo: int, hi: int, cast: str) -> Column:

@@ -27,7 +27,7 @@ def daily_update_where(spark: SparkSession, data_dir: str, day_id: int = UPDATE_
 
 
 # Stored dates must read YYYY-MM-DD 00:00:00 exactly.
-CLEAN_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00$"
+CLEAN_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00\z"
 
 
 DAILY_UPDATE_WHERE_SQL = """

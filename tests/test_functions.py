@@ -38,3 +38,13 @@ def test_ledger_clock_to_utc(spark):
     got = {r.t: r.ms for r in df.select("t", F.unix_millis(ledger_clock_to_utc(F.col("t"))).alias("ms")).collect()}
     assert got["01/01/2024 22:55:00"] == int(dt.datetime(2024, 1, 1, 15, 55, tzinfo=dt.timezone.utc).timestamp() * 1000)
     assert all(got[t] is None for t in texts[1:])
+
+
+def test_patterns_reject_trailing_line_breaks(spark):
+    from rowtide.functions.dates import normalize_iso_day
+    from rowtide.plans.tables import CLEAN_DATE
+    row = spark.createDataFrame([("12\n", "2020-03-02\nZ", "2020-01-01 00:00:00\n", "01/01/2024 22:55:00\n")],
+                                "n string, d string, c string, l string").select(
+        checked_int(F.col("n")).alias("n"), normalize_iso_day(F.col("d")).alias("d"),
+        F.col("c").rlike(CLEAN_DATE).alias("c"), ledger_clock_to_utc(F.col("l")).alias("l")).first()
+    assert (row.n, row.d, row.c, row.l) == (None, None, False, None)
