@@ -13,6 +13,7 @@ from rowtide.runtime import table_path
 from rowtide.schemas import CUMULATIVE, DAILY, DAILY_AUDIT_FIELDS, DAILY_COLUMNS, LEDGER, TableSpec
 from rowtide.sources.changes import MESSAGE_ID, distinct_messages, read_changes
 from rowtide.sources.tables import read_table
+from rowtide.storage import write_table
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def incremental_merge_from_export(spark: SparkSession, data_dir: str, since_ms:
     base = read_table(spark, data_dir, "daily_cases_prev")
     ev = _events(spark, data_dir, DAILY, _REPLICA_COLS + ("source_ts_ms",))
     window = ev.where((F.col("source_ts_ms") > since_ms) & (F.col("source_ts_ms") <= until_ms))
-    return merge_changes(base, window, DAILY)
+    return write_table(spark, merge_changes(base, window, DAILY), "daily_merged")
 
 
 def scd2_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,8 +207,9 @@ def deduplicated_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per captured change (topic, lsn): its lowest-offset message and how many copies it had."""
     ev = _events(spark, data_dir, None, ("topic", "partition", "offset", "lsn"), one_per_lsn=False)
     first = F.min(F.struct("offset", "partition"))
-    return (ev.groupBy("topic", "lsn").agg(first.alias("_m"), F.count("*").alias("copies"))
-            .select("topic", "lsn", "_m.partition", "_m.offset", "copies"))
+    changes = (ev.groupBy("topic", "lsn").agg(first.alias("_m"), F.count("*").alias("copies"))
+               .select("topic", "lsn", "_m.partition", "_m.offset", "copies"))
+    return write_table(spark, changes, "deduplicated_changes")
 
 
 LOG_COMPACTION_SQL = """

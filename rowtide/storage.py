@@ -33,3 +33,15 @@ def list_versions(spark: SparkSession, path: str, prefix: str = "v=") -> list[in
         if st.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
             out.append(int(name[len(prefix):]))
     return sorted(out)
+
+
+def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new table version in a fresh folder of the scratch root and read it back.
+
+    Reading the written files back also cuts the plan's lineage: later steps
+    and retried tasks start from the table, not from the whole computation.
+    """
+    from rowtide.runtime import fresh_dir
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

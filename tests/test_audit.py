@@ -132,3 +132,25 @@ def test_typed_audit_types(spark, small_dir, column):
     assert dict(df.dtypes)["id_before"] == "bigint"
     assert dict(df.dtypes)["positive_before"] == "int"
     assert column in df.columns
+
+
+def test_quarantine_matches_rules(spark, data_dir):
+    import json
+    expected = Counter()
+    for m in brute.messages(data_dir):
+        if m["value"] is None:
+            continue
+        try:
+            o = json.loads(m["value"].decode("utf-8"))
+        except Exception:
+            o = None
+        if not isinstance(o, dict):
+            reason = "not_json"
+        elif "op" in o:
+            continue
+        elif isinstance(o.get("payload"), dict):
+            reason = "wrapped"
+        else:
+            reason = "no_op"
+        expected[(m["topic"], m["partition"], m["offset"], reason)] += 1
+    assert as_rows(audit.malformed_message_quarantine(spark, data_dir)) == expected
