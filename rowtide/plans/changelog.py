@@ -25,6 +25,17 @@ def _events(spark: SparkSession, data_dir: str, spec: TableSpec | None, columns:
     return change_events(_messages(spark, data_dir), suffix, columns=columns, **kw)
 
 
+def _latest_events(spark: SparkSession, data_dir: str, spec: TableSpec, columns: tuple[str, ...]) -> DataFrame:
+    """Events for "newest per key" answers.
+
+    Copies of a change (landed twice or resent) carry the same lsn and the
+    same images, so the newest event per key is the same with or without
+    them: these jobs skip the de-duplicating shuffle and let the per-key
+    ``max_by`` absorb the copies on the map side.
+    """
+    return _events(spark, data_dir, spec, columns, dedup=False)
+
+
 _REPLICA_COLS = ("server", "id", "op", "lsn", "after")
 
 # Reference SQL (DuckDB): readable events of the daily topics, one per (server, lsn),
@@ -83,12 +94,12 @@ FROM (SELECT server, id, count(*) AS updates FROM k WHERE op = 'u' AND id IS NOT
 
 def change_log_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current daily tables of every server rebuilt from the change log (upsert, delete on 'd')."""
-    return rebuild(_events(spark, data_dir, DAILY, _REPLICA_COLS), DAILY)
+    return rebuild(_latest_events(spark, data_dir, DAILY, _REPLICA_COLS), DAILY)
 
 
 def ledger_change_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current run ledgers of every server rebuilt from the change log."""
-    return rebuild(_events(spark, data_dir, LEDGER, _REPLICA_COLS), LEDGER)
+    return rebuild(_latest_events(spark, data_dir, LEDGER, _REPLICA_COLS), LEDGER)
 
 
 # 2023-12-01 00:00:00 UTC in epoch milliseconds.
@@ -97,7 +108,7 @@ POINT_IN_TIME_MS = 1701388800000
 
 def point_in_time_daily_state(spark: SparkSession, data_dir: str, as_of_ms: int = POINT_IN_TIME_MS) -> DataFrame:
     """The daily tables as they stood at ``as_of_ms``: only events committed by then count."""
-    ev = _events(spark, data_dir, DAILY, _REPLICA_COLS + ("source_ts_ms",))
+    ev = _latest_events(spark, data_dir, DAILY, _REPLICA_COLS + ("source_ts_ms",))
     return rebuild(ev.where(F.col("source_ts_ms") <= as_of_ms), DAILY)
 
 
@@ -109,7 +120,7 @@ def incremental_merge_from_export(spark: SparkSession, data_dir: str, since_ms:
                                   until_ms: int = POINT_IN_TIME_MS) -> DataFrame:
     """Bring the older export forward with the events committed in (since_ms, until_ms]."""
     base = read_table(spark, data_dir, "daily_cases_prev")
-    ev = _events(spark, data_dir, DAILY, _REPLICA_COLS + ("source_ts_ms",))
+    ev = _latest_events(spark, data_dir, DAILY, _REPLICA_COLS + ("source_ts_ms",))
     window = ev.where((F.col("source_ts_ms") > since_ms) & (F.col("source_ts_ms") <= until_ms))
     return write_table(spark, merge_changes(base, window, DAILY), "daily_merged")
 
@@ -188,7 +199,7 @@ def replica_export_mismatches(spark: SparkSession, data_dir: str, as_of_ms: int
 
     Only servers with an event at or before that time take part.
     """
-    ev = _events(spark, data_dir, DAILY, _REPLICA_COLS + ("source_ts_ms",))
+    ev = _latest_events(spark, data_dir, DAILY, _REPLICA_COLS + ("source_ts_ms",))
     ev = ev.where(F.col("source_ts_ms") <= as_of_ms)
     servers = ev.select("server").distinct()
     log = replica_rows(last_events(ev), DAILY).withColumn("_in_log", F.lit(True))
