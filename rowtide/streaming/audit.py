@@ -69,3 +69,20 @@ def run_audit(spark: SparkSession, messages_path: str, spec: TableSpec, sinks: S
 
 def audit_output_columns(spec: TableSpec) -> list[str]:
     return [f.name for f in audit_schema(spec.audit_fields).fields]
+
+
+def kafka_starting_offsets(commits: DataFrame, group_id: str, partitions: dict[str, int]) -> str:
+    """The ``startingOffsets`` JSON that resumes a consumer group on a live Kafka source.
+
+    ``partitions`` gives each subscribed topic's partition count, since the
+    Kafka source wants every partition named; partitions without a commit
+    start from the earliest offset (``-2``).  The commit table has one row
+    per topic partition, which is all that is brought to the driver.
+    """
+    import json
+
+    rows = (commits.where((F.col("group_id") == group_id) & F.col("topic").isin(*partitions))
+            .groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset")).collect())
+    committed = {(r["topic"], r["partition"]): int(r["next_offset"]) for r in rows}
+    out = {t: {str(p): committed.get((t, p), -2) for p in range(n)} for t, n in partitions.items()}
+    return json.dumps(out, sort_keys=True)
