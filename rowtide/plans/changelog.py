@@ -67,6 +67,43 @@ WITH m AS (
 """
 
 
+def _events_sql(suffix: str | None, *, per_lsn: bool, server_from_source: bool = False) -> str:
+    """Reference SQL (DuckDB) CTEs ending in ``k``: one row per readable event.
+
+    ``per_lsn`` keeps one event per (server, lsn); otherwise one per message.
+    """
+    where = f"WHERE ends_with(topic, '{suffix}')" if suffix else ""
+    server = "json_extract_string(v, '$.source.name')" if server_from_source else "split_part(topic, '.', 1)"
+    distinct = "DISTINCT ON (server, lsn)" if per_lsn else ""
+    return f"""
+WITH m AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", try(decode(value)) AS v
+    FROM change_messages {where}
+), o AS (
+    SELECT topic, "partition", "offset",
+           CASE WHEN json_valid(v) THEN (CASE WHEN json_type(v) = 'OBJECT' THEN v END) END AS v FROM m
+), e AS (
+    SELECT topic, "partition", "offset",
+           CASE WHEN json_extract(v, '$.op') IS NULL AND json_type(json_extract(v, '$.payload')) = 'OBJECT'
+                THEN json_extract(v, '$.payload')::VARCHAR ELSE v END AS v
+    FROM o WHERE v IS NOT NULL
+), ev AS (
+    SELECT topic, "partition", "offset", {server} AS server, json_extract_string(v, '$.op') AS op,
+           TRY_CAST(json_extract_string(v, '$.source.lsn') AS BIGINT) AS lsn,
+           TRY_CAST(json_extract_string(v, '$.source.ts_ms') AS BIGINT) AS source_ts_ms,
+           TRY_CAST(json_extract_string(v, '$.ts_ms') AS BIGINT) AS ts_ms,
+           TRY_CAST(json_extract_string(v, '$.source.txId') AS BIGINT) AS tx_id,
+           json_extract_string(v, '$.source.table') AS source_table,
+           CASE WHEN json_extract_string(v, '$.op') = 'd' THEN json_extract(v, '$.before')
+                ELSE json_extract(v, '$.after') END AS kimg,
+           json_extract(v, '$.before') AS b, json_extract(v, '$.after') AS a
+    FROM e WHERE json_extract_string(v, '$.op') IN ('r', 'c', 'u', 'd')
+), k AS (
+    SELECT {distinct} *, TRY_CAST(json_extract_string(kimg, '$.id') AS BIGINT) AS id FROM ev
+)
+"""
+
+
 def _int_sql(field: str) -> str:
     text = f"json_extract_string(a, '$.{field}')"
     return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END AS {field}"
@@ -85,6 +122,76 @@ WHERE rn = 1 AND op <> 'd'
 
 CHANGE_LOG_REPLICA_SQL = _replica_sql("")
 POINT_IN_TIME_DAILY_STATE_SQL = _replica_sql(" AND source_ts_ms <= 1701388800000")
+_AUDITED = ("id", "date", "positive", "death", "recovery", "recover", "scraping_id")
+
+
+def _same_sql(fields, left: str, right: str) -> str:
+    return " AND ".join(f"json_extract_string({left}, '$.{f}') IS NOT DISTINCT FROM json_extract_string({right}, '$.{f}')"
+                        for f in fields)
+
+
+SILENT_UPDATES_SQL = _events_sql(".public.covid_api", per_lsn=True) + f"""
+SELECT server, id, lsn, NOT ({_same_sql(CUMULATIVE, "b", "a")}) AS cumulative_changed
+FROM k WHERE op = 'u' AND {_same_sql(_AUDITED, "b", "a")}
+"""
+
+FIELD_LEVEL_CHANGES_SQL = _events_sql(".public.covid_api", per_lsn=True) + """
+SELECT server, id, lsn, c.col AS "column",
+       json_extract_string(b, '$.' || c.col) AS old_value, json_extract_string(a, '$.' || c.col) AS new_value
+FROM k CROSS JOIN (VALUES """ + ", ".join(f"('{c}')" for c in DAILY_COLUMNS[1:]) + """) AS c(col)
+WHERE op = 'u'
+  AND json_extract_string(b, '$.' || c.col) IS DISTINCT FROM json_extract_string(a, '$.' || c.col)
+"""
+
+SCD2_DAILY_HISTORY_SQL = _events_sql(".public.covid_api", per_lsn=True) + """
+SELECT server, id, lsn AS valid_from_lsn, valid_to_lsn, make_timestamp(source_ts_ms * 1000) AS valid_from,
+       json_extract_string(a, '$.date') AS date,
+       """ + ",\n       ".join(_int_sql(c) for c in DAILY_COLUMNS[2:]) + """
+FROM (SELECT *, lead(lsn) OVER (PARTITION BY server, id ORDER BY lsn) AS valid_to_lsn FROM k WHERE id IS NOT NULL)
+WHERE op IN ('r', 'c', 'u')
+"""
+
+IMAGE_CHAIN_BREAKS_SQL = _events_sql(".public.covid_api", per_lsn=True) + f"""
+SELECT server, id, lsn, prev_lsn
+FROM (SELECT *, lag(lsn) OVER w AS prev_lsn, lag(op) OVER w AS prev_op, lag(a) OVER w AS prev_a
+      FROM k WHERE id IS NOT NULL
+      WINDOW w AS (PARTITION BY server, id ORDER BY lsn))
+WHERE op IN ('u', 'd') AND prev_lsn IS NOT NULL AND prev_op <> 'd'
+  AND NOT ({_same_sql(DAILY_COLUMNS, "prev_a", "b")})
+"""
+
+TRANSACTION_SIZES_SQL = _events_sql(None, per_lsn=True, server_from_source=True) + """
+SELECT server, tx_id, count(*) AS changes, min(lsn) AS first_lsn, max(lsn) AS last_lsn,
+       count(DISTINCT source_table) AS tables
+FROM k WHERE server IS NOT NULL AND tx_id IS NOT NULL
+GROUP BY server, tx_id
+"""
+
+SNAPSHOT_RUNS_SQL = _events_sql(None, per_lsn=True, server_from_source=True) + """
+SELECT server, tx_id, make_timestamp(min(source_ts_ms) * 1000) AS started_at,
+       make_timestamp(max(source_ts_ms) * 1000) AS finished_at,
+       count(*) FILTER (WHERE source_table = 'covid_api') AS daily_rows,
+       count(*) FILTER (WHERE source_table = 'last_scratch') AS ledger_rows
+FROM k WHERE op = 'r'
+GROUP BY server, tx_id
+"""
+
+DEDUPLICATED_CHANGES_SQL = _events_sql(None, per_lsn=False) + """
+SELECT topic, lsn, arg_min("partition", "offset") AS "partition", min("offset") AS "offset", count(*) AS copies
+FROM k GROUP BY topic, lsn
+"""
+
+LSN_ORDER_VIOLATIONS_SQL = _events_sql(None, per_lsn=False) + """
+SELECT topic, "partition", "offset", lsn, max_prior_lsn
+FROM (SELECT *, max(lsn) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_lsn FROM k)
+WHERE lsn < max_prior_lsn
+"""
+
+LATE_MESSAGE_REPORT_SQL = _events_sql(None, per_lsn=False) + """
+SELECT topic, "partition", "offset", ts_ms - source_ts_ms AS lag_ms FROM k WHERE ts_ms - source_ts_ms > 3600000
+"""
+
 MOST_CHANGED_ROWS_SQL = _EVENTS_SQL + """
 SELECT server, id, updates, CAST(row_number() OVER (ORDER BY updates DESC, server, id) AS INTEGER) AS rank
 FROM (SELECT server, id, count(*) AS updates FROM k WHERE op = 'u' AND id IS NOT NULL GROUP BY server, id
