@@ -192,6 +192,20 @@ LATE_MESSAGE_REPORT_SQL = _events_sql(None, per_lsn=False) + """
 SELECT topic, "partition", "offset", ts_ms - source_ts_ms AS lag_ms FROM k WHERE ts_ms - source_ts_ms > 3600000
 """
 
+INCREMENTAL_MERGE_FROM_EXPORT_SQL = _events_sql(".public.covid_api", per_lsn=True) + """
+, last AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY server, id ORDER BY lsn DESC) AS rn
+                   FROM k WHERE id IS NOT NULL AND source_ts_ms > 1697630400000 AND source_ts_ms <= 1701388800000)
+    WHERE rn = 1
+)
+SELECT p.* FROM daily_cases_prev p
+WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.server = p.server AND l.id = p.id)
+UNION ALL
+SELECT server, id, json_extract_string(a, '$.date') AS date,
+       """ + ",\n       ".join(_int_sql(c) for c in DAILY_COLUMNS[2:]) + """
+FROM last WHERE op <> 'd'
+"""
+
 MOST_CHANGED_ROWS_SQL = _EVENTS_SQL + """
 SELECT server, id, updates, CAST(row_number() OVER (ORDER BY updates DESC, server, id) AS INTEGER) AS rank
 FROM (SELECT server, id, count(*) AS updates FROM k WHERE op = 'u' AND id IS NOT NULL GROUP BY server, id
