@@ -23,6 +23,7 @@ _table = st.dictionaries(st.tuples(st.sampled_from(["A", "B"]), st.integers(0, 6
 @given(old=_table, new=_table)
 def test_replaying_a_diff_gives_the_new_version(spark, old, new):
     schema = "server string, id int, date string, a int, b int"
+
     def rows(t):
         return [(k[0], k[1], *v) for k, v in t.items()]
 
