@@ -5,8 +5,10 @@ A message value is ``{"before": ROW, "after": ROW, "source": {...}, "op": ..,
 against a declared schema whose row leaves are text, which is what the audit
 tables store: a string without quotes, a number as written, an object as
 compact JSON.  Unreadable values (tombstones, truncated text, binary junk)
-give null fields, never an error.  Typed views are derived from the text with
-checked casts, so nothing wraps around or is guessed.
+give null fields, never an error.  Jobs that want typed rows parse the same
+message once against a schema whose images are typed like the stored table,
+so a value that is not a fitting integral number is null, never wrapped or
+guessed.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.functions.values import checked_int, checked_long
 from rowtide.schemas import DAILY_COLUMNS, LEDGER_COLUMNS, TableSpec
 
 _IMAGE_FIELDS = tuple(dict.fromkeys(DAILY_COLUMNS + LEDGER_COLUMNS))
@@ -62,13 +63,26 @@ def parse_whole(text: Column, schema: T.DataType) -> Column:
     return F.try_element_at(F.from_json(wrapped, T.ArrayType(schema)), F.lit(1))
 
 
-def parse_envelope(value: Column) -> Column:
-    """Parse a message value once; the result is a struct of ``ENVELOPE``."""
-    return parse_whole(payload_text(value), ENVELOPE)
+def envelope_schema(spec: TableSpec | None = None) -> T.StructType:
+    """The envelope with text images, or with images typed like ``spec``'s stored row.
+
+    Typed images come straight from the parser: a value that is not an
+    integral JSON number fitting the column (a quoted number, a fraction, an
+    object, an out-of-range number) is null, and the other fields are kept.
+    """
+    if spec is None:
+        return ENVELOPE
+    core = [T.StructField(f.name, spec.row if f.name in ("before", "after") else f.dataType) for f in _CORE]
+    return T.StructType(core + [T.StructField("payload", T.StructType(core))])
+
+
+def parse_envelope(value: Column, spec: TableSpec | None = None) -> Column:
+    """Parse a message value once; the result is a struct of ``envelope_schema(spec)``."""
+    return parse_whole(payload_text(value), envelope_schema(spec))
 
 
 def with_envelope(messages: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset"),
-                  name: str = "env") -> DataFrame:
+                  name: str = "env", spec: TableSpec | None = None) -> DataFrame:
     """Parse each message once into column ``name``, keeping the ``keep`` columns.
 
     The parsed row comes out of a one-row generator (``inline``).  Catalyst
@@ -76,7 +90,7 @@ def with_envelope(messages: DataFrame, keep: Sequence[str] = ("topic", "partitio
     later predicate on a parsed field (op, server, time) cannot be copied
     under the parse and make Spark parse the payload a second time.
     """
-    row = F.struct(*[F.col(c) for c in keep], parse_envelope(F.col("value")).alias(name))
+    row = F.struct(*[F.col(c) for c in keep], parse_envelope(F.col("value"), spec).alias(name))
     return messages.select(F.inline(F.array(row)))
 
 
@@ -116,42 +130,10 @@ def parse_changes(messages: DataFrame, spec: TableSpec, *, keep_position: bool =
     values typed like the stored columns instead of text.
     """
     front = [F.col(c) for c in ("topic", "partition", "offset")] if keep_position else []
-    parsed = with_envelope(messages, ("topic", "partition", "offset"))
-    env = F.col("env")
-    if typed:
-        pairs = []
-        for f in spec.audit_fields:
-            pairs.append(typed_field(env.getField("before"), spec, f).alias(f"{f}_before"))
-            pairs.append(typed_field(env.getField("after"), spec, f).alias(f"{f}_updated"))
-        pairs.append(env.getField("op").alias("operation"))
-    else:
-        pairs = audit_columns(env, spec.audit_fields)
+    parsed = with_envelope(messages, ("topic", "partition", "offset"), spec=spec if typed else None)
+    pairs = audit_columns(F.col("env"), spec.audit_fields)
     out = parsed.select(*front, *pairs)
     if not keep_empty:
         names = [f.name for f in audit_schema(spec.audit_fields).fields]
         out = out.where(F.coalesce(*[F.col(n) for n in names]).isNotNull())
     return out
-
-
-def typed_image(image: Column, spec: TableSpec) -> Column:
-    """Text image -> struct typed like the stored row; a value that does not fit is null."""
-    fields = []
-    for f in spec.row.fields:
-        v = image.getField(f.name)
-        if isinstance(f.dataType, T.LongType):
-            v = checked_long(v)
-        elif isinstance(f.dataType, T.IntegerType):
-            v = checked_int(v)
-        fields.append(v.alias(f.name))
-    return F.when(image.isNotNull(), F.struct(*fields))
-
-
-def typed_field(image: Column, spec: TableSpec, name: str) -> Column:
-    """One field of a text image, typed like the stored column."""
-    dtype = spec.row[name].dataType
-    v = image.getField(name)
-    if isinstance(dtype, T.LongType):
-        return checked_long(v)
-    if isinstance(dtype, T.IntegerType):
-        return checked_int(v)
-    return v

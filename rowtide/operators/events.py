@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.values import checked_long
 from rowtide.operators.envelope import CHANGE_OPS, unwrapped, with_envelope
+from rowtide.schemas import TableSpec
 from rowtide.sources.changes import MESSAGE_ID, server_of, topic_filter
 
 EVENT_COLUMNS = ("topic", "partition", "offset", "server", "id", "op", "lsn", "source_ts_ms",
@@ -26,17 +27,18 @@ EVENT_COLUMNS = ("topic", "partition", "offset", "server", "id", "op", "lsn", "s
 
 def change_events(messages: DataFrame, suffix: str | None = None, *, one_per_lsn: bool = True,
                   columns: tuple[str, ...] = EVENT_COLUMNS, server_from: str = "topic",
-                  dedup: bool = True) -> DataFrame:
+                  dedup: bool = True, typed: TableSpec | None = None) -> DataFrame:
     """Events of the topics ending with ``suffix`` (all topics when None).
 
     Only ``columns`` are carried through the de-duplicating shuffle, so
     callers that need no images do not move them.  ``server_from="source"``
     takes the server from ``source.name`` instead of the topic.  ``dedup=False``
     skips de-duplication for callers whose result does not depend on copies
-    (distinct counts, for instance), saving a shuffle.
+    (distinct counts, for instance), saving a shuffle.  With ``typed`` the
+    images are parsed typed like that table's stored row instead of as text.
     """
     keep = ["topic", "partition", "offset"] + (["timestamp"] if "message_time" in columns else [])
-    staged = (with_envelope(messages.where(topic_filter(suffix)), keep, "_env")
+    staged = (with_envelope(messages.where(topic_filter(suffix)), keep, "_env", typed)
               .select(*keep, unwrapped(F.col("_env")).alias("_e")))
     e = F.col("_e")
     op = e.getField("op")
@@ -47,7 +49,8 @@ def change_events(messages: DataFrame, suffix: str | None = None, *, one_per_lsn
         "partition": F.col("partition"),
         "offset": F.col("offset"),
         "server": server_of(F.col("topic")) if server_from == "topic" else src.getField("name"),
-        "id": checked_long(key_image.getField("id")),
+        "id": (key_image.getField("id").cast("bigint") if typed is not None
+               else checked_long(key_image.getField("id"))),
         "op": op,
         "lsn": src.getField("lsn"),
         "source_ts_ms": src.getField("ts_ms"),

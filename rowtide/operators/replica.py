@@ -1,5 +1,6 @@
 """Replicas rebuilt from a change log: the upsert view instead of the audit view.
 
+Events must carry typed images (``change_events(..., typed=spec)``).
 Every function works per key (server, id) with an aggregation (``max_by`` on
 the log position), which Spark pre-aggregates on the map side, so a key that
 changes very often costs one row per task before the shuffle, not one per event.
@@ -10,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.envelope import typed_field
 from rowtide.schemas import TableSpec
 
 KEY = ("server", "id")
@@ -25,8 +25,8 @@ def last_events(events: DataFrame) -> DataFrame:
 
 
 def image_columns(after: Column, spec: TableSpec) -> list[Column]:
-    """The typed non-key columns of an after image."""
-    return [typed_field(after, spec, f.name).alias(f.name) for f in spec.row.fields if f.name != "id"]
+    """The non-key columns of a typed after image (events parsed with ``typed=spec``)."""
+    return [after.getField(f.name).alias(f.name) for f in spec.row.fields if f.name != "id"]
 
 
 def replica_rows(latest: DataFrame, spec: TableSpec) -> DataFrame:

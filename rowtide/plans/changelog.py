@@ -33,7 +33,7 @@ def _latest_events(spark: SparkSession, data_dir: str, spec: TableSpec, columns:
     them: these jobs skip the de-duplicating shuffle and let the per-key
     ``max_by`` absorb the copies on the map side.
     """
-    return _events(spark, data_dir, spec, columns, dedup=False)
+    return _events(spark, data_dir, spec, columns, dedup=False, typed=spec)
 
 
 _REPLICA_COLS = ("server", "id", "op", "lsn", "after")
@@ -248,7 +248,7 @@ def incremental_merge_from_export(spark: SparkSession, data_dir: str, since_ms:
 
 def scd2_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every daily row with the log positions where it began and ended."""
-    ev = _events(spark, data_dir, DAILY, ("server", "id", "op", "lsn", "source_ts_ms", "after"))
+    ev = _events(spark, data_dir, DAILY, ("server", "id", "op", "lsn", "source_ts_ms", "after"), typed=DAILY)
     ev = ev.where(F.col("id").isNotNull())
     n = with_neighbors(ev, ["server", "id"], ["lsn"], ["lsn"], materialize=True)
     versions = n.where(F.col("op").isin("r", "c", "u"))

@@ -55,7 +55,8 @@ def run_replica_stream(spark: SparkSession, messages_path: str, spec: TableSpec,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Run the merge stream until everything landed so far is applied."""
     stream = read_changes(spark, messages_path, stream=True, max_files_per_trigger=max_files_per_trigger)
-    events = change_events(stream, spec.topic_suffix(), dedup=False, columns=("server", "id", "op", "lsn", "after"))
+    events = change_events(stream, spec.topic_suffix(), dedup=False, columns=("server", "id", "op", "lsn", "after"),
+                           typed=spec)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         current = _latest_state(spark, state, batch_id, spec)

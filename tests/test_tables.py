@@ -146,5 +146,6 @@ def test_typed_parse_and_paths(spark):
     df = spark.createDataFrame([(None, v.encode(), "S.public.covid_api", 0, 0, None, 0)], MESSAGE_BUS)
     row = parse_changes(df, DAILY, typed=True).first()
     assert (row.id_before, row.death_before, row.death_updated, row.positive_updated) == (5, 2, 4, None)
+    assert row.positive_before is None  # a quoted number is text, not an integer
     paths = df.select(*extract_paths(F.col("value").cast("string"), {"op": "$.op", "d": "$.after.death"})).first()
     assert (paths.op, paths.d) == ("u", "4")
