@@ -26,11 +26,16 @@ def run_time_column(run_time: dt.datetime = RUN_TIME) -> Column:
     return F.timestamp_seconds(F.lit(int(run_time.timestamp())))
 
 
-def load_run(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME) -> LoadRun:
-    """Plan the load run over the landed tables of ``data_dir``."""
+def load_run(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME, *,
+             materialize: bool = False) -> LoadRun:
+    """Plan the load run over the landed tables of ``data_dir``.
+
+    ``materialize`` parses the responses once into the checkpoint folder; it
+    pays off whenever more than one output of the run is computed.
+    """
     return plan_load(read_table(spark, data_dir, "feed_docs"), read_table(spark, data_dir, "capture_sources"),
                      read_table(spark, data_dir, "daily_cases"), read_table(spark, data_dir, "run_ledger"),
-                     run_time_column(run_time))
+                     run_time_column(run_time), materialize=materialize)
 
 
 def incremental_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +51,8 @@ def daily_table_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and records the load refused, each with one reason."""
-    return load_run(spark, data_dir).quarantine
+    # Four kinds of refusal read the parsed records: parse them once.
+    return load_run(spark, data_dir, materialize=True).quarantine
 
 
 def load_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +234,7 @@ def load_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     audits see the run's ledger updates ('u'), its new run ('c') and every
     new day ('c') on the source's topics.
     """
-    run = load_run(spark, data_dir)
+    run = load_run(spark, data_dir, materialize=True)
     sources = read_table(spark, data_dir, "capture_sources", ["server", "db_name"])
     inserts = run.new_rows.select(
         "server", F.lit("c").alias("op"),
