@@ -1,9 +1,13 @@
 """Stateful streaming analyses of the change topics: windows, sessions, de-duplication.
 
-Landed copies and resent messages are dropped in the stream itself with
-``dropDuplicatesWithinWatermark``: only keys seen within the watermark delay
-are remembered, so state stays bounded on an endless stream.  The delay must
-cover the longest time between a message and its copy.
+The hourly volume and the edit sessions must count every event exactly once
+however the log arrives, so they drop landed copies (and resent changes) with
+``dropDuplicates`` on the message or change key, whose state remembers every
+key seen; a late event is never dropped.  ``dedup_events`` is the bounded
+variant: ``dropDuplicatesWithinWatermark`` remembers keys only within a
+watermark delay, for endless streams whose copies arrive close together.
+Large state is best kept in the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -34,19 +38,17 @@ def _run(df: DataFrame, sink, checkpoint: str, mode: str) -> StreamingQuery:
     return q
 
 
-def hourly_volume(stream: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
+def hourly_volume(stream: DataFrame) -> DataFrame:
     """Streaming count of events per topic, operation and UTC hour of source commit."""
-    ev = change_events(stream, None, dedup=False,
-                       columns=("topic", "partition", "offset", "op", "source_ts_ms", "message_time"))
-    ev = (ev.withWatermark("message_time", dedup_delay)
-          .dropDuplicatesWithinWatermark(list(MESSAGE_ID)))
+    ev = change_events(stream, None, dedup=False, columns=("topic", "partition", "offset", "op", "source_ts_ms"))
+    ev = ev.dropDuplicates(list(MESSAGE_ID))
     return (ev.where(F.col("source_ts_ms").isNotNull())
             .groupBy("topic", "op", F.window(F.timestamp_millis("source_ts_ms"), "1 hour").alias("w"))
             .agg(F.count("*").alias("messages"))
             .select("topic", "op", F.col("w.start").alias("window_start"), "messages"))
 
 
-def edit_sessions(stream: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
+def edit_sessions(stream: DataFrame) -> DataFrame:
     """Streaming sessions of updates to the same daily row, split by 30 minutes without edits.
 
     Sessions are merged inside each input partition before the shuffle
@@ -59,8 +61,7 @@ def edit_sessions(stream: DataFrame, dedup_delay: str = "7 days") -> DataFrame:
                        columns=("server", "id", "op", "lsn", "source_ts_ms"))
     ev = (ev.where((F.col("op") == "u") & F.col("source_ts_ms").isNotNull())
           .withColumn("t", F.timestamp_millis("source_ts_ms"))
-          .withWatermark("t", dedup_delay)
-          .dropDuplicatesWithinWatermark(["server", "lsn"]))
+          .dropDuplicates(["server", "lsn"]))
     return (ev.groupBy("server", "id", F.session_window("t", SESSION_GAP).alias("s"))
             .agg(F.min("t").alias("session_start"), F.max("t").alias("session_end"), F.count("*").alias("edits"))
             .select("server", "id", "session_start", "session_end", "edits"))
