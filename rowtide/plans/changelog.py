@@ -436,6 +436,21 @@ def snapshot_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 GROUP_TOPICS = {"audit_daily": DAILY.topic_suffix(), "audit_ledger": LEDGER.topic_suffix()}
 
 
+CONSUMER_LAG_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset" FROM change_messages),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM m GROUP BY topic, "partition"),
+g AS (SELECT * FROM (VALUES ('audit_daily', '.public.covid_api'), ('audit_ledger', '.public.last_scratch'))
+      AS g(group_id, suffix)),
+reads AS (SELECT g.group_id, e.topic, e."partition", e.end_offset FROM ends e JOIN g ON ends_with(e.topic, g.suffix)),
+c AS (SELECT group_id, topic, "partition", max(next_offset) AS next_offset FROM stream_offsets
+      GROUP BY group_id, topic, "partition")
+SELECT r.group_id, r.topic, r."partition", c.next_offset, r.end_offset,
+       (SELECT count(*) FROM m WHERE m.topic = r.topic AND m."partition" = r."partition"
+          AND (c.next_offset IS NULL OR m."offset" >= c.next_offset)) AS pending
+FROM reads r LEFT JOIN c ON c.group_id = r.group_id AND c.topic = r.topic AND c."partition" = r."partition"
+"""
+
+
 def consumer_lag(spark: SparkSession, data_dir: str, groups: dict[str, str] | None = None) -> DataFrame:
     """Per consumer group and topic partition: committed position, end of the log and messages still to read.
 
