@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import contamination, mixture, near_copies, quality, token_files
+from rowtide.llm import (backoff_model, contamination, language, mixture, near_copies, personal_data, quality, repeated_text, secrets,
+                         token_files)
 from rowtide.llm.rows import read_texts
 from rowtide.storage import write_table
 
@@ -31,7 +32,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = write_table(spark, docs.select("doc_id", "source", mixture.text_size(docs["text"]).alias("size")), "sizes")
     mixed = mixture.mix(sizes, mixture.source_targets(sizes), ["doc_id"])
     first = F.get("due", F.lit(0))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", first.alias("position")).orderBy(F.asc_nulls_last("position"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", first.alias("position")).orderBy(F.asc_nulls_last("position"), "doc_id")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +56,46 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     prints = write_table(spark, near_copies.with_fingerprints(docs), "document-fingerprints")
     return near_copies.near_copy_groups(spark, prints).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the n-grams of the rest of the corpus predict each document."""
+    return backoff_model.score_documents(spark, read_texts(spark, data_dir).select("doc_id", "text"))
+
+
+def _joined(spans: Column) -> Column:
+    """``kind:start:end`` of each span, parted by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def _counts(spans: Column, kinds: tuple[str, ...]) -> list[Column]:
+    found = F.transform(spans, lambda s: s["kind"])
+    return [(F.size(found) - F.size(F.array_remove(found, kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts and digest of those in plain text, and all spans."""
+    found = secrets.with_secrets(read_texts(spark, data_dir).select("doc_id", "text"))
+    plain = F.filter("secrets", lambda s: s["plain"])
+    return found.select("doc_id", "secrets", plain.alias("plain")).select(
+        "doc_id", *_counts(F.col("plain"), secrets.KINDS), F.sha2(_joined(F.col("plain")), 256).alias("base_sha256"), _joined(F.col("secrets")).alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts and digest of strict finds, and all spans."""
+    found = personal_data.personal_data(spark, read_texts(spark, data_dir).select("doc_id", "text"))
+    strict = F.filter("spans", lambda s: s["strict"])
+    return found.select("doc_id", "spans", strict.alias("strict")).select(
+        "doc_id", *_counts(F.col("strict"), personal_data.KINDS), F.sha2(_joined(F.col("strict")), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them; the rest are held out."""
+    docs = read_texts(spark, data_dir).select("doc_id", "text", "lang").withColumn("held_out", language.is_held_out(F.col("doc_id")))
+    model = language.fit(docs.filter("not held_out"), "doc_id")
+    return language.with_language(docs.select("doc_id", "held_out", "text"), model)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages that an earlier one has are cut."""
+    return repeated_text.without_repeats(read_texts(spark, data_dir).select("doc_id", "text")).drop("kept")

@@ -15,6 +15,7 @@ from rowtide.storage import write_table
 
 #: Bytes hashed at a time; numpy needs about forty times as much memory for them.
 SLICE = 1 << 21
+BLOCK_BYTES = 12 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -33,6 +34,13 @@ def number_rows(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:
     return write_table(spark, packed, name)
 
 
+def deal(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Number the ``block`` of each document by hash, about `BLOCK_BYTES` of text to a block; also how many there are."""
+    total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    blocks = int(total // BLOCK_BYTES + 1)
+    return docs.select(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).alias("block"), "doc_id", "text"), blocks
+
+
 def as_bytes(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; a null text is empty."""
     return [text or b"" for text in column.cast(pa.large_binary()).to_pylist()]
