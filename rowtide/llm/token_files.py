@@ -25,13 +25,13 @@ from rowtide.runtime import fresh_dir
 from rowtide.storage import write_table
 
 END_ID = 2
-#: Words whose ids a worker remembers; about 200 bytes each.
-REMEMBERED = 600_000
+#: Words that a worker remembers before it forgets those it has not met since; about 200 bytes each, twice over at most.
+REMEMBERED = 350_000
 
 #: Byte lengths of the four ids of each control byte.
 LENGTHS = np.array([[(c >> s & 3) + 1 for s in (0, 2, 4, 6)] for c in range(256)], dtype=np.uint8)
 
-_known: dict[tuple[str, int], tuple] = {}
+_known: dict[str, tuple] = {}
 
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes]:
@@ -59,12 +59,12 @@ def _encoder(tokenizer: str):
     The tokenizer splits at white space first, so a text's ids are those of
     its words in turn.
     """
-    key = (tokenizer, REMEMBERED)
-    if key not in _known:
+    if tokenizer not in _known:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _known[key] = (Tokenizer.from_str(tokenizer), {})
-    model, words = _known[key]
+        _known[tokenizer] = (Tokenizer.from_str(tokenizer), {}, {})
+    model, words, older = _known[tokenizer]
+    merges = model.model
 
     def ids(word: str) -> bytes:
         return np.array(model.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -74,22 +74,29 @@ def _encoder(tokenizer: str):
         plain = word.lower()
         if plain[:-1].isalpha() and plain[-1:] in (b".", b","):
             return known(plain[:-1]) + known(plain[-1:])
-        return known(plain) if plain != word and plain.isalpha() else ids(word.decode())
+        if not plain.isalpha():
+            return ids(word.decode())
+        # ASCII letters need no normalising or splitting, so their merges are asked for directly.
+        return known(plain) if plain != word else np.array([t.id for t in merges.tokenize(word.decode())], dtype="<u4").tobytes()
 
     def known(word: bytes) -> bytes:
         found = words.get(word)
         if found is None:
+            found = older.get(word)
+            found = learn(word) if found is None else found
             if len(words) >= REMEMBERED:
+                older.clear()
+                older.update(words)
                 words.clear()
-            found = words[word] = learn(word)
+            words[word] = found
         return found
 
     def encode(text: bytes) -> bytes:
         parts = text.split()
-        try:
-            return b"".join(map(words.__getitem__, parts))
-        except KeyError:
-            return b"".join(map(known, parts))
+        found = list(map(words.get, parts))
+        if None in found:
+            found = [known(p) if f is None else f for f, p in zip(found, parts)]
+        return b"".join(found)
 
     return encode
 
