@@ -26,7 +26,8 @@ MATCH = 50
 GRAM = 16
 #: Documents whose anchors set the splitters.
 SPLITTER_SAMPLE = 2000
-_SLICE = 1 << 21
+#: Bytes whose anchors are sought at a time; their arrays fit a processor's cache.
+_SLICE = 1 << 16
 _LAST = np.iinfo(np.int64).max
 
 
@@ -190,11 +191,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         for bucket, data in zip(answers["bucket"].to_pylist(), answers["totals"].to_pylist()):
             judged[found["bucket"] == bucket] = np.frombuffer(zlib.decompress(data), dtype="<u8")
         repeated = np.where(found["whole"], np.uint64(2**64 - 1), judged[found["of"]]) if len(judged) else judged
-        change = np.zeros(len(block.data) + 1, dtype=np.int32)
+        strings = found["size"] - MATCH + 1
+        wanted = (np.uint64(1) << strings.astype(np.uint64)) - np.uint64(1)
+        whole = repeated & wanted == wanted
+        begins, ends = [found["place"][whole]], [(found["place"] + found["size"])[whole]]
+        part, bits = found["place"][~whole], (repeated & wanted)[~whole]
         for k in range(MATCH - GRAM + 1):
-            at = found["place"][(repeated >> np.uint64(k) & np.uint64(1)).astype(bool) & (k <= found["size"] - MATCH)] + k
-            np.add.at(change, at, 1)
-            np.add.at(change, at + MATCH, -1)
+            at = part[(bits >> np.uint64(k) & np.uint64(1)).astype(bool)] + k
+            begins.append(at)
+            ends.append(at + MATCH)
+        change = np.bincount(np.concatenate(begins), minlength=len(block.data) + 1) - np.bincount(np.concatenate(ends), minlength=len(block.data) + 1)
         gone = np.cumsum(change[:-1]) > 0
         out = []
         for begin, end in zip([0, *block.ends[:-1].tolist()], block.ends.tolist()):

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from rowtide.runtime import table_path
 from rowtide.storage import write_table
 
-#: Bytes hashed at a time; numpy needs about forty times as much memory for them.
-SLICE = 1 << 21
+#: Bytes hashed at a time; their arrays fit a processor's cache.
+SLICE = 1 << 16
+#: Bytes of text that a task holds at a time when documents are dealt into blocks.
 BLOCK_BYTES = 12 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
