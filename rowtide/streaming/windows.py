@@ -68,13 +68,19 @@ def edit_sessions(stream: DataFrame) -> DataFrame:
 
 
 def dedup_events(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Events of all topics with resent copies dropped: one per (server, lsn) within ``delay``."""
+    """Events of all topics with resent copies dropped: one per (server, lsn) within ``delay``.
+
+    The watermark follows the time a message was put on the bus, not the time
+    its change was committed, so a change that was captured late still comes
+    through. ``delay`` must cover how far out of bus order files may land.
+    """
     ev = change_events(stream, None, dedup=False,
-                       columns=("topic", "partition", "offset", "server", "id", "op", "lsn", "source_ts_ms"))
+                       columns=("topic", "partition", "offset", "server", "id", "op", "lsn", "source_ts_ms", "message_time"))
     return (ev.where(F.col("source_ts_ms").isNotNull())
             .withColumn("source_time", F.timestamp_millis("source_ts_ms"))
-            .withWatermark("source_time", delay)
-            .dropDuplicatesWithinWatermark(["server", "lsn"]))
+            .withWatermark("message_time", delay)
+            .dropDuplicatesWithinWatermark(["server", "lsn"])
+            .drop("message_time"))
 
 
 def run_to_table(spark: SparkSession, df: DataFrame, path: str, checkpoint: str, mode: str) -> StreamingQuery:
