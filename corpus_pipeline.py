@@ -11,46 +11,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm import contamination, jobs, mixture, near_copies, quality, token_files
-from rowtide.llm.rows import number_rows, read_texts
+from rowtide.llm.rows import read_texts
 from rowtide.storage import write_table
 
 
+def _placed(docs: DataFrame) -> DataFrame:
+    """Each row of a stored table as ``row`` with its ``place``: the file and the line it is read from.
+
+    Decisions join back to whole rows by place, so repeated or null ids and
+    columns of any name do no harm, and no numbered copy of the texts is needed.
+    """
+    meta = docs.metadataColumn("_metadata")
+    place = F.struct(meta["file_path"].alias("file"), meta["row_index"].alias("line"))
+    return docs.select(place.alias("place"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+
+
 def _only(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The numbered rows whose ``rid`` is chosen, with their own columns."""
-    return rows.join(chosen, "rid", "left_semi").select("row.*")
+    """The placed rows whose ``place`` is chosen, with their own columns."""
+    return rows.join(chosen, "place", "left_semi").select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject, by themselves or for their host."""
-    packed = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs["source"].alias("host"))
-    measured = write_table(spark, quality.measure(packed, F.col("row.text")), "measured-documents")
-    return quality.judge(measured, "host").filter("kept").select("row.*")
+    rows = _placed(docs)
+    texts = rows.select("place", F.col("row.source").alias("host"), F.col("row.text").alias("text"))
+    measured = write_table(spark, quality.measure(texts, F.col("text")).drop("text"), "measures")
+    return _only(rows, quality.judge(measured, "host").filter("kept").select("place"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest doc_id."""
-    rows = number_rows(spark, docs, "numbered-documents")
-    prints = near_copies.with_fingerprints(rows.select("rid", F.col("row.doc_id").alias("doc_id"), F.col("row.text").alias("text")))
+    rows = _placed(docs)
+    prints = near_copies.with_fingerprints(rows.select("place", F.col("row.doc_id").alias("doc_id"), F.col("row.text").alias("text")))
     groups = near_copies.near_copy_groups(spark, write_table(spark, prints, "document-fingerprints"))
-    first = F.min_by("rid", F.struct(F.col("doc_id").isNull(), "doc_id", "rid"))
-    return _only(rows, groups.groupBy("group").agg(first.alias("rid")))
+    first = F.min_by("place", F.struct(F.col("doc_id").isNull(), "doc_id", "place"))
+    return _only(rows, groups.groupBy("group").agg(first.alias("place")))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that share a passage with the benchmark."""
-    rows = number_rows(spark, docs, "numbered-documents")
-    hits = contamination.benchmark_hits(spark, rows.select("rid", F.col("row.text").alias("text")), read_texts(spark, data_dir, "benchmark"))
-    return _only(rows, hits.filter("n_hit = 0").select("rid"))
+    rows = _placed(docs)
+    hits = contamination.benchmark_hits(spark, rows.select("place", F.col("row.text").alias("text")), read_texts(spark, data_dir, "benchmark"))
+    return _only(rows, hits.filter("n_hit = 0").select("place"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source to its target weight: documents as often as the mix reads them, in training order."""
-    rows = number_rows(spark, docs, "numbered-documents")
+    rows = _placed(docs)
     sizes = write_table(spark, rows.select(
-        "rid", F.col("row.doc_id").alias("doc_id"), F.col("row.source").alias("source"),
+        "place", F.col("row.doc_id").alias("doc_id"), F.col("row.source").alias("source"),
         mixture.text_size(F.col("row.text")).alias("size")), "sizes")
-    order = mixture.mix(sizes, mixture.source_targets(sizes), ["doc_id", "rid"]).select("rid", F.explode("due").alias("position"))
-    return rows.join(order, "rid").orderBy("position", "rid").select("row.*")
+    mixed = mixture.mix(sizes, mixture.source_targets(sizes), ["doc_id"], ["place"])
+    order = mixed.select("place", F.explode("due").alias("position"))
+    return rows.join(order, "place").orderBy("position", "place").select("row.*")
 
 
 def token_id_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -52,11 +52,12 @@ def due_time(share: Column, first: Column, last: Column) -> Column:
     return 2 * share / (first + F.sqrt(F.greatest(first * first + 2 * (last - first) * share, F.lit(0.0))))
 
 
-def mix(docs: DataFrame, targets: DataFrame, order: list[str]) -> DataFrame:
+def mix(docs: DataFrame, targets: DataFrame, order: list[str], ties: list[str] | None = None) -> DataFrame:
     """Add ``source_size``, ``target``, ``taken`` and ``due`` to documents with ``source`` and ``size``.
 
     The documents of a source are laid end to end in an order hashed from the
-    columns ``order``, and as often as its target asks for. ``due`` lists the
+    columns ``order``, equal ones by the columns ``ties``, and as often as its
+    target asks for. ``due`` lists the
     times, from 0 to 1, at which a document is read; ``taken`` is its words
     times their number. A document at the end of the target is taken if at
     least half of it fits. Empty documents and those beyond the target have
@@ -71,7 +72,7 @@ def mix(docs: DataFrame, targets: DataFrame, order: list[str]) -> DataFrame:
     known = slices.withColumn("_ahead", F.coalesce(F.sum("_words").over(ahead), F.lit(0))).alias("s").join(
         targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select(
         F.col("s.source").alias("_source"), F.col("_slice").alias("_known"), "_ahead", "source_size", "target", "weight_first", "weight_last")
-    within = W.partitionBy("source", "_slice").orderBy("_hash", *order, "size").rowsBetween(W.unboundedPreceding, -1)
+    within = W.partitionBy("source", "_slice").orderBy("_hash", *order, "size", *(ties or [])).rowsBetween(W.unboundedPreceding, -1)
     place = place.withColumn("_within", F.coalesce(F.sum("size").over(within), F.lit(0)))
     joined = place.join(known, place["source"].eqNullSafe(known["_source"]) & (place["_slice"] == known["_known"]))
     middle = F.col("_ahead") + F.col("_within") + F.col("size") / 2

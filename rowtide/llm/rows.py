@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.runtime import table_path
-from rowtide.storage import write_table
 
 #: Bytes hashed at a time; their arrays fit a processor's cache.
 SLICE = 1 << 16
@@ -24,17 +23,6 @@ def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def number_rows(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:
-    """Write ``docs`` as a table with columns ``rid`` (a unique number) and ``row`` (all its columns).
-
-    Decisions join back to whole rows by ``rid``, so repeated or null ids and
-    columns of any name do no harm. The table is read back, so the numbers
-    stay the same however often a lost task runs again.
-    """
-    packed = docs.select(F.monotonically_increasing_id().alias("rid"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
-    return write_table(spark, packed, name)
-
-
 def deal(docs: DataFrame) -> tuple[DataFrame, int]:
     """Number the ``block`` of each document by hash, about `BLOCK_BYTES` of text to a block; also how many there are."""
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
