@@ -47,8 +47,8 @@ CHANGE_OPS = ("r", "c", "u", "d")
 
 
 def payload_text(value: Column) -> Column:
-    """Message payload bytes -> text."""
-    return value.cast("string")
+    """Message payload bytes -> text; null when they are not valid UTF-8."""
+    return F.try_validate_utf8(value.cast("string"))
 
 
 def parse_whole(text: Column, schema: T.DataType) -> Column:

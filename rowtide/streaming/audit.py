@@ -1,9 +1,11 @@
 """The audit jobs: change topic -> flat before/updated text rows -> append-only tables.
 
-One Structured Streaming query per source table.  In each micro-batch the
-landed copies are collapsed on (topic, partition, offset), every message is
-parsed with a single ``from_json``, and the rows are persisted once and
-handed to every sink in turn.  The checkpoint makes a restart continue where
+One Structured Streaming query per source table.  Every message is parsed with
+a single ``from_json`` and cut to the audit columns; the stream then drops
+landed copies by (topic, partition, offset), whichever batches they land in,
+and each batch is persisted once and handed to every sink in turn.  The state
+is one short key per message: long-running deployments keep it in the RocksDB
+state store (``spark.sql.streaming.stateStore.providerClass``).  The checkpoint makes a restart continue where
 the last committed batch ended; a fresh checkpoint replays the whole topic.
 """
 
@@ -17,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.operators.envelope import audit_columns, audit_schema, with_envelope
 from rowtide.schemas import TableSpec
-from rowtide.sources.changes import MESSAGE_ID, read_changes, topic_filter
+from rowtide.sources.changes import MESSAGE_ID, distinct_messages, read_changes, topic_filter
 from rowtide.streaming.sinks import BatchSink
 
 
@@ -48,11 +50,10 @@ def run_audit(spark: SparkSession, messages_path: str, spec: TableSpec, sinks: S
     stream = stream.where(topic_filter(spec.topic_suffix()))
     if commits is not None:
         stream = resume_from(stream, commits, group_id or "")
+    stream = distinct_messages(audit_frame(stream, spec))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # Landed copies are collapsed first; the parse then runs in the
-        # shuffle's tasks, spread over the cluster, once per message.
-        rows = audit_frame(batch.dropDuplicates(list(MESSAGE_ID)), spec).persist()
+        rows = batch.persist()
         try:
             for sink in sinks:
                 sink(rows, batch_id)

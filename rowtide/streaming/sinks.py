@@ -17,15 +17,6 @@ BatchSink = Callable[[DataFrame, int], None]
 CSV_NULL = "\\N"
 
 
-def parquet_append_sink(path: str, columns: Sequence[str]) -> BatchSink:
-    """Append each batch to a Parquet table (at-least-once if a batch is retried)."""
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        df.select(*columns).write.mode("append").parquet(path)
-
-    return sink
-
-
 def idempotent_parquet_sink(path: str, columns: Sequence[str]) -> BatchSink:
     """Write each batch to its own ``batch_id=<n>`` folder, replacing an earlier try.
 
@@ -40,9 +31,10 @@ def idempotent_parquet_sink(path: str, columns: Sequence[str]) -> BatchSink:
     return sink
 
 
-def csv_append_sink(path: str, columns: Sequence[str], files: int | None = None) -> BatchSink:
-    """Append each batch as comma-separated files, each with a header line.
+def csv_batch_sink(path: str, columns: Sequence[str], files: int | None = None) -> BatchSink:
+    """Write each batch as comma-separated files with a header line, in its own ``batch_id=<n>`` folder.
 
+    As with Parquet, a retried batch replaces its own files only.
     Nulls are written as ``\\N`` and empty text as ``""``, and blanks around
     values are kept, so values survive a round trip; ``files`` sets the file
     count per batch only when asked.
@@ -52,18 +44,19 @@ def csv_append_sink(path: str, columns: Sequence[str], files: int | None = None)
         out = df.select(*columns)
         if files:
             out = out.repartition(files)
-        (out.write.mode("append").option("header", True).option("nullValue", CSV_NULL)
+        (out.write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL)
          .option("emptyValue", '""').option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-         .option("ignoreTrailingWhiteSpace", False).csv(path))
+         .option("ignoreTrailingWhiteSpace", False).csv(f"{path.rstrip('/')}/batch_id={batch_id}"))
 
     return sink
 
 
 def read_csv_log(spark, path: str, schema) -> DataFrame:
-    """Read a folder written by ``csv_append_sink`` back with the same conventions."""
+    """Read a folder written by ``csv_batch_sink`` back with the same conventions."""
     return (spark.read.schema(schema).option("header", True).option("nullValue", CSV_NULL)
             .option("emptyValue", "").option("escape", '"').option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+            .select(*schema.names))
 
 
 def jdbc_append_sink(url: str, table: str, properties: dict[str, str], columns: Sequence[str], *,

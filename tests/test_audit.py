@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.operators.envelope import parse_changes
+from rowtide.operators.envelope import parse_changes, with_envelope
+from rowtide.operators.quarantine import classify_messages
 from rowtide.plans import audit
 from rowtide.schemas import DAILY, DAILY_AUDIT_FIELDS, LEDGER, LEDGER_AUDIT_FIELDS, MESSAGE_BUS
 from tests import brute
@@ -154,3 +155,19 @@ def test_quarantine_matches_rules(spark, data_dir):
             reason = "no_op"
         expected[(m["topic"], m["partition"], m["offset"], reason)] += 1
     assert as_rows(audit.malformed_message_quarantine(spark, data_dir)) == expected
+
+
+def test_unreadable_messages_are_quarantined_and_no_events(spark):
+    # Made-up payloads, most of them deliberately broken.
+    values = {
+        b'{"op":"u","ts_ms":1}': None, None: None,
+        b'{"op":"u"} xyz': "not_json", b'{"op":"u"} {"op":"u"}': "not_json", b'{"op":"u"': "not_json",
+        b'{"op":"u","x":"\xff"}': "not_json", b"\x00\x01": "not_json", b"[1]": "not_json", b"5": "not_json", b"": "not_json",
+        b'{"payload":{"op":"u"}}': "wrapped", b'{"payload":5}': "no_op", b"{}": "no_op",
+    }
+    rows = [("t", 0, i, None if v is None else bytearray(v)) for i, v in enumerate(values)]
+    msgs = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    reasons = {r.offset: r.reason for r in classify_messages(msgs).collect()}
+    assert reasons == dict(enumerate(values.values()))
+    events = {r.offset for r in with_envelope(msgs).where("env.op is not null").collect()}
+    assert events == {0}

@@ -10,7 +10,7 @@ from rowtide.operators.capture import diff_changes
 from rowtide.plans import audit
 from rowtide.schemas import DAILY, DAILY_AUDIT_FIELDS
 from rowtide.streaming.audit import audit_output_columns, run_audit
-from rowtide.streaming.sinks import parquet_append_sink
+from rowtide.streaming.sinks import idempotent_parquet_sink
 from tests import brute
 
 _value = st.one_of(st.none(), st.integers(-5, 5))
@@ -46,7 +46,7 @@ def test_stream_over_split_files_equals_batch(spark, small_dir, scratch):
         (msgs.where(F.pmod(F.hash("topic", "partition", "offset"), F.lit(3)) == i)
          .coalesce(1).write.parquet(f"{scratch}/landing/part={i}"))
     cols = audit_output_columns(DAILY)
-    run_audit(spark, f"{scratch}/landing/*/*.parquet", DAILY, [parquet_append_sink(f"{scratch}/out", cols)],
+    run_audit(spark, f"{scratch}/landing/*/*.parquet", DAILY, [idempotent_parquet_sink(f"{scratch}/out", cols)],
               f"{scratch}/cp", max_files_per_trigger=1)
     streamed = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/out").select(*cols).collect())
     assert streamed == Counter(brute.audit(small_dir, ".public.covid_api", list(DAILY_AUDIT_FIELDS)))
