@@ -1,7 +1,7 @@
 """Column expressions shared by the operators."""
 
-from rowtide.functions.values import checked_int, checked_long, integral_decimal
+from rowtide.functions.values import checked_int, checked_long
 from rowtide.functions.dates import normalize_iso_day, run_time_text, ledger_clock_to_utc
 
-__all__ = ["checked_int", "checked_long", "integral_decimal", "normalize_iso_day",
+__all__ = ["checked_int", "checked_long", "normalize_iso_day",
            "run_time_text", "ledger_clock_to_utc"]

@@ -23,14 +23,6 @@ def checked_int(text: Column) -> Column:
     return F.when(text.rlike(r"^-?[0-9]{1,10}\z"), text.try_cast("int"))
 
 
-def integral_decimal(value: Column, lo: int, hi: int, cast: str) -> Column:
-    """A parsed decimal -> ``cast`` when it has no fraction and lies in [lo, hi], else null.
-
-    ``12.0`` counts as the integer 12.
-    """
-    return F.when((value == F.floor(value)) & value.between(lo, hi), value.cast(cast))
-
-
 def extract_paths(text: Column, paths: dict[str, str]) -> list[Column]:
     """Columns holding the text at each JSON path (``$.a.b``): null when missing, JSON null or invalid.
 

@@ -1,10 +1,9 @@
 """Feed responses -> day records: parse, unnest, validate and pick the first per key.
 
-A response body is parsed once with a declared schema.  Measures are read as
-wide decimals so that ``12.0`` is recognised as the integer 12 and values
-beyond 32 bits are caught instead of wrapping; an absent measure object reads
-as a null struct, ``{"value": null}`` as a struct holding null, which keeps
-"missing" and "null" apart.
+A response body is parsed once, its records as variants, which keep the JSON
+type of every value: ``12`` and ``12.0`` are the integer 12, while ``"12"``,
+``12.5``, ``true`` and ``1e40`` are wrong values. A record that is no object
+has no key and no measures, and the records beside it are still read.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import types as T
 
 from rowtide.functions.dates import normalize_iso_day
 from rowtide.operators.envelope import parse_whole
-from rowtide.functions.values import INT_MAX, INT_MIN, LONG_MAX, LONG_MIN, integral_decimal
+from rowtide.functions.values import INT_MAX, INT_MIN, LONG_MAX, LONG_MIN
 from rowtide.sources.feed import ok_responses
 
 # Table column <- feed field.  The feed's names are Indonesian: "sembuh" is
@@ -31,19 +30,40 @@ MEASURE_FIELDS = {
     "recovery_cumulatif": "jumlah_dirawat_kum",
 }
 
-_NUM = T.DecimalType(38, 4)
-RECORD = T.StructType(
-    [T.StructField("key", _NUM), T.StructField("key_as_string", T.StringType())]
-    + [T.StructField(f, T.StructType([T.StructField("value", _NUM)])) for f in MEASURE_FIELDS.values()]
-)
 FEED_BODY = T.StructType([
-    T.StructField("update", T.StructType([T.StructField("harian", T.ArrayType(RECORD))])),
+    T.StructField("update", T.StructType([T.StructField("harian", T.ArrayType(T.VariantType()))])),
 ])
+_FIELDS = "struct<key:variant,key_as_string:string," + ",".join(
+    f"{f}:struct<value:variant>" for f in MEASURE_FIELDS.values()) + ">"
+
+
+def _integral(value: Column) -> Column:
+    """A variant's number as bigint when it has no fraction and fits, else null."""
+    kind = F.schema_of_variant(value)
+    text, real = F.try_variant_get(value, "$", "string"), F.try_variant_get(value, "$", "double")
+    whole = F.try_variant_get(value, "$", "bigint")
+    return (F.when(kind == "BIGINT", whole)
+            .when(kind.startswith("DECIMAL"), F.when(text.rlike(r"^-?[0-9]+(\.0+)?$"), whole))
+            .when(kind == "DOUBLE", F.when(real == F.floor(real), whole)))
+
+
+def _record(element: Column) -> Column:
+    """An array element as ``key``, ``key_as_string`` and one struct (value, wrong) per measure, null if absent."""
+    def measure(field: str) -> Column:
+        value = element.getField(field).getField("value")
+        number = _integral(value)
+        wrong = value.isNotNull() & (F.schema_of_variant(value) != "VOID") & number.isNull()
+        return F.when(element.getField(field).isNotNull(),
+                      F.struct(number.alias("value"), F.coalesce(wrong, F.lit(False)).alias("wrong"))).alias(field)
+
+    return F.struct(_integral(element.getField("key")).alias("key"), element.getField("key_as_string").alias("key_as_string"),
+                    *[measure(f) for f in MEASURE_FIELDS.values()])
 
 
 def harian(body: Column) -> Column:
     """The record array at ``update.harian``; null when the body is not JSON with that array."""
-    return parse_whole(body, FEED_BODY).getField("update").getField("harian")
+    elements = parse_whole(body, FEED_BODY).getField("update").getField("harian")
+    return F.transform(F.transform(elements, lambda e: F.try_variant_get(e, "$", _FIELDS)), _record)
 
 
 def unnest_records(docs: DataFrame, keep: tuple[str, ...] = ("doc_seq",)) -> DataFrame:
@@ -51,19 +71,20 @@ def unnest_records(docs: DataFrame, keep: tuple[str, ...] = ("doc_seq",)) -> Dat
 
     Documents whose body has no such array give no rows.
     """
-    return (docs.select(*keep, harian(F.col("body")).alias("_h"))
-            .where(F.col("_h").isNotNull())
-            .select(*keep, F.posexplode("_h").alias("pos", "rec")))
+    # Filtering what the generator gives, not what it takes, keeps Spark from repeating the parse in a filter.
+    return (docs.select(*keep, F.posexplode_outer(harian(F.col("body"))).alias("pos", "rec"))
+            .where(F.col("pos").isNotNull()))
 
 
 def record_key(rec: Column) -> Column:
     """The record's key when it is an integral number within 64 bits, else null."""
-    return integral_decimal(rec.getField("key"), LONG_MIN, LONG_MAX, "bigint")
+    return rec.getField("key")
 
 
 def measure_value(rec: Column, column: str, lo: int = LONG_MIN, hi: int = LONG_MAX, cast: str = "bigint") -> Column:
     """A measure's integral ``value`` within [lo, hi], else null."""
-    return integral_decimal(rec.getField(MEASURE_FIELDS[column]).getField("value"), lo, hi, cast)
+    value = rec.getField(MEASURE_FIELDS[column]).getField("value")
+    return F.when(value.between(lo, hi), value.cast(cast))
 
 
 def missing_measures(rec: Column) -> Column:
@@ -76,8 +97,8 @@ def bad_values(rec: Column) -> Column:
     """True when some present measure holds a value that is not an integer within 32 bits."""
     bad = F.lit(False)
     for f in MEASURE_FIELDS.values():
-        v = rec.getField(f).getField("value")
-        bad = bad | (v.isNotNull() & ~((v == F.floor(v)) & v.between(INT_MIN, INT_MAX)))
+        m = rec.getField(f)
+        bad = bad | F.coalesce(m.getField("wrong") | ~m.getField("value").between(INT_MIN, INT_MAX), F.lit(False))
     return bad
 
 

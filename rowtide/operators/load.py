@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.dates import epoch_ms_to_utc_date
-from rowtide.operators.feed import first_per_key, harian, record_key, reject_reason, table_row
+from rowtide.operators.feed import first_per_key, harian, record_key, reject_reason, table_row, unnest_records
 from rowtide.operators.constraints import DAILY_CONSTRAINTS, check_rows
 from rowtide.operators.ledger import next_run_ids, run_load_ledger
 from rowtide.runtime import scratch_root
@@ -135,11 +135,8 @@ def backfill_rows(feed_docs: DataFrame, sources: DataFrame, daily: DataFrame, le
     # One row per landing day: a single-partition window over the calendar is bounded.
     ranked = days.select("run_day", F.dense_rank().over(Window.orderBy("run_day")).alias("k"))
     docs = registered_documents(feed_docs.withColumn("run_day", day), sources)
-    records = (docs.where(F.col("server").isNotNull())
-               .select("doc_seq", "server", "run_day", harian(F.col("body")).alias("_h"))
-               .where(F.col("_h").isNotNull())
-               .select("doc_seq", "server", "run_day", F.posexplode("_h").alias("pos", "rec")))
-    keyed = records.where(F.col("rec").isNotNull()).withColumn("key", record_key(F.col("rec")))
+    records = unnest_records(docs.where(F.col("server").isNotNull()), ("doc_seq", "server", "run_day"))
+    keyed = records.withColumn("key", record_key(F.col("rec")))
     per_run = first_per_key(keyed.where(F.col("key").isNotNull()), keys=("server", "key", "run_day"))
     valid = (per_run.where(reject_reason(F.col("rec")).isNull())
              .join(daily.select("server", F.col("id").alias("key")), ["server", "key"], "left_anti")

@@ -124,8 +124,7 @@ def _feed_measures(rec: Column) -> Column:
     items = []
     for c, f in feed_ops.MEASURE_FIELDS.items():
         obj = rec.getField(f)
-        v = obj.getField("value")
-        usable = obj.isNotNull() & (v.isNull() | (v == F.floor(v)))
+        usable = obj.isNotNull() & ~obj.getField("wrong")
         items.append(F.when(usable, F.struct(F.lit(c).alias("measure"),
                                              feed_ops.measure_value(rec, c).alias("feed"))))
     return F.filter(F.array(*items), lambda x: x.isNotNull())

@@ -1,5 +1,6 @@
 """The load run and its parts against a row-by-row statement of the loader's rules."""
 
+import json
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -214,3 +215,22 @@ def test_date_normalize_on_landed_feed(spark, data_dir):
                     texts.add(rec["key_as_string"])
     got = {r.key_as_string: r.date for r in load.feed_date_normalize(spark, data_dir).collect()}
     assert got == {t: brute._date(t) for t in texts}
+
+
+def test_values_of_other_json_types(spark):
+    # A made-up response: numbers in odd forms, other types, and elements that are no objects.
+    values = {"12": 12, "12.0": 12, "1e3": 1000, "null": None, "-5": -5}
+    wrong = ['"12"', "12.5", "12.00001", "true", "[]", '{"a":1}', "1e40", "99999999999999999999", "3000000000"]
+    day = "2020-01-01T00:00:00.000Z"
+    elements = [json.dumps({"key": i, "key_as_string": day})[:-1] + "".join(
+        f', "{f}": {{"value": {v}}}' for f in feed_ops.MEASURE_FIELDS.values()) + "}" for i, v in enumerate([*values, *wrong])]
+    elements += ["5", "null", '{"key": "7"}', '{"key": 99, "key_as_string": "%s", "jumlah_positif": 5}' % day]
+    docs = spark.createDataFrame([(1, '{"update": {"harian": [%s]}}' % ", ".join(elements))], "doc_seq long, body string")
+    rec = F.col("rec")
+    got = feed_ops.unnest_records(docs).select("pos", feed_ops.record_key(rec).alias("key"), feed_ops.measure_value(rec, "death").alias("death"),
+                                           feed_ops.reject_reason(rec).alias("reason")).orderBy("pos").collect()
+    first, second = len(values), len(values) + len(wrong)
+    assert [(r.death, r.reason) for r in got[:first]] == [(v, None) for v in values.values()]
+    assert [r.reason for r in got[first:second]] == ["bad_value"] * len(wrong)
+    assert [r.key for r in got] == [*range(second), None, None, None, 99]
+    assert got[-1].reason == "missing_measure"
