@@ -14,25 +14,31 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm.rows import as_bytes
+from rowtide.llm.rows import in_parts
 from rowtide.runtime import fresh_dir
 from rowtide.storage import write_table
 
 END_ID = 2
-#: Words that a worker remembers before it forgets those it has not met since; about 200 bytes each, twice over at most.
-REMEMBERED = 350_000
+#: Bytes of text whose distinct words are looked up together.
+PART = 1 << 25
+#: Words handed to the tokenizer at a time.
+WORDS = 50_000
+#: Latin letters, but for the dotted capital I, which becomes a letter and a mark in lower case.
+LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+#: ASCII marks; those after a word's letters are a word of their own to the tokenizer.
+MARKS = r"!-/:-@\[-`{-~"
 
 #: Byte lengths of the four ids of each control byte.
 LENGTHS = np.array([[(c >> s & 3) + 1 for s in (0, 2, 4, 6)] for c in range(256)], dtype=np.uint8)
 
-_known: dict[str, tuple] = {}
-
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of unsigned 32-bit integers."""
@@ -53,70 +59,75 @@ def decode_ids(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.reshape(-1).view("<u4")
 
 
-def _encoder(tokenizer: str):
-    """A function from text to ids as bytes, remembering words; equal to encoding the text in one piece.
+@lru_cache(maxsize=1)
+def _models(tokenizer: str) -> tuple:
+    """The tokenizer, one for lower-case Latin words only, and which ids end a word.
+
+    The second parts words at white space and does without the first one's
+    slower patterns, which find nothing to change or part in such words.
+    """
+    from tokenizers import Tokenizer, pre_tokenizers
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    full = Tokenizer.from_str(tokenizer)
+    latin = Tokenizer(full.model)
+    latin.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    ends = np.zeros(full.get_vocab_size(), dtype=bool)
+    ends[[i for token, i in full.get_vocab().items() if token.endswith(full.model.end_of_word_suffix)]] = True
+    return full, latin, ends
+
+
+def _latin_ids(words: pa.Array, tokenizer: str) -> pa.Array:
+    """Ids of lower-case Latin words, asked for many at a time and cut where a word ends."""
+    _, latin, ends = _models(tokenizer)
+    cuts = pa.array([*range(0, len(words), WORDS), len(words)], pa.int32())
+    asked = pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ").to_pylist()
+    ids = np.concatenate([np.zeros(0, dtype="<u4"), *(
+        np.array(latin.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4") for text in asked)])
+    bounds = np.concatenate([[0], 4 * np.flatnonzero(ends[ids]) + 4]).astype("<i4")
+    return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+
+
+def _word_ids(words: pa.Array, tokenizer: str) -> pa.Array:
+    """Ids of each word, as bytes."""
+    full = _models(tokenizer)[0]
+    encode = lambda texts: pa.array([np.array(e.ids, dtype="<u4").tobytes() for e in full.encode_batch_fast(
+        texts.to_pylist(), add_special_tokens=False)], pa.binary())
+    parts = pc.extract_regex(words, f"^(?P<letters>[{LATIN}]+)(?P<marks>[{MARKS}]*)$")
+    is_latin = parts.is_valid()
+    latin, others = parts.filter(is_latin), words.filter(pc.invert(is_latin))
+    letters, marks = pc.utf8_lower(latin.field("letters")).dictionary_encode(), latin.field("marks").dictionary_encode()
+    found = pc.binary_join_element_wise(
+        _latin_ids(letters.dictionary, tokenizer).take(letters.indices), encode(marks.dictionary).take(marks.indices), b"")
+    flags = is_latin.to_numpy(zero_copy_only=False)
+    place = np.where(flags, np.cumsum(flags) - 1, len(latin) + np.cumsum(~flags) - 1)
+    return pa.concat_arrays([found, encode(others)]).take(pa.array(place))
+
+
+def text_ids(texts: pa.Array, tokenizer: str) -> pa.Array:
+    """Ids of each text and the end id as 32-bit integers; equal to encoding each text in one piece.
 
     The tokenizer splits at white space first, so a text's ids are those of
-    its words in turn.
+    its words in turn, and each distinct word is asked for once.
     """
-    if tokenizer not in _known:
-        from tokenizers import Tokenizer
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _known[tokenizer] = (Tokenizer.from_str(tokenizer), {}, {})
-    model, words, older = _known[tokenizer]
-    merges = model.model
-
-    def ids(word: str) -> bytes:
-        return np.array(model.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def learn(word: bytes) -> bytes:
-        """Ids of a new word; plain letters are looked up in lower case and apart from a closing mark."""
-        plain = word.lower()
-        if plain[:-1].isalpha() and plain[-1:] in (b".", b","):
-            return known(plain[:-1]) + known(plain[-1:])
-        if not plain.isalpha():
-            return ids(word.decode())
-        # ASCII letters need no normalising or splitting, so their merges are asked for directly.
-        return known(plain) if plain != word else np.array([t.id for t in merges.tokenize(word.decode())], dtype="<u4").tobytes()
-
-    def known(word: bytes) -> bytes:
-        found = words.get(word)
-        if found is None:
-            found = older.get(word)
-            found = learn(word) if found is None else found
-            if len(words) >= REMEMBERED:
-                older.clear()
-                older.update(words)
-                words.clear()
-            words[word] = found
-        return found
-
-    def encode(text: bytes) -> bytes:
-        parts = text.split()
-        found = list(map(words.get, parts))
-        if None in found:
-            found = [known(p) if f is None else f for f, p in zip(found, parts)]
-        return b"".join(found)
-
-    return encode
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    words = split.flatten().dictionary_encode()
+    ids = _word_ids(words.dictionary, tokenizer).take(words.indices)
+    joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+    return pc.binary_join_element_wise(joined, np.array([END_ID], dtype="<u4").tobytes(), b"")
 
 
 def tokenize(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Replace the column ``text`` by ``ids``, its token ids and the end id as 32-bit integers.
 
-    ``tokenizer`` is the JSON of a tokenizer that lower-cases letters and
-    parts words at white space. A null text has the end id only.
+    ``tokenizer`` is the JSON of a tokenizer that lower-cases letters, parts
+    words at white space and has tokens of their own for the end of a word.
+    A null text has the end id only.
     """
-    end = np.array([END_ID], dtype="<u4").tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer)
-        for batch in batches:
-            others = [c for c in batch.schema.names if c != text]
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
-                ids = [encode(t) + end for t in as_bytes(part.column(text))]
-                yield pa.RecordBatch.from_arrays([*map(part.column, others), pa.array(ids, pa.binary())], [*others, "ids"])
+        for part in in_parts(batches, text, PART):
+            others = [c for c in part.schema.names if c != text]
+            yield pa.RecordBatch.from_arrays([*map(part.column, others), text_ids(part.column(text), tokenizer)], [*others, "ids"])
 
     return docs.mapInArrow(run, docs.drop(text).withColumn("ids", F.lit(None).cast("binary")).schema)
 

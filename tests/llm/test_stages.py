@@ -6,8 +6,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from rowtide.llm import contamination, jobs, mixture, near_copies, quality, token_files
 from rowtide.storage import write_table
@@ -177,3 +179,12 @@ def test_empty_tables(spark):
     assert mixture.mix(sizes, mixture.source_targets(sizes), ["doc_id"]).count() == 0
     assert token_files.encode_corpus(spark, empty.select("doc_id", "text"), jobs.default_tokenizer(), ["doc_id"]).count() == 0
 
+
+def test_words_are_encoded_like_whole_texts():
+    tokenizer = jobs.default_tokenizer()
+    ends = ("", ",", "!?", "'s x", "a.b", "\u0331", "\u00a0B")
+    texts = [f"Word {chr(c)}{end} {chr(c)}on." for c in range(1, 0x600) for end in ends]
+    texts += ["", " ", "\t two  words\n", "<|endoftext|> <|ENDOFTEXT|>", "I\u0307, \u212a, \u0958, \u4e2d\u6587\u3000x"]
+    whole = Tokenizer.from_str(tokenizer).encode_batch(texts, add_special_tokens=False)
+    got = token_files.text_ids(pa.array([None, *texts]), tokenizer).to_pylist()
+    assert [np.frombuffer(x, dtype="<u4").tolist() for x in got] == [[2], *(e.ids + [2] for e in whole)]
