@@ -17,11 +17,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm.rows import as_bytes
+from rowtide.llm.rows import as_bytes, in_parts
 from rowtide.storage import write_table
 
 RADIUS = 3
 SHINGLE = 3
+#: Bytes of text taken from a batch at a time.
+PART = 1 << 22
 
 
 def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
@@ -48,7 +50,7 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
 def with_fingerprints(docs: DataFrame, text: str = "text", shingle: int = SHINGLE) -> DataFrame:
     """Replace the column ``text`` by ``fingerprint``, a long with the 64 bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, text, PART):
             prints = np.array([fingerprint(t, shingle) for t in as_bytes(batch.column(text))], dtype=np.uint64)
             others = [c for c in batch.schema.names if c != text]
             yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(prints.view(np.int64))], [*others, "fingerprint"])
