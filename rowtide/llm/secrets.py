@@ -106,22 +106,30 @@ def _with_rest(text: str, part: tuple[int, list[str], Places]) -> tuple[str, Pla
 
 
 def find(text: str) -> list[tuple[int, int, int, bool]]:
-    """All secrets as (start, kind, end, whether it stands there unencoded), each once."""
-    found = {x: True for x in scan(text)}
-    work: list[tuple[str, Places | None]] = [(text, None)]
-    seen = {text}
+    """All secrets as (start, kind, end, whether it stands there unencoded), each once.
+
+    Equal layers are searched once, and what they hold is placed wherever they occur.
+    """
+    plain = set(scan(text))
+    found = {text: set(plain)}
+    outside: dict[str, list[tuple[str, Places]]] = {text: []}
+    work = [text]
     while work:
-        layer, origin = work.pop()
+        layer = work.pop()
         for inner, places in _layers_in(layer):
-            if inner in seen:
-                continue
-            seen.add(inner)
-            if origin is not None:
-                places = [(origin[a][0], origin[b - 1][1]) for a, b in places]
-            for start, kind, end in scan(inner):
-                found.setdefault((places[start][0], kind, places[end - 1][1]), False)
-            work.append((inner, places))
-    return sorted((*x, plain) for x, plain in found.items())
+            if inner not in found:
+                found[inner], outside[inner] = set(scan(inner)), []
+                work.append(inner)
+            outside[inner].append((layer, places))
+    moves = [(layer, x) for layer, own in found.items() for x in own]
+    while moves:
+        layer, (start, kind, end) = moves.pop()
+        for outer, places in outside[layer]:
+            x = (places[start][0], kind, places[end - 1][1])
+            if x not in found[outer]:
+                found[outer].add(x)
+                moves.append((outer, x))
+    return sorted((*x, x in plain) for x in found[text])
 
 
 def with_secrets(docs: DataFrame, text: str = "text") -> DataFrame:

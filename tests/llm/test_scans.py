@@ -60,6 +60,16 @@ def test_encoded_secrets_map_to_their_place(wrap):
     assert 9 <= found[0][0] < found[0][2] <= 9 + len(hidden)
 
 
+def test_repeated_encoded_secrets_are_all_found():
+    inner = base64.b64encode(f"my key is {KEY} ok".encode()).decode()
+    outer = base64.b64encode(f"see {inner} here".encode()).decode()
+    text = f"{inner} and {inner} or {outer}, {outer}"
+    places = [m.span() for m in re.finditer(r"[A-Za-z0-9+/]{16,}=*", text)]
+    found = [x for x in secrets.find(text) if x[1] == 1]
+    assert len(found) == len(places) == 4
+    assert all(a <= x[0] < x[2] <= b for x, (a, b) in zip(found, places))
+
+
 def test_unwrapping_ends():
     assert secrets.find("%2525252541" * 50 + "\\u005cu0041" + base64.b64encode(b"\xff" * 90).decode()) == []
 
