@@ -11,7 +11,8 @@ from __future__ import annotations
 import base64
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,15 +27,16 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-_ESCAPED = re.compile(r"[%\\]")
+#: An escaped character, also if its escape sign was escaped in turn any number of times.
+_ESCAPE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})|(?<!\\)\\++(?:u005[Cc]|x5[Cc])*(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 _PACKED = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: First of four base64 characters when it stands for an ASCII byte.
 _ASCII_FIRST = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdef")
 #: How gzip and zlib data begin in base64.
 _COMPRESSED = ("H4sI", "eJ", "eN", "eA", "eF")
 
-Places = list[tuple[int, int]]
+#: Where a stretch of an unwrapped text came from.
+Place = Callable[[int, int], tuple[int, int]]
 
 
 def scan(text: str) -> list[tuple[int, int, int]]:
@@ -48,10 +50,26 @@ def scan(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _unescape(run: str) -> str:
-    if run[0] == "%" or run[1] == "x":
-        return bytes.fromhex(re.sub(r"%|\\x", "", run)).decode("utf-8", "replace")
-    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
+def _replace(text: str, pattern: re.Pattern[str], plain: Callable[[re.Match[str]], str]) -> tuple[str, Place]:
+    """Put one character or none for each match."""
+    parts, firsts, origins, ends, size = [], [0], [0], {}, 0
+    for m in pattern.finditer(text):
+        parts += [text[origins[-1]:m.start()], plain(m)]
+        size += len(parts[-2]) + len(parts[-1])
+        firsts.append(size)
+        origins.append(m.end())
+        ends[m.start()] = m.end()
+    parts.append(text[origins[-1]:])
+
+    def origin(at: int) -> int:
+        k = bisect_right(firsts, at) - 1
+        return origins[k] + at - firsts[k]
+
+    def place(start: int, end: int) -> tuple[int, int]:
+        last = origin(end - 1)
+        return origin(start), ends.get(last, last + 1)
+
+    return "".join(parts), place
 
 
 def _unpack(run: str) -> str | None:
@@ -73,36 +91,17 @@ def _unpack(run: str) -> str | None:
     return text if all(c.isprintable() or c.isspace() for c in text) else None
 
 
-def _layers_in(text: str) -> Iterator[tuple[str, Places]]:
-    """Each encoded part of a text, unwrapped by one layer, with the place that each character came from."""
-    if _ESCAPED.search(text):
-        last: tuple[int, list[str], Places] | None = None
-        for m in _ESCAPES.finditer(text):
-            plain = _unescape(m[0])
-            between = text[last[0]:m.start()] if last else ""
-            if last and not re.search(r"\s", between):
-                end, chars, places = last
-            else:
-                if last:
-                    yield _with_rest(text, last)
-                end = m.start() - len(re.search(r"\S*\Z", text[max(0, m.start() - 200):m.start()])[0])
-                chars, places, between = [], [], text[end:m.start()]
-            places += [(end + i, end + i + 1) for i in range(len(between))] + [m.span()] * len(plain)
-            chars += [between, plain]
-            last = (m.end(), chars, places)
-        if last:
-            yield _with_rest(text, last)
+def _layers_in(text: str) -> Iterator[tuple[str, Place]]:
+    """The text without its escapes, and each packed part of it, unwrapped by one layer.
+
+    Secrets are ASCII, so each escaped byte may stand for a character of its own.
+    """
+    if _ESCAPE.search(text):
+        yield _replace(text, _ESCAPE, lambda m: chr(int(m[m.lastindex], 16)))
     for m in _PACKED.finditer(text):
         plain = _unpack(m[0])
         if plain:
-            yield plain, [m.span()] * len(plain)
-
-
-def _with_rest(text: str, part: tuple[int, list[str], Places]) -> tuple[str, Places]:
-    """An unescaped part and what follows it up to the next white space."""
-    end, chars, places = part
-    rest = re.compile(r"\S*").match(text, end)[0]
-    return "".join(chars) + rest, places + [(end + i, end + i + 1) for i in range(len(rest))]
+            yield plain, lambda start, end, span=m.span(): span
 
 
 def find(text: str) -> list[tuple[int, int, int, bool]]:
@@ -112,20 +111,21 @@ def find(text: str) -> list[tuple[int, int, int, bool]]:
     """
     plain = set(scan(text))
     found = {text: set(plain)}
-    outside: dict[str, list[tuple[str, Places]]] = {text: []}
+    outside: dict[str, list[tuple[str, Place]]] = {text: []}
     work = [text]
     while work:
         layer = work.pop()
-        for inner, places in _layers_in(layer):
+        for inner, place in _layers_in(layer):
             if inner not in found:
                 found[inner], outside[inner] = set(scan(inner)), []
                 work.append(inner)
-            outside[inner].append((layer, places))
+            outside[inner].append((layer, place))
     moves = [(layer, x) for layer, own in found.items() for x in own]
     while moves:
         layer, (start, kind, end) = moves.pop()
-        for outer, places in outside[layer]:
-            x = (places[start][0], kind, places[end - 1][1])
+        for outer, place in outside[layer]:
+            first, last = place(start, end)
+            x = (first, kind, last)
             if x not in found[outer]:
                 found[outer].add(x)
                 moves.append((outer, x))

@@ -70,6 +70,20 @@ def test_repeated_encoded_secrets_are_all_found():
     assert all(a <= x[0] < x[2] <= b for x, (a, b) in zip(found, places))
 
 
+@pytest.mark.parametrize("text", [
+    '"token": "' + "".join(f"\\u{ord(c):04x}" for c in "abcdefgh12") + '"', "pass\\u0077ord = hunter2hunter2", "pass\\\\u0077ord = hunter2hunter2",
+    "pass%252577ord = hunter2hunter2"])
+def test_escapes_beside_spaces(text):
+    assert [x[1:] for x in secrets.find(f"é {text}")] == [(0, 2 + len(text.rstrip('"')), False)]
+
+
+def test_escapes_late_in_a_long_run():
+    rng = random.Random(4)
+    packed = base64.b64encode(gzip.compress((" ".join(str(rng.random()) for _ in range(60)) + f" {KEY}").encode())).decode()
+    late = packed[:400] + "".join(f"%{ord(c):02X}" for c in packed[400:])
+    assert [x[1] for x in secrets.find(f"a {late} b") if not x[3]] == [1]
+
+
 def test_unwrapping_ends():
     assert secrets.find("%2525252541" * 50 + "\\u005cu0041" + base64.b64encode(b"\xff" * 90).decode()) == []
 
