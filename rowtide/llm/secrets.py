@@ -30,8 +30,8 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 #: An escaped character, also if its escape sign was escaped in turn any number of times.
 _ESCAPE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})|(?<!\\)\\++(?:u005[Cc]|x5[Cc])*(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 _PACKED = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-#: First of four base64 characters when it stands for an ASCII byte.
-_ASCII_FIRST = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdef")
+#: ASCII characters of two bytes each.
+_WIDE = re.compile(r"(?:[\x01-\x7f]\0){7,}[\x01-\x7f]?")
 #: How gzip and zlib data begin in base64.
 _COMPRESSED = ("H4sI", "eJ", "eN", "eA", "eF")
 
@@ -73,31 +73,31 @@ def _replace(text: str, pattern: re.Pattern[str], plain: Callable[[re.Match[str]
 
 
 def _unpack(run: str) -> str | None:
-    """The text that a base64 run holds, directly or compressed."""
+    """What a base64 run holds, directly or compressed, with a character for each byte."""
     compressed = run.startswith(_COMPRESSED)
-    if not compressed and not _ASCII_FIRST.issuperset(run[:len(run.rstrip("=")) // 4 * 4:4]):
-        return None
     run = run.rstrip("=")
-    try:
-        data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3), altchars=b"-_" if "-" in run or "_" in run else None)
-        if compressed:
-            unpacked = zlib.decompressobj(47)
+    data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3), altchars=b"-_" if "-" in run or "_" in run else None)
+    if compressed:
+        unpacked = zlib.decompressobj(47)
+        try:
             data = unpacked.decompress(data, MOST_UNPACKED)
-            if unpacked.unconsumed_tail:
-                return None
-        text = data.decode("utf-8")
-    except (ValueError, zlib.error):
-        return None
-    return text if all(c.isprintable() or c.isspace() for c in text) else None
+        except zlib.error:
+            return None
+        if unpacked.unconsumed_tail:
+            return None
+    return data.decode("latin-1")
 
 
 def _layers_in(text: str) -> Iterator[tuple[str, Place]]:
-    """The text without its escapes, and each packed part of it, unwrapped by one layer.
+    """The text without its escapes, and each packed or wide part of it, unwrapped by one layer.
 
-    Secrets are ASCII, so each escaped byte may stand for a character of its own.
+    Secrets are ASCII, so each byte may stand for a character of its own, in any encoding.
     """
     if _ESCAPE.search(text):
         yield _replace(text, _ESCAPE, lambda m: chr(int(m[m.lastindex], 16)))
+    if "\0" in text:
+        for m in _WIDE.finditer(text):
+            yield m[0][::2], lambda start, end, first=m.start(): (first + 2 * start, first + 2 * end - 1)
     for m in _PACKED.finditer(text):
         plain = _unpack(m[0])
         if plain:

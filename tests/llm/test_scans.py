@@ -84,6 +84,13 @@ def test_escapes_late_in_a_long_run():
     assert [x[1] for x in secrets.find(f"a {late} b") if not x[3]] == [1]
 
 
+@pytest.mark.parametrize("data", [
+    "contraseña: password=hunter2hunter2".encode(), "\ufeffñ \x1b[1m password=hunter2hunter2".encode(), "password=hunter2hunter2".encode("utf-16"),
+    "ñ password=hunter2hunter2".encode("utf-16-be"), "ñ password=hunter2hunter2".encode("latin-1")])
+def test_packed_text_of_any_characters(data):
+    assert [x[1] for x in secrets.find(f"é {base64.b64encode(data).decode()}")] == [0]
+
+
 def test_unwrapping_ends():
     assert secrets.find("%2525252541" * 50 + "\\u005cu0041" + base64.b64encode(b"\xff" * 90).decode()) == []
 
