@@ -9,6 +9,7 @@ from.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import zlib
 from bisect import bisect_right
@@ -19,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex")
-#: A compressed part that unpacks to more bytes than this is taken for an attack and left packed.
-MOST_UNPACKED = 1 << 26
+#: Compressed data is searched in pieces of about so many bytes, each with the end of the one before.
+PIECE = 1 << 24
+OVERLAP = 1 << 20
 
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
@@ -29,11 +31,13 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 
 #: An escaped character, also if its escape sign was escaped in turn any number of times.
 _ESCAPE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})|(?<!\\)\\++(?:u005[Cc]|x5[Cc])*(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
-_PACKED = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 may go on after a line break, which may be written as an escape.
+_BREAK = re.compile(r"[ \t]*+(?:\r?\n|(?:\\r)?\\n)[ \t]*+")
+_PACKED = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}+(?:{_BREAK.pattern}[A-Za-z0-9+/_-]++)*+")
 #: ASCII characters of two bytes each.
 _WIDE = re.compile(r"(?:[\x01-\x7f]\0){7,}[\x01-\x7f]?")
-#: How gzip and zlib data begin in base64.
-_COMPRESSED = ("H4sI", "eJ", "eN", "eA", "eF")
+#: How gzip and zlib data begin.
+_COMPRESSED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
 
 #: Where a stretch of an unwrapped text came from.
 Place = Callable[[int, int], tuple[int, int]]
@@ -72,20 +76,43 @@ def _replace(text: str, pattern: re.Pattern[str], plain: Callable[[re.Match[str]
     return "".join(parts), place
 
 
-def _unpack(run: str) -> str | None:
-    """What a base64 run holds, directly or compressed, with a character for each byte."""
-    compressed = run.startswith(_COMPRESSED)
-    run = run.rstrip("=")
-    data = base64.b64decode(run[:len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3), altchars=b"-_" if "-" in run or "_" in run else None)
-    if compressed:
-        unpacked = zlib.decompressobj(47)
+def _inflate(data: bytes, start: int) -> Iterator[tuple[str, int]]:
+    """Pieces of what is compressed from ``start`` on, as far as it is valid, and where the data read for each ends."""
+    stream, held = zlib.decompressobj(47), b""
+    parts, size, end = [], 0, start
+    while end < len(data) and not stream.eof:
         try:
-            data = unpacked.decompress(data, MOST_UNPACKED)
+            parts.append(stream.decompress(data[end:end + 256]))
         except zlib.error:
-            return None
-        if unpacked.unconsumed_tail:
-            return None
-    return data.decode("latin-1")
+            break
+        end = min(end + 256, len(data)) - len(stream.unused_data)
+        size += len(parts[-1])
+        if size >= PIECE:
+            held = b"".join([held, *parts])
+            yield held.decode("latin-1"), end
+            held, parts, size = held[-OVERLAP:], [], 0
+    if size:
+        yield b"".join([held, *parts]).decode("latin-1"), end
+
+
+def _unpack(run: str) -> Iterator[tuple[str, Place]]:
+    """What a base64 run holds, directly and compressed, with a character for each byte.
+
+    A name or path before the data may shift it, so it is read from each of the first four characters.
+    """
+    run, unbroken = _replace(run, _BREAK, lambda _: "")
+    run = run.replace("-", "+").replace("_", "/")
+    for shift in range(4):
+        size = len(run) - shift
+        data = base64.b64decode(run[shift:len(run) - (size % 4 == 1)] + "=" * (-size % 4 % 3))
+
+        def place(start: int, end: int, shift: int = shift) -> tuple[int, int]:
+            return unbroken(shift + start * 4 // 3, shift - (-end * 4 // 3))
+
+        yield data.decode("latin-1"), place
+        for m in _COMPRESSED.finditer(data):
+            for piece, end in _inflate(data, m.start()):
+                yield piece, lambda _, __, span=place(m.start(), end): span
 
 
 def _layers_in(text: str) -> Iterator[tuple[str, Place]]:
@@ -99,9 +126,13 @@ def _layers_in(text: str) -> Iterator[tuple[str, Place]]:
         for m in _WIDE.finditer(text):
             yield m[0][::2], lambda start, end, first=m.start(): (first + 2 * start, first + 2 * end - 1)
     for m in _PACKED.finditer(text):
-        plain = _unpack(m[0])
-        if plain:
-            yield plain, lambda start, end, span=m.span(): span
+        for plain, place in _unpack(m[0]):
+            yield plain, lambda start, end, first=m.start(), place=place: tuple(first + x for x in place(start, end))
+
+
+def _key(text: str) -> bytes:
+    """Stands for a layer, so that large ones need not be kept."""
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
 
 
 def find(text: str) -> list[tuple[int, int, int, bool]]:
@@ -110,16 +141,21 @@ def find(text: str) -> list[tuple[int, int, int, bool]]:
     Equal layers are searched once, and what they hold is placed wherever they occur.
     """
     plain = set(scan(text))
-    found = {text: set(plain)}
-    outside: dict[str, list[tuple[str, Place]]] = {text: []}
-    work = [text]
+    top = _key(text)
+    found = {top: set(plain)}
+    outside: dict[bytes, list[tuple[bytes, Place]]] = {top: []}
+    work = [(top, _layers_in(text))]
     while work:
-        layer = work.pop()
-        for inner, place in _layers_in(layer):
-            if inner not in found:
-                found[inner], outside[inner] = set(scan(inner)), []
-                work.append(inner)
-            outside[inner].append((layer, place))
+        layer, layers = work[-1]
+        inner, place = next(layers, (None, None))
+        if inner is None:
+            work.pop()
+            continue
+        key = _key(inner)
+        if key not in found:
+            found[key], outside[key] = set(scan(inner)), []
+            work.append((key, _layers_in(inner)))
+        outside[key].append((layer, place))
     moves = [(layer, x) for layer, own in found.items() for x in own]
     while moves:
         layer, (start, kind, end) = moves.pop()
@@ -129,7 +165,7 @@ def find(text: str) -> list[tuple[int, int, int, bool]]:
             if x not in found[outer]:
                 found[outer].add(x)
                 moves.append((outer, x))
-    return sorted((*x, x in plain) for x in found[text])
+    return sorted((*x, x in plain) for x in found[top])
 
 
 def with_secrets(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import zlib
 from collections import Counter
 from urllib.parse import quote
 
@@ -91,6 +92,30 @@ def test_packed_text_of_any_characters(data):
     assert [x[1] for x in secrets.find(f"é {base64.b64encode(data).decode()}")] == [0]
 
 
+def lines(data, size=76, end="\n"):
+    packed = base64.b64encode(data).decode()
+    return end.join(packed[i:i + size] for i in range(0, len(packed), size))
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\n    ", "\\n"])
+def test_packed_lines_are_joined(end):
+    rng = random.Random(6)
+    filler = " ".join(str(rng.random()) for _ in range(60))
+    for data in (f"{'.' * 50} {KEY} {filler}".encode(), gzip.compress(f"{filler} {KEY}".encode()), zlib.compress(f"{filler} {KEY}".encode())):
+        assert [x[1] for x in secrets.find(f"data:\n{lines(data, end=end)}\nThe end.")] == [1]
+
+
+@pytest.mark.parametrize("before", ["/a/", "file_", "ab-", "/v1/files/", "abcdefghijklmnopq\n"])
+def test_packed_part_of_a_path(before):
+    for data in (f"my key is {KEY} ok".encode(), gzip.compress(f"my key is {KEY} ok".encode())):
+        assert [x[1] for x in secrets.find(before + lines(data, 1000))] == [1]
+
+
+def test_large_unpacked_data():
+    data = b". " * (33 << 20) + KEY.encode() + b" ." * 1000
+    assert [x[1] for x in secrets.find(lines(gzip.compress(data)))] == [1]
+
+
 def test_unwrapping_ends():
     assert secrets.find("%2525252541" * 50 + "\\u005cu0041" + base64.b64encode(b"\xff" * 90).decode()) == []
 
