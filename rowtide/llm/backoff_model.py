@@ -17,7 +17,7 @@ from rowtide.llm.key_counts import ANSWERED, ASKED, answer_counts, ask_counts, r
 from rowtide.llm.rows import as_bytes, deal, gram_hashes, word_bounds, word_hashes
 from rowtide.storage import write_table
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 
 _IN_WORD = np.array([b not in b" \t\n\x0b\x0c\r" for b in range(256)])

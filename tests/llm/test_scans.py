@@ -173,16 +173,16 @@ def test_automaton_holds_exactly_the_substrings():
 def test_backoff_scores(spark, docs, monkeypatch, block_bytes):
     monkeypatch.setattr(rows, "BLOCK_BYTES", block_bytes)
     words = [(r["doc_id"], [w.decode() for w in (r["text"] or "").encode().lower().split()]) for r in docs.collect()]
-    one, two = Counter(w for _, t in words for w in t), Counter(p for _, t in words for p in zip(t, t[1:]))
-    total = sum(one.values())
+    seen = Counter(tuple(t[i:i + n]) for _, t in words for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    total = sum(len(t) for _, t in words)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return max(seen[gram] - 1, 1) / total
+        return (seen[gram] - 1) / (seen[gram[:-1]] - 1) if seen[gram] > 1 else backoff_model.BACKOFF * chance(gram[1:])
 
     def score(text):
-        out = 0.0
-        for i, w in enumerate(text):
-            pair = two[text[i - 1], w] - 1 if i else 0
-            alone = max(one[w] - 1, 1) / total
-            out += math.log(pair / (one[text[i - 1]] - 1) if pair else alone * (backoff_model.BACKOFF if i else 1))
-        return out
+        return sum(math.log(chance(tuple(text[max(0, i - 2):i + 1]))) for i in range(len(text)))
 
     got = by_row(backoff_model.score_documents(spark, docs), ["doc_id", "n_words", "log_score"])
     expected = sorted(((i, len(t), score(t)) for i, t in words), key=repr)
