@@ -71,7 +71,7 @@ def candidates(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFra
     """Stored tables of the documents (``rid`` and all columns but ``text``) and of their candidates."""
     text = F.coalesce("text", F.lit(""))
     numeric, email = text.rlike("[0-9][ ().-]?[0-9]"), text.contains("@")
-    asks = {"email": email, "email look-alike": text.rlike(r"[(\[](?:at|AT)[)\]]")}
+    asks = {"email": email, "phone": text.rlike(r"\+[0-9]"), "email look-alike": text.rlike(r"[(\[](?:at|AT)[)\]]")}
     none = F.array().cast("array<struct<pattern:string,place:int,match:string,gap:int,before:string,after:string>>")
     lists = [F.when(asks.get(name, numeric), _matches(text, name, pattern)).otherwise(none) for name, pattern in PATTERNS.items()]
     others = [c for c in docs.columns if c != "text"]

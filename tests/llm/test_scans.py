@@ -22,7 +22,8 @@ HEX = "0123456789abcdef" * 2
 FOUND = [f'x password = "hunter2hunter2" and {KEY}.', f"API_KEY:{HEX} token: short secret=é", f"é {HEX}0 g{HEX} AKIA123 Token='a1b2c3d4'"]
 PERSONAL = [
     "mail a.b@c-d.org, x@y.z_w@v.u.t and no@dot or a@b@c.de", "ip 10.0.0.1 256.1.1.1 1.2.3.4.5.6.7.8 000001.2.3.4", "é card 4111 1111 1111 1111, 4111-1111-1111-1112 4111111111111111 1",
-    "call +49 (30) 123-4567 or +1 2 3 or +123456789012345678", "+" * 50 + "1" * 3000 + " " + "a" * 3000 + "@", "user (at) host (dot) org, 030 123 4567"]
+    "call +49 (30) 123-4567 or +1 2 3 or +123456789012345678", "+" * 50 + "1" * 3000 + " " + "a" * 3000 + "@", "user (at) host (dot) org, 030 123 4567",
+    "+4  9  3  0  1  2  3  4"]
 
 
 @pytest.fixture(scope="module")
