@@ -1,9 +1,10 @@
 """Personal data in texts: strict formats, and look-alikes that a model accepts.
 
 Generous patterns propose candidates. Those that meet a strict format are
-always reported. They also teach boosted trees what real ones look like by
-form and context, and look-alikes are reported when the trees' score passes a
-threshold set on candidates that the trees have not seen.
+always reported. Written the way look-alikes are, they also teach boosted trees
+what real ones look like by form and context, against candidates that clearly
+are something else. Look-alikes are reported when the trees' score passes the
+threshold of their kind, set on all known candidates that the trees have not seen.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from rowtide.storage import write_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Candidates that the trees learn from; half as many more set the threshold.
+#: About how many candidates the trees learn from, two thirds of them at most; the others set the thresholds.
 SAMPLE = 20_000
 PRECISION = 0.99
 
@@ -33,7 +34,7 @@ PATTERNS = {
     "email look-alike": rf"(?<![{_LOCAL}])[{_LOCAL}]++ ?[(\[](?:at|AT)[)\]] ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[](?:dot|DOT)[)\]]) ?[A-Za-z0-9-]++)++",
     "phone look-alike": r"(?<![0-9+.-])\(?[0-9]{2,4}+\)?(?:[ ./-]{1,2}+[0-9]{2,5}+){2,4}+(?![0-9])",
 }
-FEATURES = ("size", "digits", "letters", "marks", "groups", "is_email", "is_ip", "is_card", "is_phone", "named_before", "letter_before", "letter_after")
+FEATURES = ("size", "digits", "letters", "marks", "dots", "groups", "last_group", "is_email", "is_ip", "is_card", "is_phone", "named_before", "letter_before", "letter_after")
 
 
 def _matches(text: Column, name: str, pattern: str) -> Column:
@@ -67,8 +68,29 @@ def _is_strict(pattern: Column, match: Column) -> Column:
             .when(pattern == "phone", F.length(digits).between(8, 15)).otherwise(False))
 
 
+def _disguise(kind: Column, match: Column) -> Column:
+    """A strict find the way a look-alike is written; null for a kind without look-alikes."""
+    spoken = F.regexp_replace(F.regexp_replace(match, "@", " (at) "), r"\.(?=[^()]*$)", " (dot) ")
+    return (F.when(kind == "email", spoken).when(kind == "phone", F.regexp_replace(match, r"^\+(?:[0-9]{1,3}[ .-]+)?", ""))
+            .when(kind == "card", F.regexp_replace(match, "[ -]?[0-9]$", "")))
+
+
+def _is_other(pattern: Column, match: Column) -> Column:
+    """Whether a candidate that is not strict clearly is no personal data of its kind."""
+    digits = _digits(match)
+    date = match.rlike(r"^(?:(?:19|20)[0-9]{2}[ ./-](?:0[1-9]|1[0-2])[ ./-][0-3][0-9]|[0-3][0-9][ ./-][0-3][0-9][ ./-](?:19|20)[0-9]{2})$")
+    address = match.rlike(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$")
+    return (F.when(pattern == "email look-alike", ~match.rlike("[^A-Za-z0-9-][A-Za-z]{2,}$"))
+            .when(pattern == "phone look-alike", date | address | ~F.length(digits).between(7, 15))
+            .when(pattern == "card", F.when(F.length(digits).between(13, 15), ~_passes_luhn(digits)).otherwise(True)).otherwise(True))
+
+
 def candidates(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stored tables of the documents (``rid`` and all columns but ``text``) and of their candidates."""
+    """Stored tables of the documents (``rid`` and all columns but ``text``) and of their candidates.
+
+    ``label`` is 1 for a strict find in disguise, which is there beside the find
+    itself, 0 for what clearly is something else, and null for all others.
+    """
     text = F.coalesce("text", F.lit(""))
     numeric, email = text.rlike("[0-9][ ().-]?[0-9]"), text.contains("@")
     asks = {"email": email, "phone": text.rlike(r"\+[0-9]"), "email look-alike": text.rlike(r"[(\[](?:at|AT)[)\]]")}
@@ -82,9 +104,16 @@ def candidates(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFra
     rows = rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("match"))
     count = lambda chars: F.length(F.regexp_replace("match", f"[^{chars}]", ""))
     kind = F.split("pattern", " ")[0]
+    rows = rows.withColumn("strict", _is_strict(F.col("pattern"), F.col("match")))
+    label = F.when(~F.col("strict") & _is_other(F.col("pattern"), F.col("match")), 0.0)
+    itself = F.struct("match", "strict", label.alias("label"))
+    disguised = F.struct(_disguise(kind, F.col("match")).alias("match"), F.lit(False).alias("strict"), F.lit(1.0).alias("label"))
+    forms = F.when(F.col("strict") & (kind != "ip"), F.array(itself, disguised)).otherwise(F.array(itself))
+    rows = rows.withColumn("form", F.explode(forms)).drop("match", "strict").select("*", "form.*")
     rows = rows.select(
-        "rid", kind.alias("kind"), "start", "end", _is_strict(F.col("pattern"), F.col("match")).alias("strict"),
-        F.length("match").alias("size"), count("0-9").alias("digits"), count("A-Za-z").alias("letters"), count(r"@+().\-").alias("marks"),
+        "rid", kind.alias("kind"), "start", "end", "strict", "label",
+        F.length("match").alias("size"), count("0-9").alias("digits"), count("A-Za-z").alias("letters"), count(r"@+().\-").alias("marks"), count(".").alias("dots"),
+        F.length(F.regexp_extract("match", "[0-9]*$", 0)).alias("last_group"),
         F.regexp_count("match", F.lit("[0-9]+")).alias("groups"), *[(kind == k).cast("int").alias(f"is_{k}") for k in KINDS],
         F.lower("before").rlike("mail|phone|tel|call|mobile|card|visa|address|host|server|contact|fax").cast("int").alias("named_before"),
         F.col("before").rlike("[A-Za-z0-9_]$").cast("int").alias("letter_before"), F.col("after").rlike("^[A-Za-z0-9_]").cast("int").alias("letter_after"))
@@ -92,28 +121,35 @@ def candidates(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def accept_look_alikes(found: DataFrame) -> DataFrame:
-    """Candidates that are not strict but score above the threshold.
+    """Candidates that are neither strict nor labelled but score at least the threshold of their kind.
 
-    The trees learn from `SAMPLE` candidates chosen by hash and are tested on
-    as many halves again; the threshold is the lowest at which `PRECISION` of
-    the accepted test candidates are strict. If none is, or all candidates
-    are alike, no look-alike is accepted.
+    The trees learn from labelled candidates chosen by hash. All other labelled
+    ones set the thresholds: each is the lowest score at which `PRECISION` of
+    those accepted are real. A kind without such a score gets no look-alikes,
+    and none does if all labels are alike.
     """
-    order = F.xxhash64("rid", "start", "end", "kind")
-    sample = found.orderBy(order, "rid", "start", "end", "kind").limit(SAMPLE * 3 // 2).withColumn("label", F.col("strict").cast("double"))
+    known = found.filter("label is not null")
+    n = known.count()
+    learns = F.pmod(F.xxhash64("rid", "start", "end", "kind"), F.lit(3 << 30)) < min(2 << 30, (3 << 30) * SAMPLE // max(n, 1))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    sample = write_table(found.sparkSession, sample.withColumn("tests", F.pmod(order, F.lit(3)) == 0), "candidate-sample")
-    labels = sample.filter("not tests").agg(F.min("label"), F.max("label")).first()
+    sample = write_table(found.sparkSession, known.filter(learns), "candidate-sample")
+    labels = sample.agg(F.min("label"), F.max("label")).first()
     if labels[0] == labels[1]:
         return found.filter("false")
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(vectors.transform(sample.filter("not tests")).select("features", "label"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(vectors.transform(sample).select("features", "label"))
     score = lambda rows: model.transform(vectors.transform(rows)).withColumn("score", F.round(vector_to_array("probability")[1], 3))
-    levels = score(sample.filter("tests")).groupBy("score").agg(F.sum("label").alias("strict"), F.count("*").alias("n"))
-    right, everything, most = 0.0, 0, None
-    for level in levels.orderBy(F.desc("score")).collect():  # at most 1001 rounded scores
-        right, everything = right + level["strict"], everything + level["n"]
-        most = level["score"] if right >= PRECISION * everything else most
-    return score(found.filter("not strict")).filter(F.col("score") >= most).select(found.columns) if most is not None else found.filter("false")
+    levels = score(known.filter(~learns)).groupBy("kind", "score").agg(F.sum("label").alias("real"), F.count("*").alias("n"))
+    right, everything, least = dict.fromkeys(KINDS, 0.0), dict.fromkeys(KINDS, 0), {}
+    for level in levels.orderBy(F.desc("score")).collect():  # at most 1001 rounded scores of each kind
+        kind = level["kind"]
+        right[kind] += level["real"]
+        everything[kind] += level["n"]
+        if right[kind] >= PRECISION * everything[kind]:
+            least[kind] = level["score"]
+    passes = F.lit(False)
+    for kind, threshold in least.items():
+        passes |= (F.col("kind") == kind) & (F.col("score") >= threshold)
+    return score(found.filter("not strict and label is null")).filter(passes).select(found.columns)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -143,6 +143,21 @@ def test_personal_data(spark, docs):
         assert not any(a["start"] < b["end"] and b["start"] < a["end"] for a in r["spans"] if not a["strict"] for b in strict)
 
 
+def test_real_look_alikes_are_added(spark):
+    rng = random.Random(9)
+    number = lambda n: "".join(rng.choice("23456789") for _ in range(n))
+    strict = [f"{sentence(rng, 9)} +1 ({number(3)}) {number(3)}-{number(4)} or u{i}.x@mail{i % 9}.example.org {sentence(rng, 5)}" for i in range(600)]
+    other = [f"{sentence(rng, 9)} 20{rng.randrange(10, 30)}-0{rng.randrange(1, 10)}-1{i % 10} at 10.{number(2)}.{number(2)}.{number(2)} {number(16)}0001 {sentence(rng, 5)}" for i in range(600)]
+    planted = [(f"({number(3)}) {number(3)}-{number(4)}", f"jane{i} (at) host{i % 7} (dot) org") for i in range(100)]
+    hidden = [f"{sentence(rng, 9)} {phone} or {email} {sentence(rng, 5)}" for phone, email in planted]
+    table = spark.createDataFrame(list(enumerate(hidden + strict + other)), "doc_id long, text string")
+    added = {(r["doc_id"], s["kind"], s["start"], s["end"]) for r in personal_data.personal_data(spark, write_table(spark, table, "look-alikes")).collect()
+             for s in r["spans"] if not s["strict"]}
+    expected = {(i, kind, hidden[i].index(x), hidden[i].index(x) + len(x)) for i, pair in enumerate(planted) for kind, x in zip(("phone", "email"), pair)}
+    assert len(added & expected) >= 0.95 * len(expected)
+    assert len(added - expected) <= 0.01 * len(added)
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(5)
     parts = {"aa": "th er on an re he in ed nd ha", "bb": "sch ein ung ich ver lich keit ge ber zu", "cc": "ou eau eux ment tion que é è ai oi"}
