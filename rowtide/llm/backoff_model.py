@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm.key_counts import ANSWERED, ASKED, answer_counts, ask_counts, read_totals, runs
+from rowtide.llm.key_counts import ANSWERED, ASKED, LONG, answer_long_counts, ask_counts, read_totals, runs
 from rowtide.llm.rows import as_bytes, deal, gram_hashes, word_bounds, word_hashes
 from rowtide.storage import write_table
 
@@ -64,7 +64,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, order: int = ORDER) ->
         text, grams, place = _grams(texts, order)
         keys = _distinct(text, grams, place)
         keys = keys[runs(keys)]
-        totals = read_totals(right).astype(np.float64) - 1
+        totals = read_totals(right, LONG).astype(np.float64) - 1
         logs, alone = np.zeros(len(text)), np.ones(len(text), dtype=bool)
         before = None
         for n, key in enumerate(grams):
@@ -83,7 +83,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, order: int = ORDER) ->
                          "part": pa.array(np.bincount(text, logs, len(texts))), "n_alone": pa.array(np.bincount(text, alone, len(texts)))})
 
     asked = dealt.groupBy("block").applyInArrow(ask, ASKED)
-    answered = asked.groupBy("bucket").applyInArrow(answer_counts, ANSWERED)
+    answered = asked.groupBy("bucket").applyInArrow(answer_long_counts, ANSWERED)
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     parts = dealt.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(
         score, f"doc_id {doc_id}, n_words long, part double, n_alone double")

@@ -14,6 +14,8 @@ import pyarrow as pa
 
 ASKED = "bucket long, block long, keys binary, counts binary"
 ANSWERED = "block long, bucket long, totals binary"
+#: How long counts are stored.
+LONG = "<i8"
 
 
 def pack(keys: np.ndarray) -> bytes:
@@ -48,7 +50,16 @@ def ask_counts(block: int, keys: np.ndarray, bits: int) -> pa.Table:
 
 
 def answer_counts(table: pa.Table) -> pa.Table:
-    """The counts of all blocks for the keys of one bucket, returned to each block that asked."""
+    """The counts of all blocks for the keys of one bucket, returned to each block that asked; they stop at 32 bits."""
+    return _answer(table, "<u4")
+
+
+def answer_long_counts(table: pa.Table) -> pa.Table:
+    """The same with counts of 64 bits."""
+    return _answer(table, LONG)
+
+
+def _answer(table: pa.Table, kind: str) -> pa.Table:
     asked = [unpack(x) for x in table["keys"].to_pylist()]
     counts = np.concatenate([np.frombuffer(zlib.decompress(x), dtype="<u4") for x in table["counts"].to_pylist()])
     keys = np.concatenate(asked)
@@ -57,12 +68,12 @@ def answer_counts(table: pa.Table) -> pa.Table:
     known = np.zeros(len(keys), dtype=np.int64)
     if len(first):
         known[by_key] = np.repeat(np.add.reduceat(counts[by_key].astype(np.int64), first), np.diff(first, append=len(keys)))
-    parts = np.split(np.minimum(known, 2**32 - 1).astype("<u4"), np.cumsum([len(x) for x in asked])[:-1])
+    parts = np.split(np.minimum(known, np.iinfo(kind).max).astype(kind), np.cumsum([len(x) for x in asked])[:-1])
     return pa.table({"block": table["block"], "bucket": table["bucket"],
                      "totals": pa.array([zlib.compress(x.tobytes(), 1) for x in parts], pa.binary())})
 
 
-def read_totals(answers: pa.Table) -> np.ndarray:
+def read_totals(answers: pa.Table, kind: str = "<u4") -> np.ndarray:
     """The answers to a block, in the order of its distinct keys."""
     ordered = sorted(zip(answers["bucket"].to_pylist(), answers["totals"].to_pylist()))
-    return np.frombuffer(b"".join(zlib.decompress(x) for _, x in ordered), dtype="<u4")
+    return np.frombuffer(b"".join(zlib.decompress(x) for _, x in ordered), dtype=kind)

@@ -10,9 +10,11 @@ import zlib
 from collections import Counter
 from urllib.parse import quote
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from rowtide.llm import backoff_model, language, personal_data, repeated_text, rows, secrets
+from rowtide.llm import backoff_model, key_counts, language, personal_data, repeated_text, rows, secrets
 from rowtide.storage import write_table
 from tests.llm.made_up import by_row, documents, sentence, texts
 
@@ -208,6 +210,12 @@ def test_backoff_scores(spark, docs, monkeypatch, block_bytes):
     assert all(known[i] == pytest.approx(s) for i, _, s in expected if i in known)
 
 
+def test_counts_beyond_32_bits():
+    asked = pa.table({"bucket": [0, 0], "block": [0, 1], "keys": [key_counts.pack(np.array([7], dtype=np.uint64))] * 2,
+                      "counts": [zlib.compress(np.array([3_000_000_000], dtype="<u4").tobytes())] * 2})
+    assert key_counts.read_totals(key_counts.answer_long_counts(asked).slice(0, 1), key_counts.LONG).tolist() == [6_000_000_000]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 24, 20_000])
 def test_repeated_passages(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(rows, "BLOCK_BYTES", block_bytes)
