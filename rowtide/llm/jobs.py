@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import (backoff_model, contamination, language, mixture, near_copies, personal_data, quality, repeated_text, secrets,
-                         token_files)
+from rowtide.llm import (backoff_model, contamination, language, manifest, mixture, near_copies, personal_data, quality, repeated_text, secrets,
+                         sharding, token_files)
 from rowtide.llm.rows import read_texts
 from rowtide.storage import write_table
 
@@ -99,3 +99,21 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages that an earlier one has are cut."""
     return repeated_text.without_repeats(read_texts(spark, data_dir).select("doc_id", "text")).drop("kept")
+
+
+def sharded_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document after shuffling the corpus into 16 shards of equal row counts."""
+    written = sharding.shuffle_into_shards(spark, read_texts(spark, data_dir).select("doc_id", "text"))
+    text = F.coalesce("row.text", F.lit(""))
+    return written.select("row.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                          F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def manifest_check(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Build a manifest of ``docs`` and test each row's ``found_text``, its text as found later, against it."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.select("doc_id", "source", manifest.row_hash(*[F.col(c) for c in fields], F.col("text")).alias("leaf"),
+                         manifest.row_hash(*[F.col(c) for c in fields], F.col("found_text")).alias("found"))
+    proven = manifest.with_proofs(*manifest.build_manifest(spark, write_table(spark, leaves, "leaves")))
+    return proven.select("row.doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))

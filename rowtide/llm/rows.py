@@ -23,6 +23,13 @@ def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def placed(docs: DataFrame) -> DataFrame:
+    """Each row of a stored table as ``row`` with its ``place``: the name of the file and the line it is read from."""
+    meta = docs.metadataColumn("_metadata")
+    place = F.struct(meta["file_name"].alias("file"), meta["row_index"].alias("line"))
+    return docs.select(place.alias("place"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+
+
 def deal(docs: DataFrame) -> tuple[DataFrame, int]:
     """Number the ``block`` of each document by hash, about `BLOCK_BYTES` of text to a block; also how many there are."""
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
