@@ -1,7 +1,7 @@
 """Feed responses -> day records: parse, unnest, validate and pick the first per key.
 
-A response body is parsed once, its records as variants, which keep the JSON
-type of every value: ``12`` and ``12.0`` are the integer 12, while ``"12"``,
+A response body is parsed once, its records as variants, from which each job
+reads the fields it needs. They keep the JSON type of every value: ``12`` and ``12.0`` are the integer 12, while ``"12"``,
 ``12.5``, ``true`` and ``1e40`` are wrong values. A record that is no object
 has no key and no measures, and the records beside it are still read.
 """
@@ -47,23 +47,38 @@ def _integral(value: Column) -> Column:
             .when(kind == "DOUBLE", F.when(real == F.floor(real), whole)))
 
 
-def _record(element: Column) -> Column:
-    """An array element as ``key``, ``key_as_string`` and one struct (value, wrong) per measure, null if absent."""
+def record_key(rec: Column) -> Column:
+    """The record's key when it is an integral number within 64 bits, else null."""
+    return _integral(F.try_variant_get(rec, "$.key", "variant"))
+
+
+def _fields(record: Column) -> Column:
     def measure(field: str) -> Column:
-        value = element.getField(field).getField("value")
+        value = record.getField(field).getField("value")
         number = _integral(value)
         wrong = value.isNotNull() & (F.schema_of_variant(value) != "VOID") & number.isNull()
-        return F.when(element.getField(field).isNotNull(),
+        return F.when(record.getField(field).isNotNull(),
                       F.struct(number.alias("value"), F.coalesce(wrong, F.lit(False)).alias("wrong"))).alias(field)
 
-    return F.struct(_integral(element.getField("key")).alias("key"), element.getField("key_as_string").alias("key_as_string"),
+    return F.struct(_integral(record.getField("key")).alias("key"), record.getField("key_as_string").alias("key_as_string"),
                     *[measure(f) for f in MEASURE_FIELDS.values()])
 
 
+def read_fields(records: DataFrame) -> DataFrame:
+    """Turn ``rec`` from a variant into ``key``, ``key_as_string`` and one struct (value, wrong) per measure, null if absent.
+
+    This reads and checks every measure, so pick the records first. The
+    result leaves through a generator, which keeps Spark from repeating the
+    reading in each expression that uses it.
+    """
+    others = [c for c in records.columns if c != "rec"]
+    one = F.transform(F.array(F.try_variant_get("rec", "$", _FIELDS)), _fields)
+    return records.select(*others, F.explode(one).alias("rec"))
+
+
 def harian(body: Column) -> Column:
-    """The record array at ``update.harian``; null when the body is not JSON with that array."""
-    elements = parse_whole(body, FEED_BODY).getField("update").getField("harian")
-    return F.transform(F.transform(elements, lambda e: F.try_variant_get(e, "$", _FIELDS)), _record)
+    """The records at ``update.harian`` as variants; null when the body is not JSON with that array."""
+    return parse_whole(body, FEED_BODY).getField("update").getField("harian")
 
 
 def unnest_records(docs: DataFrame, keep: tuple[str, ...] = ("doc_seq",)) -> DataFrame:
@@ -76,13 +91,8 @@ def unnest_records(docs: DataFrame, keep: tuple[str, ...] = ("doc_seq",)) -> Dat
             .where(F.col("pos").isNotNull()))
 
 
-def record_key(rec: Column) -> Column:
-    """The record's key when it is an integral number within 64 bits, else null."""
-    return rec.getField("key")
-
-
 def measure_value(rec: Column, column: str, lo: int = LONG_MIN, hi: int = LONG_MAX, cast: str = "bigint") -> Column:
-    """A measure's integral ``value`` within [lo, hi], else null."""
+    """A measure's integral ``value`` within [lo, hi], else null; ``rec`` as `read_fields` gives it, here and below."""
     value = rec.getField(MEASURE_FIELDS[column]).getField("value")
     return F.when(value.between(lo, hi), value.cast(cast))
 
@@ -111,7 +121,7 @@ def reject_reason(rec: Column) -> Column:
 
 def table_row(rec: Column) -> list[Column]:
     """A valid record as the daily table's columns (without server and scraping_id)."""
-    cols = [record_key(rec).alias("id"), normalize_iso_day(rec.getField("key_as_string")).alias("date")]
+    cols = [rec.getField("key").alias("id"), normalize_iso_day(rec.getField("key_as_string")).alias("date")]
     for c in ("death", "recover", "positive", "recovery",
               "death_cumulatif", "recover_cumulatif", "positive_cumulatif", "recovery_cumulatif"):
         cols.append(measure_value(rec, c, INT_MIN, INT_MAX, "int").alias(c))
@@ -120,10 +130,10 @@ def table_row(rec: Column) -> list[Column]:
 
 def feed_records(feed_docs: DataFrame) -> DataFrame:
     """Every record of every status-200 response, measures unwrapped and renamed."""
-    recs = unnest_records(ok_responses(feed_docs))
+    recs = read_fields(unnest_records(ok_responses(feed_docs)))
     rec = F.col("rec")
     return recs.select(
-        "doc_seq", "pos", record_key(rec).alias("key"), rec.getField("key_as_string").alias("key_as_string"),
+        "doc_seq", "pos", rec.getField("key").alias("key"), rec.getField("key_as_string").alias("key_as_string"),
         *[measure_value(rec, c).alias(c) for c in MEASURE_FIELDS],
         missing_measures(rec).alias("missing"),
     )
@@ -133,9 +143,10 @@ def first_per_key(records: DataFrame, keys: tuple[str, ...] = ("server", "key"),
                   order: tuple[str, ...] = ("doc_seq", "pos"), carry: tuple[str, ...] = ("rec",)) -> DataFrame:
     """The first record per key by ``order``.
 
-    A ``min`` over a struct led by the order columns is a plain aggregate, so
-    Spark combines it on the map side: a key repeated in every document costs
-    one row per task before the shuffle.
+    ``min`` and ``min_by`` are plain aggregates, so Spark combines them on
+    the map side: a key repeated in every document costs one row per task
+    before the shuffle.
     """
-    first = F.min(F.struct(*order, *carry)).alias("_f")
-    return records.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_f.{c}").alias(c) for c in (*order, *carry)])
+    place = F.struct(*order)
+    first = records.groupBy(*keys).agg(F.min(place).alias("_at"), *[F.min_by(c, place).alias(c) for c in carry])
+    return first.select(*keys, "_at.*", *carry)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.dates import epoch_ms_to_utc_date
-from rowtide.operators.feed import first_per_key, harian, record_key, reject_reason, table_row, unnest_records
+from rowtide.operators.feed import first_per_key, harian, read_fields, record_key, reject_reason, table_row, unnest_records
 from rowtide.operators.constraints import DAILY_CONSTRAINTS, check_rows
 from rowtide.operators.ledger import next_run_ids, run_load_ledger
 from rowtide.runtime import scratch_root
@@ -88,7 +88,7 @@ def plan_load(feed_docs: DataFrame, sources: DataFrame, daily: DataFrame, ledger
     null_key = _quarantine(keyed.where(F.col("key").isNull()), F.col("pos"), F.col("server"), F.lit(None),
                            F.lit("null_key"))
 
-    winners = winning_records(records, daily).withColumn("reason", reject_reason(F.col("rec")))
+    winners = read_fields(winning_records(records, daily)).withColumn("reason", reject_reason(F.col("rec")))
     invalid = _quarantine(winners.where(F.col("reason").isNotNull()), F.col("pos"), F.col("server"),
                           F.col("key"), F.col("reason"))
 
@@ -138,8 +138,8 @@ def backfill_rows(feed_docs: DataFrame, sources: DataFrame, daily: DataFrame, le
     records = unnest_records(docs.where(F.col("server").isNotNull()), ("doc_seq", "server", "run_day"))
     keyed = records.withColumn("key", record_key(F.col("rec")))
     per_run = first_per_key(keyed.where(F.col("key").isNotNull()), keys=("server", "key", "run_day"))
-    valid = (per_run.where(reject_reason(F.col("rec")).isNull())
-             .join(daily.select("server", F.col("id").alias("key")), ["server", "key"], "left_anti")
+    unstored = per_run.join(daily.select("server", F.col("id").alias("key")), ["server", "key"], "left_anti")
+    valid = (read_fields(unstored).where(reject_reason(F.col("rec")).isNull())
              .join(ranked, "run_day"))
     first_run = valid.groupBy("server", "key").agg(F.min_by(F.struct("k", "rec"), "k").alias("_w"))
     base = next_run_ids(ledger, sources).select("server", (F.col("run_id") - 1).alias("b"))

@@ -112,7 +112,7 @@ def new_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_date_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct feed day string and its table text, without any time-zone shift."""
     recs = feed_ops.unnest_records(ok_responses(read_table(spark, data_dir, "feed_docs")))
-    texts = recs.select(F.col("rec.key_as_string").alias("key_as_string")).where(F.col("key_as_string").isNotNull())
+    texts = recs.select(F.try_variant_get("rec", "$.key_as_string", "string").alias("key_as_string")).where(F.col("key_as_string").isNotNull())
     return texts.distinct().select("key_as_string", normalize_iso_day(F.col("key_as_string")).alias("date"))
 
 
@@ -134,13 +134,12 @@ def feed_stored_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored days whose values no longer match the newest feed response holding them."""
     recs = _registered_records(spark, data_dir)
     # Newest document first, then the first record within it.
-    newest = (recs.groupBy("server", "key")
-              .agg(F.max(F.struct("doc_seq", (-F.col("pos")).alias("neg_pos"), "rec")).alias("_r")))
+    newest = recs.groupBy("server", "key").agg(F.max_by("rec", F.struct("doc_seq", -F.col("pos"))).alias("rec"))
     daily = read_table(spark, data_dir, "daily_cases")
-    j = daily.join(newest.withColumnRenamed("key", "id"), ["server", "id"])
+    j = feed_ops.read_fields(daily.join(newest.withColumnRenamed("key", "id"), ["server", "id"]))
     stored = F.map_from_arrays(F.array(*[F.lit(c) for c in _MEASURE_COLS]),
                                F.array(*[F.col(c).cast("bigint") for c in _MEASURE_COLS]))
-    pairs = j.select("server", "id", stored.alias("_s"), F.explode(_feed_measures(F.col("_r.rec"))).alias("_m"))
+    pairs = j.select("server", "id", stored.alias("_s"), F.explode(_feed_measures(F.col("rec"))).alias("_m"))
     out = pairs.select("server", "id", F.col("_m.measure").alias("measure"),
                        F.element_at("_s", F.col("_m.measure")).alias("stored"), F.col("_m.feed").alias("feed"))
     return out.where(~F.col("stored").eqNullSafe(F.col("feed")))
@@ -150,7 +149,7 @@ def feed_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How successive responses of a source revise a day's measures."""
     recs = _registered_records(spark, data_dir)
     per_doc = feed_ops.first_per_key(recs, keys=("server", "key", "doc_seq"), order=("pos",))
-    vals = per_doc.select("server", "key", "doc_seq", _feed_measures(F.col("rec")).alias("m"))
+    vals = feed_ops.read_fields(per_doc).select("server", "key", "doc_seq", _feed_measures(F.col("rec")).alias("m"))
     # A day can sit in every response of a source: neighbours come from the
     # hot-key-safe helper rather than one window per day.
     vals = with_neighbors(vals, ["server", "key"], ["doc_seq"], ["m"], materialize=True)

@@ -227,7 +227,8 @@ def test_values_of_other_json_types(spark):
     elements += ["5", "null", '{"key": "7"}', '{"key": 99, "key_as_string": "%s", "jumlah_positif": 5}' % day]
     docs = spark.createDataFrame([(1, '{"update": {"harian": [%s]}}' % ", ".join(elements))], "doc_seq long, body string")
     rec = F.col("rec")
-    got = feed_ops.unnest_records(docs).select("pos", feed_ops.record_key(rec).alias("key"), feed_ops.measure_value(rec, "death").alias("death"),
+    records = feed_ops.unnest_records(docs).withColumn("key", feed_ops.record_key(rec))
+    got = feed_ops.read_fields(records).select("pos", F.col("key").alias("key"), feed_ops.measure_value(rec, "death").alias("death"),
                                            feed_ops.reject_reason(rec).alias("reason")).orderBy("pos").collect()
     first, second = len(values), len(values) + len(wrong)
     assert [(r.death, r.reason) for r in got[:first]] == [(v, None) for v in values.values()]
