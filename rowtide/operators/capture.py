@@ -68,12 +68,6 @@ def encode_changes(changes: DataFrame, spec: TableSpec, db: Column, *, server: C
     )
 
 
-def write_topics(messages: DataFrame, path: str) -> None:
-    """Land messages as a file-backed topic: key and value bytes, one folder per topic."""
-    (messages.select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
-     .write.mode("append").partitionBy("topic").parquet(path))
-
-
 def publish_kafka(messages: DataFrame, bootstrap: str) -> None:
     """Send messages to their topics on a Kafka cluster (needs the Kafka connector)."""
     (messages.select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))

@@ -1,6 +1,6 @@
 """One incremental load run: feed responses -> new daily rows, quarantine and ledger.
 
-The run is a set of DataFrame plans that are written once each:
+The run is a set of DataFrame plans, which `rowtide.operators.load_store` writes once each:
 
 * the ledger closes its active runs and opens one run per registered source;
 * status-200 responses of registered endpoints are parsed against a declared
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.dates import epoch_ms_to_utc_date
 from rowtide.operators.feed import first_per_key, harian, read_fields, record_key, reject_reason, table_row, unnest_records
-from rowtide.operators.constraints import DAILY_CONSTRAINTS, check_rows
 from rowtide.operators.ledger import next_run_ids, run_load_ledger
 from rowtide.runtime import scratch_root
 from rowtide.schemas import DAILY_COLUMNS
@@ -103,23 +102,6 @@ def plan_load(feed_docs: DataFrame, sources: DataFrame, daily: DataFrame, ledger
     return LoadRun(new_rows, quarantine, ledger_after.table, ledger_after.changes)
 
 
-def write_run(run: LoadRun, daily_path: str, ledger_path: str, quarantine_path: str) -> None:
-    """Write a planned run, one write per table: append the new rows and refusals, write the ledger.
-
-    The ledger is written whole to ``ledger_path`` (a new location: a table
-    cannot be overwritten while it is being read).  The new rows are checked
-    against the daily table's constraints first; a failure stops the run
-    before any row is written.
-    """
-    _, rejected = check_rows(run.new_rows, DAILY_CONSTRAINTS)
-    bad = rejected.select("server", "id", "reason").take(5)
-    if bad:
-        raise ValueError(f"new rows break the daily table's constraints: {bad}")
-    run.new_rows.write.mode("append").parquet(daily_path)
-    run.quarantine.write.mode("append").parquet(quarantine_path)
-    run.ledger.write.mode("errorifexists").parquet(ledger_path)
-
-
 def backfill_rows(feed_docs: DataFrame, sources: DataFrame, daily: DataFrame, ledger: DataFrame) -> DataFrame:
     """Rows loaded by replaying the feed as one run per landing day, each run seeing earlier runs' rows.
 

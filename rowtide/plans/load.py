@@ -11,11 +11,18 @@ from rowtide.functions.dates import ledger_clock_to_utc, normalize_iso_day
 from rowtide.operators import feed as feed_ops
 from rowtide.operators.capture import encode_changes
 from rowtide.operators import ledger as ledger_ops
-from rowtide.operators.load import LoadRun, backfill_rows, plan_load, registered_documents, usable_records
+from rowtide.operators.envelope import audit_schema
+from rowtide.operators.load import backfill_rows, registered_documents, usable_records
+from rowtide.operators.load_store import LoadStore, run_ledger_only, run_load, run_name
 from rowtide.operators.sequence import with_neighbors, with_prior_max
+from rowtide.operators.topics import messages_path, publish
+from rowtide.runtime import fresh_dir
 from rowtide.schemas import DAILY, DAILY_COLUMNS, LEDGER
 from rowtide.sources.feed import ok_responses, read_feed_responses
 from rowtide.sources.tables import read_table
+from rowtide.storage import read_parquet_or_empty
+from rowtide.streaming.audit import audit_output_columns, run_audit
+from rowtide.streaming.sinks import idempotent_parquet_sink
 
 # The run time of the load jobs: 2024-01-01 15:55:00 UTC.
 RUN_TIME = dt.datetime(2024, 1, 1, 15, 55, 0, tzinfo=dt.timezone.utc)
@@ -26,38 +33,38 @@ def run_time_column(run_time: dt.datetime = RUN_TIME) -> Column:
     return F.timestamp_seconds(F.lit(int(run_time.timestamp())))
 
 
-def load_run(spark: SparkSession, data_dir: str, run_time: dt.datetime = RUN_TIME, *,
-             materialize: bool = False) -> LoadRun:
-    """Plan the load run over the landed tables of ``data_dir``.
+def load_store(spark: SparkSession, data_dir: str, path: str) -> LoadStore:
+    """A store at ``path`` on top of the exported daily table and ledger."""
+    return LoadStore(spark, path, read_table(spark, data_dir, "daily_cases"), read_table(spark, data_dir, "run_ledger"))
 
-    ``materialize`` parses the responses once into the checkpoint folder; it
-    pays off whenever more than one output of the run is computed.
-    """
-    return plan_load(read_table(spark, data_dir, "feed_docs"), read_table(spark, data_dir, "capture_sources"),
-                     read_table(spark, data_dir, "daily_cases"), read_table(spark, data_dir, "run_ledger"),
-                     run_time_column(run_time), materialize=materialize)
+
+def _loaded(spark: SparkSession, data_dir: str) -> LoadStore:
+    """A new store after one load run over all landed responses."""
+    store = load_store(spark, data_dir, fresh_dir(spark, "load"))
+    run_load(store, read_table(spark, data_dir, "feed_docs"), read_table(spark, data_dir, "capture_sources"), RUN_TIME)
+    return store
 
 
 def incremental_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New daily rows of every source from all landed responses, stamped with the run opened for them."""
-    return load_run(spark, data_dir).new_rows
+    """Run the load over all landed responses; returns the daily rows it appended, stamped with the run opened for them."""
+    return _loaded(spark, data_dir).of_run("daily", RUN_TIME)
 
 
 def daily_table_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily table after the run: stored rows untouched plus the new rows."""
-    daily = read_table(spark, data_dir, "daily_cases")
-    return daily.unionByName(load_run(spark, data_dir).new_rows)
+    """The daily table after a load run: stored rows untouched plus the new rows."""
+    return _loaded(spark, data_dir).daily()
 
 
 def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and records the load refused, each with one reason."""
-    # Four kinds of refusal read the parsed records: parse them once.
-    return load_run(spark, data_dir, materialize=True).quarantine
+    """Documents and records that a load run refused, each with one reason."""
+    return _loaded(spark, data_dir).quarantine()
 
 
 def load_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after the run: active runs closed, one new active run per source."""
-    return load_run(spark, data_dir).ledger
+    """The ledger as a load run writes it: active runs closed, one new active run per source."""
+    store = load_store(spark, data_dir, fresh_dir(spark, "load"))
+    run_ledger_only(store, read_table(spark, data_dir, "capture_sources"), RUN_TIME)
+    return store.ledger()
 
 
 def multi_run_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,23 +232,57 @@ def ledger_runs_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("server", "id", "run_at", flag.alias("out_of_order"))
 
 
+def run_messages(store: LoadStore, sources: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """The change messages of one committed run: ledger rows closed and opened, and inserted days.
+
+    ``step`` orders them as the run did its work.
+    """
+    inserts = store.of_run("daily", run_time).select(
+        "server", F.lit("c").alias("op"), F.lit(None).cast(DAILY.row.simpleString()).alias("before"), F.struct(*DAILY_COLUMNS).alias("after"))
+    databases = sources.select("server", "db_name")
+    at = F.unix_millis(run_time_column(run_time))
+    daily = encode_changes(inserts.join(databases, "server", "left"), DAILY, F.col("db_name"), ts_ms=at)
+    ledger = encode_changes(store.of_run("ledger_changes", run_time).join(databases, "server", "left"), LEDGER, F.col("db_name"), ts_ms=at)
+    return ledger.unionByName(daily).withColumn("step", F.when(F.col("op") == "u", 0).otherwise(1))
+
+
 def load_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change messages the load run causes: ledger closes and opens, and inserted days.
+    """The change messages that a load run causes, for the topics of each source."""
+    return run_messages(_loaded(spark, data_dir), read_table(spark, data_dir, "capture_sources"), RUN_TIME).drop("step")
+
 
-    Each run's writes are captured like any other statement, so downstream
-    audits see the run's ledger updates ('u'), its new run ('c') and every
-    new day ('c') on the source's topics.
+_WAREHOUSE_FIELDS = tuple(dict.fromkeys(DAILY.audit_fields + LEDGER.audit_fields))
+
+
+def run_daily_chain(store: LoadStore, feed_docs: DataFrame, sources: DataFrame, topics: str, warehouse: str, run_time: dt.datetime) -> None:
+    """The whole daily run: load, publish what the load changed, and bring both audit tables up to date.
+
+    Every step may be repeated after a crash: a committed load stays as it is,
+    a published run is not published again, and the audits go on from their
+    checkpoints, so they append only what is new on the topics.
     """
-    run = load_run(spark, data_dir, materialize=True)
-    sources = read_table(spark, data_dir, "capture_sources", ["server", "db_name"])
-    inserts = run.new_rows.select(
-        "server", F.lit("c").alias("op"),
-        F.lit(None).cast(DAILY.row.simpleString()).alias("before"),
-        F.struct(*DAILY_COLUMNS).alias("after"))
-    ts = F.unix_millis(run_time_column())
-    daily = encode_changes(inserts.join(sources, "server", "left"), DAILY, F.col("db_name"), ts_ms=ts)
-    ledger = encode_changes(run.ledger_changes.join(sources, "server", "left"), LEDGER, F.col("db_name"), ts_ms=ts)
-    return ledger.unionByName(daily)
+    spark = store.spark
+    run_load(store, feed_docs, sources, run_time)
+    publish(spark, run_messages(store, sources, run_time), topics, run_name(run_time), run_time_column(run_time), order=("step", "key"))
+    for spec in (DAILY, LEDGER):
+        run_audit(spark, messages_path(topics), spec, [idempotent_parquet_sink(f"{warehouse}/{spec.name}", audit_output_columns(spec))],
+                  f"{warehouse}/checkpoints/{spec.name}")
+
+
+def warehouse_audits(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Both audit tables in one, with the union of their columns; ``audit_table`` names the source table."""
+    pairs = [f"{f}_{side}" for f in _WAREHOUSE_FIELDS for side in ("before", "updated")]
+    tables = [read_parquet_or_empty(spark, f"{warehouse}/{spec.name}", audit_schema(spec.audit_fields)).withColumn("audit_table", F.lit(spec.name))
+              for spec in (DAILY, LEDGER)]
+    return tables[0].unionByName(tables[1], allowMissingColumns=True).select("audit_table", *pairs, "operation")
+
+
+def load_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load new days, publish the changes this makes and audit them; returns both audit tables."""
+    work = fresh_dir(spark, "daily-run")
+    run_daily_chain(load_store(spark, data_dir, f"{work}/tables"), read_table(spark, data_dir, "feed_docs"),
+                    read_table(spark, data_dir, "capture_sources"), f"{work}/topics", f"{work}/warehouse", RUN_TIME)
+    return warehouse_audits(spark, f"{work}/warehouse")
 
 
 # The jobs of this module, in the order they are listed.
@@ -265,4 +306,5 @@ JOBS = (
     "active_run_check",
     "ledger_runs_ordered",
     "load_change_messages",
+    "load_to_warehouse",
 )

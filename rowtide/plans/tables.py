@@ -9,13 +9,16 @@ from rowtide.functions.dates import epoch_ms_to_utc_date
 from rowtide.operators import quality
 from rowtide.operators.capture import diff_changes, encode_changes, snapshot_changes
 from rowtide.operators.mutate import delete_where, update_where
-from rowtide.runtime import table_path
+from rowtide.operators.topics import messages_path, publish
+from rowtide.runtime import fresh_dir, table_path
 from rowtide.schemas import DAILY, DAILY_COLUMNS, LEDGER, LEDGER_COLUMNS
 from rowtide.sources.changes import read_changes, server_of
 from rowtide.sources.tables import read_table
 
 # The statement of the update job: day 2023-10-28 (UTC midnight, epoch ms).
 UPDATE_DAY_ID = 1698451200000
+# When the newer export was taken: 2023-11-17 12:00:00 UTC.
+EXPORTED_AT = 1700222400
 
 
 def daily_update_where(spark: SparkSession, data_dir: str, day_id: int = UPDATE_DAY_ID) -> DataFrame:
@@ -61,10 +64,15 @@ def daily_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export diff published as keyed JSON change messages, one topic per source table."""
+    """Publish the export diff as keyed JSON change messages, one topic per source table; returns what the topics hold."""
     sources = read_table(spark, data_dir, "capture_sources", ["server", "db_name"])
     changes = _version_diff(spark, data_dir).join(sources, "server", "left")
-    return encode_changes(changes, DAILY, F.col("db_name"))
+    at = F.timestamp_seconds(F.lit(EXPORTED_AT))
+    topics = fresh_dir(spark, "topics")
+    publish(spark, encode_changes(changes, DAILY, F.col("db_name"), ts_ms=F.unix_millis(at)), topics, "export", at)
+    landed = read_changes(spark, messages_path(topics))
+    value = F.col("value").cast("string")
+    return landed.select("topic", F.col("key").cast("string").alias("key"), F.get_json_object(value, "$.op").alias("op"), value.alias("value"))
 
 
 def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,24 +30,11 @@ def test_table_after_load_has_unique_keys_and_keeps_stored_rows(spark, data_dir)
     assert all(got[r] >= n for r, n in stored.items())
 
 
-def test_rerun_adds_nothing(spark, data_dir):
-    run = load.load_run(spark, data_dir)
-    daily = spark.read.parquet(f"{data_dir}/daily_cases.parquet").unionByName(run.new_rows)
-    again = plan_load(spark.read.parquet(f"{data_dir}/feed_docs.parquet"),
-                      spark.read.parquet(f"{data_dir}/capture_sources.parquet"), daily, run.ledger,
-                      load.run_time_column())
-    assert again.new_rows.count() == 0
-
-
 def test_ledger_after_load(spark, data_dir):
     got = load.load_run_ledger(spark, data_dir)
     assert as_rows(got) == Counter(brute.run_ledger_after(data_dir, "01/01/2024 22:55:00"))
     per_server = got.groupBy("server").agg(F.count_if(F.col("active") == "True").alias("n")).collect()
     assert all(r.n == 1 for r in per_server)
-    changes = load.load_run(spark, data_dir).ledger_changes
-    closed = sum(1 for r in brute.rows(data_dir, "run_ledger") if r["active"] == "True")
-    assert changes.where("op = 'u'").count() == closed
-    assert changes.where("op = 'c'").count() == len(brute.rows(data_dir, "capture_sources"))
 
 
 def test_feed_records_match_rules(spark, data_dir):
@@ -191,21 +178,6 @@ def test_fetch_feeds_lands_answers(spark):
     assert got == {"http://a": answers["http://a"], "http://b": answers["http://b"], "http://c": (None, None)}
 
 
-def test_write_run_appends_once(spark, small_dir, scratch):
-    from rowtide.operators.load import write_run
-    daily = spark.read.parquet(f"{small_dir}/daily_cases.parquet")
-    daily.write.parquet(f"{scratch}/daily")
-    run = load.load_run(spark, small_dir)
-    write_run(run, f"{scratch}/daily", f"{scratch}/ledger_v1", f"{scratch}/quarantine")
-    after = spark.read.parquet(f"{scratch}/daily")
-    assert after.count() == daily.count() + len(brute.load(small_dir)[0])
-    assert after.count() == after.select("server", "id").distinct().count()
-    again = plan_load(spark.read.parquet(f"{small_dir}/feed_docs.parquet"),
-                      spark.read.parquet(f"{small_dir}/capture_sources.parquet"), after,
-                      spark.read.parquet(f"{scratch}/ledger_v1"), load.run_time_column())
-    assert again.new_rows.count() == 0
-
-
 def test_date_normalize_on_landed_feed(spark, data_dir):
     texts = set()
     for d in brute.rows(data_dir, "feed_docs"):
