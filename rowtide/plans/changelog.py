@@ -67,7 +67,7 @@ WITH m AS (
 """
 
 
-def _events_sql(suffix: str | None, *, per_lsn: bool, server_from_source: bool = False) -> str:
+def events_sql(suffix: str | None, *, per_lsn: bool, server_from_source: bool = False) -> str:
     """Reference SQL (DuckDB) CTEs ending in ``k``: one row per readable event.
 
     ``per_lsn`` keeps one event per (server, lsn); otherwise one per message.
@@ -130,12 +130,12 @@ def _same_sql(fields, left: str, right: str) -> str:
                         for f in fields)
 
 
-SILENT_UPDATES_SQL = _events_sql(".public.covid_api", per_lsn=True) + f"""
+SILENT_UPDATES_SQL = events_sql(".public.covid_api", per_lsn=True) + f"""
 SELECT server, id, lsn, NOT ({_same_sql(CUMULATIVE, "b", "a")}) AS cumulative_changed
 FROM k WHERE op = 'u' AND {_same_sql(_AUDITED, "b", "a")}
 """
 
-FIELD_LEVEL_CHANGES_SQL = _events_sql(".public.covid_api", per_lsn=True) + """
+FIELD_LEVEL_CHANGES_SQL = events_sql(".public.covid_api", per_lsn=True) + """
 SELECT server, id, lsn, c.col AS "column",
        json_extract_string(b, '$.' || c.col) AS old_value, json_extract_string(a, '$.' || c.col) AS new_value
 FROM k CROSS JOIN (VALUES """ + ", ".join(f"('{c}')" for c in DAILY_COLUMNS[1:]) + """) AS c(col)
@@ -143,7 +143,7 @@ WHERE op = 'u'
   AND json_extract_string(b, '$.' || c.col) IS DISTINCT FROM json_extract_string(a, '$.' || c.col)
 """
 
-SCD2_DAILY_HISTORY_SQL = _events_sql(".public.covid_api", per_lsn=True) + """
+SCD2_DAILY_HISTORY_SQL = events_sql(".public.covid_api", per_lsn=True) + """
 SELECT server, id, lsn AS valid_from_lsn, valid_to_lsn, make_timestamp(source_ts_ms * 1000) AS valid_from,
        json_extract_string(a, '$.date') AS date,
        """ + ",\n       ".join(_int_sql(c) for c in DAILY_COLUMNS[2:]) + """
@@ -151,7 +151,7 @@ FROM (SELECT *, lead(lsn) OVER (PARTITION BY server, id ORDER BY lsn) AS valid_t
 WHERE op IN ('r', 'c', 'u')
 """
 
-IMAGE_CHAIN_BREAKS_SQL = _events_sql(".public.covid_api", per_lsn=True) + f"""
+IMAGE_CHAIN_BREAKS_SQL = events_sql(".public.covid_api", per_lsn=True) + f"""
 SELECT server, id, lsn, prev_lsn
 FROM (SELECT *, lag(lsn) OVER w AS prev_lsn, lag(op) OVER w AS prev_op, lag(a) OVER w AS prev_a
       FROM k WHERE id IS NOT NULL
@@ -160,14 +160,14 @@ WHERE op IN ('u', 'd') AND prev_lsn IS NOT NULL AND prev_op <> 'd'
   AND NOT ({_same_sql(DAILY_COLUMNS, "prev_a", "b")})
 """
 
-TRANSACTION_SIZES_SQL = _events_sql(None, per_lsn=True, server_from_source=True) + """
+TRANSACTION_SIZES_SQL = events_sql(None, per_lsn=True, server_from_source=True) + """
 SELECT server, tx_id, count(*) AS changes, min(lsn) AS first_lsn, max(lsn) AS last_lsn,
        count(DISTINCT source_table) AS tables
 FROM k WHERE server IS NOT NULL AND tx_id IS NOT NULL
 GROUP BY server, tx_id
 """
 
-SNAPSHOT_RUNS_SQL = _events_sql(None, per_lsn=True, server_from_source=True) + """
+SNAPSHOT_RUNS_SQL = events_sql(None, per_lsn=True, server_from_source=True) + """
 SELECT server, tx_id, make_timestamp(min(source_ts_ms) * 1000) AS started_at,
        make_timestamp(max(source_ts_ms) * 1000) AS finished_at,
        count(*) FILTER (WHERE source_table = 'covid_api') AS daily_rows,
@@ -176,23 +176,23 @@ FROM k WHERE op = 'r'
 GROUP BY server, tx_id
 """
 
-DEDUPLICATED_CHANGES_SQL = _events_sql(None, per_lsn=False) + """
+DEDUPLICATED_CHANGES_SQL = events_sql(None, per_lsn=False) + """
 SELECT topic, lsn, arg_min("partition", "offset") AS "partition", min("offset") AS "offset", count(*) AS copies
 FROM k GROUP BY topic, lsn
 """
 
-LSN_ORDER_VIOLATIONS_SQL = _events_sql(None, per_lsn=False) + """
+LSN_ORDER_VIOLATIONS_SQL = events_sql(None, per_lsn=False) + """
 SELECT topic, "partition", "offset", lsn, max_prior_lsn
 FROM (SELECT *, max(lsn) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_lsn FROM k)
 WHERE lsn < max_prior_lsn
 """
 
-LATE_MESSAGE_REPORT_SQL = _events_sql(None, per_lsn=False) + """
+LATE_MESSAGE_REPORT_SQL = events_sql(None, per_lsn=False) + """
 SELECT topic, "partition", "offset", ts_ms - source_ts_ms AS lag_ms FROM k WHERE ts_ms - source_ts_ms > 3600000
 """
 
-INCREMENTAL_MERGE_FROM_EXPORT_SQL = _events_sql(".public.covid_api", per_lsn=True) + """
+INCREMENTAL_MERGE_FROM_EXPORT_SQL = events_sql(".public.covid_api", per_lsn=True) + """
 , last AS (
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY server, id ORDER BY lsn DESC) AS rn
                    FROM k WHERE id IS NOT NULL AND source_ts_ms > 1697630400000 AND source_ts_ms <= 1701388800000)

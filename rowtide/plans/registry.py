@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.plans import audit, changelog, load, streams, tables
+from rowtide.plans import audit, changelog, load, reports, streams, tables
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
     out: dict[str, Job] = {}
-    for module in (load, audit, changelog, tables, streams):
+    for module in (load, audit, changelog, tables, streams, reports):
         for name in getattr(module, "JOBS", ()):
             out[name] = getattr(module, name)
     return out
