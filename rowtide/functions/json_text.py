@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 NUMBER_MARK = ""
 #: A JSON number: digits before and after the point, and the power of ten.
 NUMBER = r"-?(0|[1-9][0-9]*+)(?:\.([0-9]++))?+(?:[eE]([+-]?+[0-9]++))?+"
+#: Tells texts that may hold a number with a fraction, a power of ten or a minus zero.
+REWRITTEN = r"[:\[,]\s*+-?+(?:[0-9]++[.eE]|(?<=-)0)"
 _STRING_OR_REST = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"]++|"'
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowtide.functions.json_text import REWRITTEN, mark_numbers, unmark_numbers
 from rowtide.schemas import DAILY_COLUMNS, LEDGER_COLUMNS, TableSpec
 
 _IMAGE_FIELDS = tuple(dict.fromkeys(DAILY_COLUMNS + LEDGER_COLUMNS))
@@ -51,6 +52,16 @@ def payload_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def parse_list(text: Column, schema: T.DataType) -> Column:
+    """The values of ``schema`` in JSON text: one if the text is a single value. See `parse_whole` and `only_value`."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+
+
+def only_value(values: Column) -> Column:
+    """The value that a text holds, or null if it holds several. Keep the list as a column first, or it is parsed twice."""
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
 def parse_whole(text: Column, schema: T.DataType) -> Column:
     """Parse JSON text that must be one complete value of ``schema``, else null.
 
@@ -59,8 +70,7 @@ def parse_whole(text: Column, schema: T.DataType) -> Column:
     Wrapped in brackets, a cut-short value meets a ``]`` where it needs a
     ``}`` and fails as a whole, as do trailing bytes after the value.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.try_element_at(F.from_json(wrapped, T.ArrayType(schema)), F.lit(1))
+    return F.try_element_at(parse_list(text, schema), F.lit(1))
 
 
 def envelope_schema(spec: TableSpec | None = None) -> T.StructType:
@@ -76,11 +86,6 @@ def envelope_schema(spec: TableSpec | None = None) -> T.StructType:
     return T.StructType(core + [T.StructField("payload", T.StructType(core))])
 
 
-def parse_envelope(value: Column, spec: TableSpec | None = None) -> Column:
-    """Parse a message value once; the result is a struct of ``envelope_schema(spec)``."""
-    return parse_whole(payload_text(value), envelope_schema(spec))
-
-
 def with_envelope(messages: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset"),
                   name: str = "env", spec: TableSpec | None = None) -> DataFrame:
     """Parse each message once into column ``name``, keeping the ``keep`` columns.
@@ -90,8 +95,31 @@ def with_envelope(messages: DataFrame, keep: Sequence[str] = ("topic", "partitio
     later predicate on a parsed field (op, server, time) cannot be copied
     under the parse and make Spark parse the payload a second time.
     """
-    row = F.struct(*[F.col(c) for c in keep], parse_envelope(F.col("value"), spec).alias(name))
-    return messages.select(F.inline(F.array(row)))
+    return _parsed(messages, payload_text(F.col("value")), envelope_schema(spec), keep, name)
+
+
+def _parsed(messages: DataFrame, text: Column, schema: T.StructType, keep: Sequence[str], name: str) -> DataFrame:
+    values = messages.select(*keep, parse_list(text, schema).alias("_values"))
+    return values.select(F.inline(F.array(F.struct(*keep, only_value(F.col("_values")).alias(name)))))
+
+
+def audit_rows(messages: DataFrame, fields: Sequence[str], keep: Sequence[str] = ("topic", "partition", "offset"),
+               source: Sequence[str] = ()) -> DataFrame:
+    """Each message as text, numbers as written: ``keep``, pairs of ``fields``, the operation, and integers of its ``source``.
+
+    Only these fields are parsed. The few messages with numbers that the
+    parser would rewrite have them marked first.
+    """
+    image = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    origin = T.StructType([T.StructField(f, T.StringType()) for f in source])
+    schema = T.StructType([T.StructField("before", image), T.StructField("after", image), T.StructField("op", T.StringType()),
+                           *([T.StructField("source", origin)] if source else [])])
+    text = payload_text(F.col("value"))
+    text = F.when(text.rlike(REWRITTEN), mark_numbers(text)).otherwise(text)
+    pairs = audit_columns(F.col("env"), fields)
+    return _parsed(messages, text, schema, keep, "env").select(
+        *keep, *[unmark_numbers(c).alias(n) for c, n in zip(pairs, audit_schema(fields).names)],
+        *[unmark_numbers(F.col(f"env.source.{f}")).try_cast("bigint").alias(f) for f in source])
 
 
 def unwrapped(env: Column) -> Column:
@@ -130,9 +158,10 @@ def parse_changes(messages: DataFrame, spec: TableSpec, *, keep_position: bool =
     values typed like the stored columns instead of text.
     """
     front = [F.col(c) for c in ("topic", "partition", "offset")] if keep_position else []
-    parsed = with_envelope(messages, ("topic", "partition", "offset"), spec=spec if typed else None)
-    pairs = audit_columns(F.col("env"), spec.audit_fields)
-    out = parsed.select(*front, *pairs)
+    if typed:
+        out = with_envelope(messages, spec=spec).select(*front, *audit_columns(F.col("env"), spec.audit_fields))
+    else:
+        out = audit_rows(messages, spec.audit_fields).select(*front, *audit_schema(spec.audit_fields).names)
     if not keep_empty:
         names = [f.name for f in audit_schema(spec.audit_fields).fields]
         out = out.where(F.coalesce(*[F.col(n) for n in names]).isNotNull())

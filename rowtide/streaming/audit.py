@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.operators.envelope import audit_columns, audit_schema, with_envelope
+from rowtide.operators.envelope import audit_rows, audit_schema
 from rowtide.schemas import TableSpec
 from rowtide.sources.changes import MESSAGE_ID, distinct_messages, read_changes, topic_filter
 from rowtide.streaming.sinks import BatchSink
@@ -25,8 +25,7 @@ from rowtide.streaming.sinks import BatchSink
 
 def audit_frame(messages: DataFrame, spec: TableSpec, *, extra: Sequence[str] = ()) -> DataFrame:
     """Position columns plus the audit columns of ``spec`` (works on streams and batches)."""
-    parsed = with_envelope(messages.where(topic_filter(spec.topic_suffix())), [*MESSAGE_ID, *extra])
-    return parsed.select(*MESSAGE_ID, *extra, *audit_columns(F.col("env"), spec.audit_fields))
+    return audit_rows(messages.where(topic_filter(spec.topic_suffix())), spec.audit_fields, [*MESSAGE_ID, *extra])
 
 
 def resume_from(messages: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:

@@ -79,6 +79,19 @@ def test_unreadable_values_give_null_rows(spark):
     assert (last["id_before"], last["date_before"], last["operation"]) == ("3000000000", "null", "d")
 
 
+def test_numbers_as_written(spark):
+    # Made-up messages: odd numbers beside text that looks like numbers, and two objects in one message.
+    numbers = ["1.50", "12.0", "1e3", "-0", "7", '{"scale":2,"v":1.50}']
+    values = ['{"before":null,"after":{"id":1,"date":"x:1.50,","positive":%s},"op":"u","ts_ms":5}' % n for n in numbers]
+    values += ['{"op":"u"},{"x":1}', '{"after":{"positive":1.50}},{}']
+    got = parse_changes(_messages(spark, values), DAILY, keep_position=True).orderBy("offset").collect()
+    assert [r.positive_updated for r in got] == [*numbers, None, None]
+    assert [r.operation for r in got] == ["u"] * len(numbers) + [None, None]
+    assert {r.date_updated for r in got} == {"x:1.50,", None}
+    reasons = [r.reason for r in classify_messages(_messages(spark, values)).orderBy("offset").collect()]
+    assert reasons == [None] * len(numbers) + ["not_json"] * 2
+
+
 def test_ledger_audit_columns(spark):
     df = _messages(spark, ['{"before":{"id":7,"last_get":"01/01/2024 22:55:00","active":"True"},'
                            '"after":{"id":7,"last_get":"01/01/2024 22:55:00","active":"False"},"op":"u"}'],
