@@ -1,4 +1,9 @@
-"""An archive of change messages by topic and day, kept when the message bus drops them."""
+"""An archive of change messages by day and topic, kept when the message bus drops them.
+
+Each day has a folder, and its files are sorted by topic: a reader of one
+topic's day opens that folder and skips the parts that hold other topics. A
+folder for each topic as well would leave millions of tiny files.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +19,7 @@ ARCHIVE = T.StructType([*MESSAGE_BUS.fields, T.StructField("day", T.DateType())]
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """All archived messages; a filter on ``topic`` and ``day`` reads only their folders."""
+    """All archived messages; filters on ``day`` and ``topic`` keep Spark from reading the rest."""
     return read_parquet_or_empty(spark, path, ARCHIVE)
 
 
@@ -22,13 +27,14 @@ def archive_messages(spark: SparkSession, messages: DataFrame, path: str) -> Non
     """Add the messages that the archive lacks, unchanged, each once.
 
     Archived files are never touched, so repeating a run, or one that was cut
-    off, adds only what is missing. A topic's day that holds very many
-    messages is split over several tasks and files.
+    off, adds only what is missing. Tasks take ranges of messages, so a busy
+    day or topic is split over several files.
     """
     day = F.to_date(F.timestamp_micros(F.unix_micros("timestamp")))
     known = read_archive(spark, path).select(*MESSAGE_ID)
     new = distinct_messages(messages).join(known, list(MESSAGE_ID), "left_anti").withColumn("day", day)
-    new.select(*ARCHIVE.names).hint("rebalance", "topic", "day").write.mode("append").partitionBy("topic", "day").parquet(path)
+    order = ("day", "topic", "partition", "offset")
+    new.select(*ARCHIVE.names).repartitionByRange(*order).sortWithinPartitions(*order).write.mode("append").partitionBy("day").parquet(path)
 
 
 def manifest(archive: DataFrame) -> DataFrame:
