@@ -2,7 +2,8 @@
 
 Each block asks for its distinct keys, cut into buckets by their leading bits.
 A bucket adds up what all blocks asked and answers each in its own order. Keys
-travel as packed differences, once per block that has them.
+travel as packed differences, once per block that has them. A block sends no
+row to a bucket in which it has no key, so there are never more rows than keys.
 """
 
 from __future__ import annotations
@@ -43,10 +44,11 @@ def ask_counts(block: int, keys: np.ndarray, bits: int) -> pa.Table:
     counts = np.diff(first, append=len(keys)).astype("<u4")
     keys = keys[first]
     cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+    parts = [(bucket, k, c) for bucket, (k, c) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))) if len(k)]
     return pa.table({
-        "bucket": pa.array(range(1 << bits), pa.int64()), "block": pa.array([block] * (1 << bits), pa.int64()),
-        "keys": pa.array([pack(k) for k in np.split(keys, cuts)], pa.binary()),
-        "counts": pa.array([zlib.compress(c.tobytes(), 1) for c in np.split(counts, cuts)], pa.binary())})
+        "bucket": pa.array([bucket for bucket, _, _ in parts], pa.int64()), "block": pa.array([block] * len(parts), pa.int64()),
+        "keys": pa.array([pack(k) for _, k, _ in parts], pa.binary()),
+        "counts": pa.array([zlib.compress(c.tobytes(), 1) for _, _, c in parts], pa.binary())})
 
 
 def answer_counts(table: pa.Table) -> pa.Table:

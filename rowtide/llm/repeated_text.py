@@ -67,11 +67,16 @@ class Block:
                 width += step
             least = least[:_SLICE]
             starts = np.flatnonzero(whole[begin:begin + len(least)])
-            found.append((starts + begin, (least[starts] & np.uint64((1 << 22) - 1)).astype(np.int64) + begin))
-        starts, anchors = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, dtype=np.int64),) * 2
-        new = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (starts[1:] != starts[:-1] + 1)])) if len(starts) else starts
-        self.anchor, self.first = anchors[new], starts[new]
-        self.last = starts[np.append(new[1:], len(starts)) - 1] if len(starts) else starts
+            if len(starts):
+                # Only what strings share an anchor is kept of a slice.
+                anchors = (least[starts] & np.uint64((1 << 22) - 1)).astype(np.int64)
+                new = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (starts[1:] != starts[:-1] + 1)]))
+                found.append(np.stack([anchors[new], starts[new], starts[np.append(new[1:], len(starts)) - 1]]) + begin)
+        anchor, first, last = np.concatenate(found, axis=1) if found else np.zeros((3, 0), dtype=np.int64)
+        # Strings at the border of two slices may share theirs.
+        new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (first[1:] != last[:-1] + 1)]) if len(anchor) else np.zeros(0, dtype=bool)
+        self.anchor, self.first = anchor[new], first[new]
+        self.last = last[np.append(new[1:], True)] if len(anchor) else last
 
     def keys(self) -> np.ndarray:
         words = _words(self.data)
