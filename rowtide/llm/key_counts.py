@@ -20,17 +20,27 @@ LONG = "<i8"
 
 
 def pack(keys: np.ndarray) -> bytes:
-    """Ascending keys as differences of as few bytes as the largest needs."""
-    steps = np.diff(keys, prepend=np.uint64(0))
+    """Ascending keys: the first, then differences of as few bytes as the largest needs."""
+    steps = np.diff(keys)
     width = max(1, -(-int(steps.max(initial=0)).bit_length() // 8))
-    return bytes([width]) + np.ascontiguousarray(steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]).tobytes()
+    return keys[:1].astype("<u8").tobytes() + bytes([width]) + np.ascontiguousarray(steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]).tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    parts = np.frombuffer(data, dtype=np.uint8, offset=1).reshape(-1, data[0])
+    parts = np.frombuffer(data, dtype=np.uint8, offset=9).reshape(-1, data[8])
     steps = np.zeros((len(parts), 8), dtype=np.uint8)
-    steps[:, :data[0]] = parts
-    return np.cumsum(steps.reshape(-1).view("<u8"), dtype=np.uint64)
+    steps[:, :data[8]] = parts
+    return np.cumsum(np.concatenate([np.frombuffer(data[:8], dtype="<u8"), steps.reshape(-1).view("<u8")]), dtype=np.uint64)
+
+
+def shrink(numbers: np.ndarray) -> bytes:
+    """Compress mostly small numbers: first the lowest byte of each, then the next, and so on."""
+    return zlib.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes(), 1)
+
+
+def expand(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
 def runs(keys: np.ndarray) -> np.ndarray:
@@ -48,7 +58,7 @@ def ask_counts(block: int, keys: np.ndarray, bits: int) -> pa.Table:
     return pa.table({
         "bucket": pa.array([bucket for bucket, _, _ in parts], pa.int64()), "block": pa.array([block] * len(parts), pa.int64()),
         "keys": pa.array([pack(k) for _, k, _ in parts], pa.binary()),
-        "counts": pa.array([zlib.compress(c.tobytes(), 1) for _, _, c in parts], pa.binary())})
+        "counts": pa.array([shrink(c) for _, _, c in parts], pa.binary())})
 
 
 def answer_counts(table: pa.Table) -> pa.Table:
@@ -63,7 +73,7 @@ def answer_long_counts(table: pa.Table) -> pa.Table:
 
 def _answer(table: pa.Table, kind: str) -> pa.Table:
     asked = [unpack(x) for x in table["keys"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(zlib.decompress(x), dtype="<u4") for x in table["counts"].to_pylist()])
+    counts = np.concatenate([expand(x, "<u4") for x in table["counts"].to_pylist()])
     keys = np.concatenate(asked)
     by_key = np.argsort(keys)
     first = runs(keys[by_key])
@@ -72,10 +82,10 @@ def _answer(table: pa.Table, kind: str) -> pa.Table:
         known[by_key] = np.repeat(np.add.reduceat(counts[by_key].astype(np.int64), first), np.diff(first, append=len(keys)))
     parts = np.split(np.minimum(known, np.iinfo(kind).max).astype(kind), np.cumsum([len(x) for x in asked])[:-1])
     return pa.table({"block": table["block"], "bucket": table["bucket"],
-                     "totals": pa.array([zlib.compress(x.tobytes(), 1) for x in parts], pa.binary())})
+                     "totals": pa.array([shrink(x) for x in parts], pa.binary())})
 
 
 def read_totals(answers: pa.Table, kind: str = "<u4") -> np.ndarray:
     """The answers to a block, in the order of its distinct keys."""
     ordered = sorted(zip(answers["bucket"].to_pylist(), answers["totals"].to_pylist()))
-    return np.frombuffer(b"".join(zlib.decompress(x) for _, x in ordered), dtype=kind)
+    return np.concatenate([np.zeros(0, dtype=kind), *[expand(x, kind) for _, x in ordered]])

@@ -212,10 +212,15 @@ def test_backoff_scores(spark, docs, monkeypatch, block_bytes):
 
 def test_counts_beyond_32_bits():
     asked = pa.table({"bucket": [0, 0], "block": [0, 1], "keys": [key_counts.pack(np.array([7], dtype=np.uint64))] * 2,
-                      "counts": [zlib.compress(np.array([3_000_000_000], dtype="<u4").tobytes())] * 2})
+                      "counts": [key_counts.shrink(np.array([3_000_000_000], dtype="<u4"))] * 2})
     assert key_counts.read_totals(key_counts.answer_long_counts(asked).slice(0, 1), key_counts.LONG).tolist() == [6_000_000_000]
 
 
+@pytest.mark.parametrize("keys", [[0], [5, 6, 300], [2**64 - 1], [0, 2**63, 2**64 - 1]])
+def test_packed_keys(keys):
+    assert key_counts.unpack(key_counts.pack(np.array(keys, dtype=np.uint64))).tolist() == keys
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 24, 20_000])
 def test_repeated_passages(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(rows, "BLOCK_BYTES", block_bytes)
