@@ -92,7 +92,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from two thirds of them; the rest are held out."""
     docs = read_texts(spark, data_dir).select("doc_id", "text", "lang").withColumn("held_out", language.is_held_out(F.col("doc_id")))
-    model = language.fit(docs.filter("not held_out"), "doc_id")
+    model = language.fit(docs.filter("not held_out"))
     return language.with_language(docs.select("doc_id", "held_out", "text"), model)
 
 

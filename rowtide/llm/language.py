@@ -128,23 +128,26 @@ class Model:
         return names, scores
 
 
-def fit(labelled: DataFrame, key: str) -> Model:
-    """Learn from about `SAMPLE_DOCS` documents of each ``lang``, chosen by a hash of ``key``.
+def fit(labelled: DataFrame) -> Model:
+    """Learn from about `SAMPLE_DOCS` different texts of each ``lang``, chosen by their hash.
 
-    Each gives an equal part of its language's `SAMPLE_CHARS` characters; so
-    the sample is as small as the number of languages, whatever the table.
+    Each gives a stretch from anywhere in it, an equal part of its language's
+    `SAMPLE_CHARS` characters; so the sample is as small as the number of
+    languages, whatever the table holds, copies and missing ids included.
     """
-    counts = {r["lang"]: r["n"] for r in labelled.filter("lang is not null").groupBy("lang").agg(F.count("text").alias("n")).collect()}
-    place = F.pmod(F.xxhash64(key), F.lit(1 << 20)) / float(1 << 20)
+    counts = {r["lang"]: r["n"] for r in labelled.filter("lang is not null").groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
     texts: dict[str, str] = {}
     if any(counts.values()):
         share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE_DOCS / max(n, 1)))])
-        part = F.substring("text", 1, SAMPLE_CHARS).alias("text")
+        first = F.pmod(F.xxhash64(F.lit("stretch"), "text"), F.greatest(F.length("text") - SAMPLE_CHARS + 1, F.lit(1))) + 1
+        part = F.substring("text", first.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")
         rows: dict[str, list[str]] = {}
-        for r in labelled.filter("lang is not null and text is not null").filter(place < share[F.col("lang")]).select("lang", part).collect():
+        chosen = labelled.filter("lang is not null and text is not null").filter(place < share[F.col("lang")])
+        for r in chosen.select("lang", part).distinct().collect():
             rows.setdefault(r["lang"], []).append(r["text"])
         for lang, found in rows.items():
-            found.sort(key=len)
+            found.sort(key=lambda text: (len(text), text))
             taken, left = [], SAMPLE_CHARS
             for i, text in enumerate(found):
                 taken.append(text[:left // (len(found) - i)])

@@ -168,13 +168,28 @@ def test_languages_of_held_out_texts(spark):
     odd = [(1000, None, "aa", "s", 0), (1001, "12 34 !", "aa", "s", 0), (1002, "", None, "s", 0), (None, made[0][1], None, "s", 0), (1003, "漢字 漢字", "aa", "s", 0)]
     table = write_table(spark, documents(spark, made + odd), "languages")
     held = language.is_held_out(table["doc_id"])
-    got = language.with_language(table.select("doc_id", "text", "lang", held.alias("held")), language.fit(table.filter(~held), "doc_id")).collect()
+    got = language.with_language(table.select("doc_id", "text", "lang", held.alias("held")), language.fit(table.filter(~held))).collect()
     tested = [r["lang"] == r["lang_pred"] for r in got if r["held"] and r["doc_id"] < 1000]
     assert len(tested) > 50 and sum(tested) >= 0.98 * len(tested)
     assert [r["lang_pred"] for r in got if r["doc_id"] in (1000, 1001, 1002)] == ["und"] * 3
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_language_sample_without_ids(spark, monkeypatch):
+    copies = spark.range(5000).selectExpr("cast(null as long) doc_id", "'the same text in every row' text", "'aa' lang")
+    others = spark.range(5000).selectExpr("cast(null as long) doc_id", "concat('text number ', id) text", "'aa' lang")
+    brought, collect = [], type(others).collect
+
+    def count(df):
+        rows = collect(df)
+        brought.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(others), "collect", count)
+    model = language.fit(copies.union(others))
+    assert model.languages == ["aa"] and 20 < max(brought) < 3 * language.SAMPLE_DOCS
+
+
 def test_automaton_holds_exactly_the_substrings():
     rng = random.Random(2)
     text = [rng.randrange(3) for _ in range(60)]
@@ -253,6 +268,6 @@ def test_empty_tables(spark):
     rest = empty.select("doc_id", "text")
     assert secrets.with_secrets(rest).count() == 0
     assert personal_data.personal_data(spark, rest).count() == 0
-    assert language.with_language(rest, language.fit(empty, "doc_id")).count() == 0
+    assert language.with_language(rest, language.fit(empty)).count() == 0
     assert backoff_model.score_documents(spark, rest).count() == 0
     assert repeated_text.without_repeats(rest).count() == 0
