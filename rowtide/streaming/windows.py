@@ -31,10 +31,20 @@ def _overwrite_each_batch(path: str):
     return sink
 
 
+#: Merge session windows inside each input partition before the shuffle.
+MERGE_SESSIONS = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
+
 def _run(df: DataFrame, sink, checkpoint: str, mode: str) -> StreamingQuery:
-    q = (df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    conf = df.sparkSession.conf
+    before = conf.get(MERGE_SESSIONS)
+    conf.set(MERGE_SESSIONS, "true")
+    try:
+        q = (df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+    finally:
+        conf.set(MERGE_SESSIONS, before)
     return q
 
 
@@ -51,12 +61,10 @@ def hourly_volume(stream: DataFrame) -> DataFrame:
 def edit_sessions(stream: DataFrame) -> DataFrame:
     """Streaming sessions of updates to the same daily row, split by 30 minutes without edits.
 
-    Sessions are merged inside each input partition before the shuffle
-    (``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``),
-    so a row edited in long bursts sends one partial session per burst and
+    `run_to_table` merges sessions inside each input partition before the
+    shuffle (see `MERGE_SESSIONS`), so a row edited in long bursts sends one partial session per burst and
     task, not every edit, to the task that owns its key.
     """
-    stream.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     ev = change_events(stream, DAILY.topic_suffix(), dedup=False,
                        columns=("server", "id", "op", "lsn", "source_ts_ms"))
     ev = (ev.where((F.col("op") == "u") & F.col("source_ts_ms").isNotNull())
