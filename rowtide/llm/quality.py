@@ -79,16 +79,23 @@ def rules_failed() -> Column:
 def host_rates(measured: DataFrame, host: str) -> DataFrame:
     """One row per host: its documents, failures and failure rate shrunk towards all hosts.
 
-    A beta distribution fitted to the hosts' rates by its mean and variance
-    is the prior, so a host with few documents is judged mostly by the rest.
+    The prior is a beta distribution fitted to how much the hosts' rates differ
+    beyond what chance gives for their numbers of documents. A host with few
+    documents is judged mostly by the rest; if chance explains all differences,
+    every host gets the common rate.
     """
     hosts = measured.groupBy(F.col(host).alias("host")).agg(
         F.count("*").alias("n_docs"), F.sum(rules_failed().cast("long")).alias("n_failed"))
-    rate = F.col("n_failed") / F.col("n_docs")
-    mean, spread = hosts.agg(F.sum("n_failed") / F.sum("n_docs"), F.var_samp(rate)).first() or (None, None)
-    mean = min(max(mean or 0.0, 1e-6), 1 - 1e-6)
-    strength = max(mean * (1 - mean) / spread - 1, 1.0) if spread else 1.0
-    return hosts.withColumn("host_rate", (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength))
+    n, failed = F.col("n_docs").cast("double"), F.col("n_failed")
+    n_hosts, total, squares, shares = hosts.agg(F.count("*"), F.sum(failed / n), F.sum((failed / n) ** 2), F.sum(1 / n)).first()
+    mean = total / n_hosts if n_hosts else 0.0
+    one, noise = mean * (1 - mean), (shares or 0.0) * (1 - 1 / max(n_hosts, 1))
+    # The correlation of failures within a host: 0 if hosts are alike, 1 if each fails always or never.
+    alike = ((squares - n_hosts * mean ** 2) / one - noise) / (n_hosts - 1 - noise) if one > 0 and n_hosts - 1 - noise > 1e-9 else 0.0
+    if alike <= 0:
+        return hosts.withColumn("host_rate", F.lit(mean))
+    strength = max(1 / alike - 1, 0.0)
+    return hosts.withColumn("host_rate", (failed + mean * strength) / (n + strength))
 
 
 def judge(measured: DataFrame, host: str, max_host_rate: float = 0.5) -> DataFrame:

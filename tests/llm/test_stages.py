@@ -1,6 +1,7 @@
 """The operators of the corpus pipeline against row-by-row statements of their rules."""
 
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -47,6 +48,18 @@ def test_bad_host_loses_its_documents(spark):
     assert kept == {i for i in range(200) if rows[i][1] == good}
 
 
+@pytest.mark.parametrize("bad_host", [False, True])
+def test_chance_failures_of_small_hosts(spark, bad_host):
+    """400 hosts of three documents that all fail equally often lose no good document; a truly bad host does."""
+    good, bad, rng = " ".join(f"word{i}" for i in range(80)), "# " * 60, random.Random(3)
+    rows = [(i, bad if rng.random() < 0.3 else good, "en", f"h{i // 3}", 0) for i in range(1200)]
+    if bad_host:
+        rows += [(2000 + i, bad if i % 20 else good, "en", "worst", 0) for i in range(400)]
+    measured = write_table(spark, quality.measure(df := documents(spark, rows), df["text"]), "measured")
+    kept = {r["doc_id"] for r in quality.judge(measured, "source").filter("kept").collect()}
+    assert kept == {r[0] for r in rows if r[1] == good and r[3] != "worst"}
+
+
 def test_fingerprints_and_groups(spark, docs):
     def rule(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
