@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex")
 #: Compressed data is searched in pieces of about so many bytes, each with the end of the one before.
+#: Data packed in it are read on across its pieces.
 PIECE = 1 << 24
 OVERLAP = 1 << 20
 
@@ -36,11 +37,21 @@ _BREAK = re.compile(r"[ \t]*+(?:\r?\n|(?:\\r)?\\n)[ \t]*+")
 _PACKED = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}+(?:{_BREAK.pattern}[A-Za-z0-9+/_-]++)*+")
 #: ASCII characters of two bytes each.
 _WIDE = re.compile(r"(?:[\x01-\x7f]\0){7,}[\x01-\x7f]?")
-#: How gzip and zlib data begin.
-_COMPRESSED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
+#: How gzip and zlib data begin among bytes, and in text, where "x^" is likely a power.
+_COMPRESSED = {True: re.compile(r"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]"), False: re.compile(r"\x1f\x8b\x08|x[\x01\x9c\xda]")}
+#: What may go on after a piece ends: an escape, a break in base64 and the base64 behind it, characters of two bytes.
+_OPEN_ESCAPE = re.compile(r"(?:%(?:25)*+[0-9A-Fa-f]?|(?<!\\)\\++(?:u005[Cc]|x5[Cc])*+(?:u[0-9A-Fa-f]{0,3}|x[0-9A-Fa-f]?)?)\Z")
+_OPEN_BREAK = re.compile(r"[ \t\r\n\\rn]*+\Z")
+_MORE_PACKED = re.compile(rf"[A-Za-z0-9+/_-]*+(?:{_BREAK.pattern}[A-Za-z0-9+/_-]++)*+")
+_MORE_WIDE = re.compile(r"(?:[\x01-\x7f]\0)*+")
 
 #: Where a stretch of an unwrapped text came from.
 Place = Callable[[int, int], tuple[int, int]]
+#: Reads on after the end of a piece: gives the next part and what reads on after that, or None at the end.
+#: It keeps no part, and gives the same again when called again.
+More = Callable[[], "tuple[str, More | None] | None"]
+#: A text under one layer of encoding, its place, what follows it, and whether its characters are bytes.
+Layer = tuple[str, Place, "More | None", bool]
 
 
 def scan(text: str) -> list[tuple[int, int, int]]:
@@ -76,63 +87,163 @@ def _replace(text: str, pattern: re.Pattern[str], plain: Callable[[re.Match[str]
     return "".join(parts), place
 
 
-def _inflate(data: bytes, start: int) -> Iterator[tuple[str, int]]:
-    """Pieces of what is compressed from ``start`` on, as far as it is valid, and where the data read for each ends."""
-    stream, held = zlib.decompressobj(47), b""
-    parts, size, end = [], 0, start
-    while end < len(data) and not stream.eof:
+def _then(more: More | None, held: str, step: Callable[[str], tuple[str, str | None]]) -> More | None:
+    """Unwrap what follows; ``step`` gives the unwrapped text and what to hold for the next part, None at the end."""
+    def read() -> tuple[str, More | None] | None:
+        got = more()
+        if got is None:
+            return (step(held)[0], None) if held else None
+        plain, left = step(held + got[0])
+        return plain, None if left is None else _then(got[1], left, step)
+
+    return more and read
+
+
+def _unescape(text: str) -> tuple[str, str]:
+    cut = _OPEN_ESCAPE.search(text)
+    end = cut.start() if cut else len(text)
+    return _ESCAPE.sub(_escaped, text[:end]), text[end:]
+
+
+def _escaped(m: re.Match[str]) -> str:
+    return chr(int(m[m.lastindex], 16))
+
+
+def _decode(run: str) -> str:
+    """Bytes of base64 without breaks, as far as they are complete."""
+    run = run[:len(run) - (len(run) % 4 == 1)].replace("-", "+").replace("_", "/")
+    return base64.b64decode(run + "=" * (-len(run) % 4)).decode("latin-1")
+
+
+def _decode_on(text: str) -> tuple[str, str | None]:
+    m = _MORE_PACKED.match(text)
+    run = _BREAK.sub("", m[0])
+    if not _OPEN_BREAK.match(text, m.end()):
+        return _decode(run), None
+    whole = len(run) // 4 * 4
+    return _decode(run[:whole]), run[whole:] + text[m.end():]
+
+
+def _narrow_on(text: str) -> tuple[str, str | None]:
+    end = _MORE_WIDE.match(text).end()
+    return text[:end:2], text[end:] if len(text) - end < 2 else None
+
+
+def _slices(text: str, start: int, more: More | None) -> More:
+    """A text from ``start`` on, in small parts, and then what follows it."""
+    def read() -> tuple[str, More | None] | None:
+        if start < len(text):
+            return text[start:start + 4096], _slices(text, start + 4096, more)
+        return more and more()
+
+    return read
+
+
+def _inflate_on(stream, more: More | None) -> More | None:
+    """What a decompressor makes of the data that follow, as far as they are valid."""
+    def read() -> tuple[str, More | None] | None:
+        got = more()
+        if got is None:
+            return None
+        own, parts, after = stream.copy(), [], got[1]
+        for k in range(0, len(got[0]), 256):
+            try:
+                parts.append(own.decompress(got[0][k:k + 256].encode("latin-1", "replace")))
+            except zlib.error:
+                after = None
+                break
+            if own.eof:
+                break
+        return b"".join(parts).decode("latin-1"), _inflate_on(own, after)
+
+    return None if stream.eof else more and read
+
+
+def _inflate(text: str, start: int, more: More | None) -> Iterator[tuple[str, int, More | None]]:
+    """Pieces of what is compressed from ``start`` on, as far as it is valid.
+
+    With each comes where the data read for it end in ``text``, and what follows it.
+    Data that turn out invalid within their first piece give nothing: they only
+    look compressed, or have been changed. Data cut short are read to their end.
+    """
+    stream, held, parts, size, end = zlib.decompressobj(47), "", [], 0, start
+    while end < len(text) and not stream.eof:
         try:
-            parts.append(stream.decompress(data[end:end + 256]))
+            parts.append(stream.decompress(text[end:end + 256].encode("latin-1", "replace")).decode("latin-1"))
         except zlib.error:
+            if not held:
+                return
+            more = None
             break
-        end = min(end + 256, len(data)) - len(stream.unused_data)
+        end = min(end + 256, len(text)) - len(stream.unused_data)
+        size += len(parts[-1])
+        if size >= PIECE:
+            held = "".join([held, *parts])
+            yield held, end, _inflate_on(stream, _slices(text, end, more))
+            held, parts, size = held[-OVERLAP:], [], 0
+    following = _inflate_on(stream, more)
+    while following and (got := following()):
+        parts.append(got[0])
+        following = got[1]
         size += len(parts[-1])
         if size >= PIECE:
-            held = b"".join([held, *parts])
-            yield held.decode("latin-1"), end
+            held = "".join([held, *parts])
+            yield held, end, following
             held, parts, size = held[-OVERLAP:], [], 0
     if size:
-        yield b"".join([held, *parts]).decode("latin-1"), end
+        yield "".join([held, *parts]), end, None
 
 
-def _unpack(run: str) -> Iterator[tuple[str, Place]]:
-    """What a base64 run holds, directly and compressed, with a character for each byte.
+def _unpack(run: str, more: More | None) -> Iterator[Layer]:
+    """What a base64 run holds, with a character for each byte.
 
     A name or path before the data may shift it, so it is read from each of the first four characters.
     """
     run, unbroken = _replace(run, _BREAK, lambda _: "")
-    run = run.replace("-", "+").replace("_", "/")
     for shift in range(4):
-        size = len(run) - shift
-        data = base64.b64decode(run[shift:len(run) - (size % 4 == 1)] + "=" * (-size % 4 % 3))
-
         def place(start: int, end: int, shift: int = shift) -> tuple[int, int]:
-            return unbroken(shift + start * 4 // 3, shift - (-end * 4 // 3))
+            return unbroken(shift + start * 4 // 3, min(shift - (-end * 4 // 3), len(run)))
 
-        yield data.decode("latin-1"), place
-        for m in _COMPRESSED.finditer(data):
-            for piece, end in _inflate(data, m.start()):
-                yield piece, lambda _, __, span=place(m.start(), end): span
+        end = len(run) - (len(run) - shift) % 4 if more else len(run)
+        yield _decode(run[shift:end]), place, _then(more, run[end:], _decode_on), True
 
 
-def _layers_in(text: str) -> Iterator[tuple[str, Place]]:
-    """The text without its escapes, and each packed or wide part of it, unwrapped by one layer.
+def _layers_in(text: str, more: More | None = None, raw: bool = False) -> Iterator[Layer]:
+    """The text without its escapes, and each packed, compressed or wide part of it, unwrapped by one layer.
 
-    Secrets are ASCII, so each byte may stand for a character of its own, in any encoding.
+    Secrets are ASCII, so each byte may stand for a character of its own, in any encoding. A part
+    that goes on after the text is read on, unless it starts where the next piece will hold it too.
     """
+    def on(m: re.Match[str]) -> More | None:
+        return more if m.start() < len(text) - OVERLAP else None
+
     if _ESCAPE.search(text):
-        yield _replace(text, _ESCAPE, lambda m: chr(int(m[m.lastindex], 16)))
+        cut = _OPEN_ESCAPE.search(text) if more else None
+        end = cut.start() if cut else len(text)
+        yield *_replace(text[:end], _ESCAPE, _escaped), _then(more, text[end:], _unescape), raw
     if "\0" in text:
         for m in _WIDE.finditer(text):
-            yield m[0][::2], lambda start, end, first=m.start(): (first + 2 * start, first + 2 * end - 1)
+            def wide(start: int, end: int, first: int = m.start()) -> tuple[int, int]:
+                return first + 2 * start, first + 2 * end - 1
+            whole = len(m[0]) // 2 * 2
+            follows = on(m) if m.end() == len(text) else None
+            yield m[0][:whole if follows else None:2], wide, _then(follows, m[0][whole:], _narrow_on), raw
+    for m in _COMPRESSED[raw].finditer(text):
+        for piece, end, following in _inflate(text, m.start(), on(m)):
+            yield piece, lambda _, __, span=(m.start(), end): span, following, True
     for m in _PACKED.finditer(text):
-        for plain, place in _unpack(m[0]):
-            yield plain, lambda start, end, first=m.start(), place=place: tuple(first + x for x in place(start, end))
+        follows = on(m) if more and _OPEN_BREAK.match(text, m.end()) else None
+        for plain, place, following, _ in _unpack(m[0], follows and _slices(text, m.end(), follows)):
+            yield plain, lambda start, end, first=m.start(), place=place: tuple(first + x for x in place(start, end)), following, True
 
 
-def _key(text: str) -> bytes:
+def _key(text: str, more: More | None = None) -> bytes:
     """Stands for a layer, so that large ones need not be kept."""
-    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+    digest = hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16)
+    while more and (got := more()):
+        digest.update(got[0].encode("utf-8", "surrogatepass"))
+        more = got[1]
+    return digest.digest()
 
 
 def find(text: str) -> list[tuple[int, int, int, bool]]:
@@ -147,14 +258,16 @@ def find(text: str) -> list[tuple[int, int, int, bool]]:
     work = [(top, _layers_in(text))]
     while work:
         layer, layers = work[-1]
-        inner, place = next(layers, (None, None))
+        inner, place, more, raw = next(layers, (None,) * 4)
         if inner is None:
             work.pop()
             continue
         key = _key(inner)
+        if more and key in found:  # equal pieces may go on differently
+            key = _key(inner, more)
         if key not in found:
             found[key], outside[key] = set(scan(inner)), []
-            work.append((key, _layers_in(inner)))
+            work.append((key, _layers_in(inner, more, raw)))
         outside[key].append((layer, place))
     moves = [(layer, x) for layer, own in found.items() for x in own]
     while moves:

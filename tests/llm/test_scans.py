@@ -119,6 +119,26 @@ def test_large_unpacked_data():
     assert [x[1] for x in secrets.find(lines(gzip.compress(data)))] == [1]
 
 
+ESCAPED = lambda b: "".join(f"%25{c:02X}" for c in b).encode()
+
+
+@pytest.mark.parametrize("wraps", [
+    [gzip.compress], [zlib.compress], [base64.b64encode, gzip.compress], [gzip.compress, gzip.compress], [gzip.compress, ESCAPED, gzip.compress],
+    [lambda b: lines(b).encode(), gzip.compress], [lambda b: base64.b64encode(b).decode().encode("utf-16-le"), gzip.compress]])
+@pytest.mark.parametrize("piece", [1 << 24, 5000])
+def test_packed_data_across_pieces(monkeypatch, wraps, piece):
+    """A made-up key at the end of compressed data that many pieces of other layers cut."""
+    monkeypatch.setattr(secrets, "PIECE", piece)
+    monkeypatch.setattr(secrets, "OVERLAP", 300)
+    rng = random.Random(8)
+    data = gzip.compress((" ".join(str(rng.random()) for _ in range(4000)) + f" {KEY} .").encode())
+    for wrap in wraps:
+        data = wrap(data)
+    found = {x[1] for x in secrets.find(f"é {base64.b64encode(data).decode()} .") if not x[3]}
+    # Noise that looks compressed shows at its end, which tiny pieces do not wait for.
+    assert found == {1} if piece > 5000 else 1 in found
+
+
 def test_unwrapping_ends():
     assert secrets.find("%2525252541" * 50 + "\\u005cu0041" + base64.b64encode(b"\xff" * 90).decode()) == []
 
