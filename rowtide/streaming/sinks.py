@@ -1,7 +1,7 @@
 """Batch sinks for ``foreachBatch``: each is ``sink(df, batch_id)``.
 
 The micro-batch handed to a sink carries topic, partition and offset besides
-the output columns, so position-aware sinks (offset commits) can use them.
+the output columns, for sinks that need to know which messages they hold.
 """
 
 from __future__ import annotations
@@ -80,21 +80,3 @@ def preview_sink(columns: Sequence[str], n: int = 20) -> BatchSink:
         df.select(*columns).show(n, truncate=False)
 
     return sink
-
-
-def offset_commit_sink(path: str, group_id: str) -> BatchSink:
-    """After the other sinks, record the next offset to read per topic partition."""
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        (df.groupBy("topic", "partition")
-         .agg((F.max("offset") + 1).alias("next_offset"))
-         .select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset",
-                 F.current_timestamp().alias("committed_at"))
-         .write.mode("append").parquet(path))
-
-    return sink
-
-
-def latest_commits(offsets: DataFrame) -> DataFrame:
-    """Collapse a commit log to the newest next_offset per (group, topic, partition)."""
-    return offsets.groupBy("group_id", "topic", "partition").agg(F.max("next_offset").alias("next_offset"))
