@@ -11,14 +11,15 @@ from rowtide.sources.tables import read_table
 from rowtide.storage import read_parquet_or_empty
 from rowtide.streaming import windows
 from rowtide.streaming.feed_load import run_feed_stream
-from rowtide.streaming.replica import read_replica, run_replica_stream
+from rowtide.streaming.replica import ReplicaState, run_replica_stream
 
 
 def replica_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the daily change stream into a replica batch by batch; return the final replica."""
     work = fresh_dir(spark, "replica_stream")
-    run_replica_stream(spark, table_path(data_dir, "change_messages"), DAILY, f"{work}/state", f"{work}/checkpoint")
-    return read_replica(spark, f"{work}/state", DAILY)
+    state = ReplicaState(spark, f"{work}/state", DAILY)
+    run_replica_stream(state, table_path(data_dir, "change_messages"), f"{work}/checkpoint")
+    return state.rows()
 
 
 VOLUME = T.StructType([T.StructField("topic", T.StringType()), T.StructField("op", T.StringType()),
