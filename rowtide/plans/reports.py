@@ -9,6 +9,7 @@ from rowtide.functions.dates import epoch_ms_to_utc_date
 from rowtide.operators.altered import value_faults
 from rowtide.operators.archive import archive_messages, manifest, read_archive
 from rowtide.operators.events import change_events
+from rowtide.operators.feed_trial import compare_versions
 from rowtide.operators.snapshots import missed_changes
 from rowtide.plans.changelog import events_sql
 from rowtide.runtime import fresh_dir, table_path
@@ -121,5 +122,10 @@ def migrated_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_faults(read_changes(spark, table_path(data_dir, "migrated_messages")), DAILY, ("id", "date"))
 
 
+def feed_version_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the load would still take each day from the feed's next version, and with the same values."""
+    return compare_versions(spark, *[read_table(spark, data_dir, name) for name in ("feed_docs", "trial_feed_docs", "capture_sources")])
+
+
 # The jobs of this module, in the order they are listed.
-JOBS = ("situation_report", "load_run_outcomes", "changes_missed_at_restart", "topic_archive", "migrated_value_check")
+JOBS = ("situation_report", "load_run_outcomes", "changes_missed_at_restart", "topic_archive", "migrated_value_check", "feed_version_trial")

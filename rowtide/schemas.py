@@ -82,6 +82,7 @@ STREAM_OFFSETS = T.StructType([
 TABLES = {
     "change_messages": MESSAGE_BUS,
     "feed_docs": FEED_DOCS,
+    "trial_feed_docs": FEED_DOCS,
     "daily_cases": DAILY_TABLE,
     "daily_cases_prev": DAILY_TABLE,
     "run_ledger": LEDGER_TABLE,
