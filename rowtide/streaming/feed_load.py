@@ -46,20 +46,17 @@ def run_feed_stream(spark: SparkSession, feed_path: str, sources: DataFrame, dai
     docs = reader.parquet(stream_glob(feed_path))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            # The run time travels as epoch microseconds, free of any time zone.
-            run_at = batch.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
-            if run_at is None:
-                return
-            current = daily.unionByName(_loaded_rows(spark, out, batch_id))
-            run = plan_load(batch, sources, current, _ledger(spark, out, ledger, batch_id),
-                            F.timestamp_micros(F.lit(run_at)), materialize=True)
-            run.new_rows.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
-            run.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-            run.ledger.write.mode("overwrite").parquet(f"{out}/ledger/v={batch_id}")
-        finally:
-            batch.unpersist()
+        # The batch is read anew for each use: cached, its response texts would fill the executors' memory.
+        # The run time travels as epoch microseconds, free of any time zone.
+        run_at = batch.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+        if run_at is None:
+            return
+        current = daily.unionByName(_loaded_rows(spark, out, batch_id))
+        run = plan_load(batch, sources, current, _ledger(spark, out, ledger, batch_id),
+                        F.timestamp_micros(F.lit(run_at)), materialize=True)
+        run.new_rows.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
+        run.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        run.ledger.write.mode("overwrite").parquet(f"{out}/ledger/v={batch_id}")
 
     q = (docs.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
