@@ -5,9 +5,9 @@ The run is a set of DataFrame plans, which `rowtide.operators.load_store` writes
 * the ledger closes its active runs and opens one run per registered source;
 * status-200 responses of registered endpoints are parsed against a declared
   schema and unnested into records;
-* per (server, key) the first record by (doc_seq, position) wins, valid or not;
 * keys already stored for that server are dropped (anti join, never a list
   collected on the driver);
+* per (server, key) the first record by (doc_seq, position) wins, valid or not;
 * the winners are validated; invalid ones go to the quarantine with a reason;
 * valid ones become daily rows stamped with the run just opened.
 
@@ -58,11 +58,20 @@ def _quarantine(df: DataFrame, pos: Column, server: Column, key: Column, reason:
                      key.cast("bigint").alias("key"), reason.cast("string").alias("reason"))
 
 
+def drop_stored(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Records whose key is not stored for their server yet.
+
+    Each task keeps a hash table of its share of the stored keys and lets the
+    records, which are much wider, stream past it: a merge join would sort them.
+    """
+    keys = stored.select("server", F.col("id").alias("key")).hint("shuffle_hash")
+    return records.join(keys, ["server", "key"], "left_anti")
+
+
 def winning_records(records: DataFrame, stored: DataFrame) -> DataFrame:
     """First record per (server, key), keys already stored for that server removed."""
     keyed = records.where(F.col("rec").isNotNull()).withColumn("key", record_key(F.col("rec")))
-    first = first_per_key(keyed.where(F.col("key").isNotNull()))
-    return first.join(stored.select("server", F.col("id").alias("key")), ["server", "key"], "left_anti")
+    return first_per_key(drop_stored(keyed.where(F.col("key").isNotNull()), stored))
 
 
 def plan_load(feed_docs: DataFrame, sources: DataFrame, daily: DataFrame, ledger: DataFrame,
@@ -119,9 +128,9 @@ def backfill_rows(feed_docs: DataFrame, sources: DataFrame, daily: DataFrame, le
     docs = registered_documents(feed_docs.withColumn("run_day", day), sources)
     records = unnest_records(docs.where(F.col("server").isNotNull()), ("doc_seq", "server", "run_day"))
     keyed = records.withColumn("key", record_key(F.col("rec")))
-    per_run = first_per_key(keyed.where(F.col("key").isNotNull()), keys=("server", "key", "run_day"))
-    unstored = per_run.join(daily.select("server", F.col("id").alias("key")), ["server", "key"], "left_anti")
-    valid = (read_fields(unstored).where(reject_reason(F.col("rec")).isNull())
+    unstored = drop_stored(keyed.where(F.col("key").isNotNull()), daily)
+    per_run = first_per_key(unstored, keys=("server", "key", "run_day"))
+    valid = (read_fields(per_run).where(reject_reason(F.col("rec")).isNull())
              .join(ranked, "run_day"))
     first_run = valid.groupBy("server", "key").agg(F.min_by(F.struct("k", "rec"), "k").alias("_w"))
     base = next_run_ids(ledger, sources).select("server", (F.col("run_id") - 1).alias("b"))

@@ -1,9 +1,13 @@
 """Plan shapes: one JSON parse per message, no shuffle on the audit path, pruned scans."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from rowtide.operators.load import backfill_rows, registered_documents, usable_records, winning_records
 from rowtide.plans import changelog, load, tables
 from rowtide.schemas import DAILY, MESSAGE_BUS
+from rowtide.sources.tables import read_table
 from rowtide.streaming.audit import audit_frame
 
 
@@ -36,3 +40,24 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_no_python_in_load_plan(spark, small_dir):
     plan = physical(load.incremental_daily_load(spark, small_dir).where(F.col("id") > 0))
     assert "Python" not in plan
+
+
+def test_stored_days_are_dropped_before_records_are_sorted(spark, small_dir):
+    docs, sources, daily, ledger = (read_table(spark, small_dir, t) for t in ("feed_docs", "capture_sources", "daily_cases", "run_ledger"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with a daily table too large to broadcast
+    try:
+        plans = [physical(backfill_rows(docs, sources, daily, ledger)),
+                 physical(winning_records(usable_records(registered_documents(docs, sources)), daily))]
+    finally:
+        spark.conf.set(threshold, before)
+    for plan in plans:
+        lines = plan.splitlines()
+        depth = [re.search("[A-Za-z]|$", line).start() for line in lines]
+        join = next(i for i, line in enumerate(lines) if "LeftAnti" in line)
+        # The records' side: the first child, down to the second.
+        second = next(i for i in range(join + 2, len(lines)) if depth[i] <= depth[join + 1])
+        assert any("Generate" in line for line in lines[join + 1:second])
+        assert lines[join].strip(" :+-").startswith("ShuffledHashJoin")
+        assert not [line for line in lines[join + 1:second] if "SortAggregate" in line]
