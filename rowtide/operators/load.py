incremental_daily_load: compare only records of new days

Symptom: a load run shuffled far more than it read.
Evidence: a source repeats its whole history in every response, and each of these records was sent in full to be compared with the stored days, twice: once for the new rows and once for the quarantine.
Fix: first find, from server and day alone, which days are new for some server; send only records of those days, and keep the result for both tables. With over 4096 new days all records are sent as before, but once. No table is broadcast for it.
Effect: at 1 GB of input CPU 580 -> 568 s, shuffle 1.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 71 -> 42 MB; at 6 GB of input CPU 2385 -> 1650 s, shuffle 6.57 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 40 -> 56 s, peak JVM execution memory of a task 103 -> 218 MB; with hot keys, at 1 GB of input CPU 642 -> 402 s, shuffle 1.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 71 -> 42 MB.

@@ -30,6 +30,8 @@ from rowtide.schemas import DAILY_COLUMNS
 from rowtide.sources.feed import ok_responses
 
 QUARANTINE_COLUMNS = ("doc_seq", "pos", "server", "key", "reason")
+# Eleven years of days: new days beyond this number are not looked for one by one.
+MOST_DAYS = 4096
 
 
 class LoadRun(NamedTuple):
@@ -68,6 +70,17 @@ def drop_stored(records: DataFrame, stored: DataFrame) -> DataFrame:
     return records.join(keys, ["server", "key"], "left_anti")
 
 
+def new_days(keyed: DataFrame, stored: DataFrame) -> list[int] | None:
+    """The days that some server has in its records but not stored yet; None if there are more than ``MOST_DAYS``.
+
+    A source repeats its whole history in every response, while few days are
+    new, and mostly the same ones for all servers.
+    """
+    keys = keyed.where(F.col("key").isNotNull()).select("server", "key").distinct()
+    days = drop_stored(keys, stored).select("key").distinct().limit(MOST_DAYS + 1).collect()
+    return [r.key for r in days] if len(days) <= MOST_DAYS else None
+
+
 def winning_records(records: DataFrame, stored: DataFrame) -> DataFrame:
     """First record per (server, key), keys already stored for that server removed."""
     keyed = records.where(F.col("rec").isNotNull()).withColumn("key", record_key(F.col("rec")))
@@ -80,23 +93,29 @@ def plan_load(feed_docs: DataFrame, sources: DataFrame, daily: DataFrame, ledger
 
     With ``materialize`` the parsed records are computed once into the
     checkpoint folder, so writing the new rows and the quarantine does not
-    parse every response body twice.
+    parse every response body twice. So are the winners, and only records of
+    days that are new for some server are sent to be compared.
     """
     docs = registered_documents(feed_docs, sources)
-    records = usable_records(docs)
+    records = usable_records(docs).withColumn("key", record_key(F.col("rec")))
+    candidates = records
     if materialize:
         scratch_root(records.sparkSession)
-        records = records.checkpoint()
+        candidates = records = records.checkpoint()
+        days = new_days(records, daily)
+        if days is not None:
+            candidates = records.where(F.col("key").isin(days))
 
     unknown = _quarantine(docs.where(F.col("server").isNull()), F.lit(None), F.lit(None), F.lit(None),
                           F.lit("unknown_endpoint"))
     not_json = _quarantine(records.where("not_json"), F.lit(None), F.col("server"), F.lit(None),
                            F.lit("not_json"))
-    keyed = records.where(F.col("rec").isNotNull()).withColumn("key", record_key(F.col("rec")))
-    null_key = _quarantine(keyed.where(F.col("key").isNull()), F.col("pos"), F.col("server"), F.lit(None),
+    null_key = _quarantine(records.where(F.col("rec").isNotNull() & F.col("key").isNull()), F.col("pos"), F.col("server"), F.lit(None),
                            F.lit("null_key"))
 
-    winners = read_fields(winning_records(records, daily)).withColumn("reason", reject_reason(F.col("rec")))
+    winners = read_fields(winning_records(candidates, daily)).withColumn("reason", reject_reason(F.col("rec")))
+    if materialize:
+        winners = winners.checkpoint()
     invalid = _quarantine(winners.where(F.col("reason").isNotNull()), F.col("pos"), F.col("server"),
                           F.col("key"), F.col("reason"))
 

@@ -5,10 +5,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from rowtide.operators import feed as feed_ops
-from rowtide.operators.load import plan_load
+from rowtide.operators import feed as feed_ops, load as load_ops
+from rowtide.operators.load import plan_load, winning_records
 from rowtide.plans import load
 from rowtide.schemas import DAILY_TABLE, FEED_DOCS, LEDGER_TABLE
+from rowtide.sources.tables import read_table
 from tests import brute
 
 
@@ -207,3 +208,39 @@ def test_values_of_other_json_types(spark):
     assert [r.reason for r in got[first:second]] == ["bad_value"] * len(wrong)
     assert [r.key for r in got] == [*range(second), None, None, None, 99]
     assert got[-1].reason == "missing_measure"
+
+
+def test_load_compares_only_records_of_new_days(spark, data_dir, monkeypatch):
+    tables = [read_table(spark, data_dir, t) for t in ("feed_docs", "capture_sources", "daily_cases", "run_ledger")]
+    stored = {(r["server"], r["id"]) for r in brute.rows(data_dir, "daily_cases")}
+    new_days = {key for server, key, *_ in brute.registered_records(data_dir) if (server, key) not in stored}
+    compared = []
+
+    def winners(records, daily):
+        compared.append({r.key for r in records.select("key").distinct().collect()})
+        return winning_records(records, daily)
+
+    def results():
+        run = plan_load(*tables, load.run_time_column(), materialize=True)
+        return as_rows(run.new_rows), as_rows(run.quarantine)
+
+    expected = tuple(map(Counter, brute.load(data_dir)))
+    with monkeypatch.context() as m:
+        m.setattr(load_ops, "winning_records", winners)
+        assert results() == expected
+    assert compared == [new_days]
+    # With too many new days to list, all records are compared.
+    monkeypatch.setattr(load_ops, "MOST_DAYS", 0)
+    assert results() == expected
+
+
+def test_loading_again_finds_no_new_days(spark):
+    day = {"key": 1, "key_as_string": "2020-01-01T00:00:00.000Z"} | {f: {"value": 1} for f in feed_ops.MEASURE_FIELDS.values()}
+    # Made-up responses: a stored day, a record without key, and a body that is no JSON.
+    docs = spark.createDataFrame([(1, "http://a", None, 200, json.dumps({"update": {"harian": [day, day | {"key": None}]}})),
+                                  (2, "http://a", None, 200, "<html>")], FEED_DOCS)
+    sources = spark.createDataFrame([("S", "http://a")], "server string, feed_endpoint string")
+    daily = spark.createDataFrame([("S", 1, "2020-01-01 00:00:00") + (1,) * 9], DAILY_TABLE)
+    run = plan_load(docs, sources, daily, spark.createDataFrame([], LEDGER_TABLE), load.run_time_column(), materialize=True)
+    assert run.new_rows.count() == 0
+    assert {(r.doc_seq, r.pos, r.reason) for r in run.quarantine.collect()} == {(1, 1, "null_key"), (2, None, "not_json")}
